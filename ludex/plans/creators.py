@@ -156,3 +156,118 @@ def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     counts = ops.maps_per_creator(chains, src.creator_page_heads(rows))
     write_and_read(spark, ops.patch_creator_counts(creators, counts, ts), f"{base}/creators")
     return placeholders
+
+
+# Reference SQL (DuckDB) for the roster scan.
+CREATOR_ROSTER_SQL = """
+SELECT coalesce(nullif(account_id, ''), id) AS creator_id,
+       coalesce(nullif(display_name, ''), nullif(account_id, ''), id) AS display_name
+FROM creators
+"""
+
+# Reference SQL (DuckDB) for profile parsing and the single-profile jobs.
+PROFILE_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT *, status = 200 AND coalesce(json_type(body) = 'OBJECT', false) AS ok FROM (
+    SELECT seq, cycle_ts, creator_id, status, CASE WHEN json_valid(body) THEN body END AS body, body AS raw_body
+    FROM profile_responses))
+SELECT seq, cycle_ts, creator_id,
+  CASE WHEN status = 404 THEN 'not_found'
+       WHEN status = 200 AND (raw_body IS NULL OR regexp_full_match(raw_body, '\\s*')) THEN 'empty'
+       WHEN ok THEN 'ok' ELSE 'error' END AS outcome,
+  CASE WHEN ok THEN body ->> '$.displayName' END AS display_name,
+  CASE WHEN ok THEN body ->> '$.bio' END AS bio,
+  CASE WHEN ok THEN TRY_CAST(body ->> '$.followerCount' AS BIGINT) END AS follower_count,
+  CASE WHEN ok THEN body ->> '$.images.avatar' END AS avatar,
+  CASE WHEN ok THEN body ->> '$.images.banner' END AS banner,
+  CASE WHEN ok THEN coalesce(json_type(body -> '$.social') = 'OBJECT', false) END AS social_present,
+  CASE WHEN ok AND json_type(body -> '$.social') = 'OBJECT' THEN struct_pack(
+    youtube := body ->> '$.social.youtube', twitter := body ->> '$.social.twitter',
+    twitch := body ->> '$.social.twitch', instagram := body ->> '$.social.instagram',
+    tiktok := body ->> '$.social.tiktok') END AS social,
+  CASE WHEN ok THEN TRY_CAST(body ->> '$.isFollowed' AS BOOLEAN) END AS is_followed,
+  CASE WHEN ok THEN TRY_CAST(body ->> '$.isSubscribed' AS BOOLEAN) END AS is_subscribed
+FROM r
+"""
+
+_LATEST_PROFILE_CTE = "WITH o AS (" + PROFILE_OUTCOMES_SQL + """),
+p AS (SELECT * FROM o WHERE outcome = 'ok' QUALIFY row_number() OVER (PARTITION BY creator_id ORDER BY seq DESC) = 1)
+"""
+
+FOLLOWER_HISTORY_SQL = _LATEST_PROFILE_CTE + """
+SELECT c.id AS creator_id, p.follower_count, p.cycle_ts AS "timestamp"
+FROM creators c JOIN p ON p.creator_id = c.id
+WHERE p.follower_count IS NOT NULL AND p.follower_count IS DISTINCT FROM c.follower_count
+"""
+
+DELETED_CREATORS_SQL = """
+SELECT creator_id, arg_min(cycle_ts, seq) AS deleted_at FROM profile_responses
+WHERE status = 404 AND creator_id IN (SELECT id FROM creators) GROUP BY creator_id
+"""
+
+SOCIAL_CHANGES_SQL = _LATEST_PROFILE_CTE + """
+, s AS (
+  SELECT c.id AS creator_id, plat.platform,
+    nullif(CASE plat.platform WHEN 'youtube' THEN c.social.youtube WHEN 'twitter' THEN c.social.twitter
+      WHEN 'twitch' THEN c.social.twitch WHEN 'instagram' THEN c.social.instagram ELSE c.social.tiktok END, '') AS old_value,
+    nullif(CASE plat.platform WHEN 'youtube' THEN p.social.youtube WHEN 'twitter' THEN p.social.twitter
+      WHEN 'twitch' THEN p.social.twitch WHEN 'instagram' THEN p.social.instagram ELSE p.social.tiktok END, '') AS new_value
+  FROM creators c JOIN p ON p.creator_id = c.id
+  CROSS JOIN (VALUES ('youtube'), ('twitter'), ('twitch'), ('instagram'), ('tiktok')) plat(platform)
+  WHERE nullif(c.display_name, '') IS NOT NULL AND p.social_present)
+SELECT * FROM s WHERE old_value IS DISTINCT FROM new_value
+"""
+
+IMAGE_CHANGES_SQL = _LATEST_PROFILE_CTE + """
+, i AS (
+  SELECT c.id AS creator_id, 'avatar' AS image, c.images.avatar AS old_url, p.avatar AS new_url,
+         'https://img.example.net/profile/default-avatar-256.png' AS dflt
+  FROM creators c JOIN p ON p.creator_id = c.id WHERE nullif(c.display_name, '') IS NOT NULL
+  UNION ALL
+  SELECT c.id, 'banner', c.images.banner, p.banner, 'https://img.example.net/profile/default-banner-1920.png'
+  FROM creators c JOIN p ON p.creator_id = c.id WHERE nullif(c.display_name, '') IS NOT NULL)
+SELECT creator_id, image, old_url, new_url FROM i
+WHERE new_url IS NOT NULL AND new_url IS DISTINCT FROM old_url
+  AND NOT ((old_url IS NULL OR old_url = dflt) AND new_url = dflt)
+"""
+
+CREATOR_PAGE_LINKS_SQL = """
+WITH pg AS (
+  SELECT cycle_ts, creator_id, page, status, CASE WHEN json_valid(body) THEN body END AS body FROM (
+    SELECT cycle_ts, creator_id, page, arg_min(status, seq) AS status, arg_min(body, seq) AS body
+    FROM creator_page_responses WHERE page >= 0 GROUP BY ALL)),
+f AS (
+  SELECT *, status = 200 AND coalesce(json_type(body) = 'OBJECT', false)
+            AND coalesce(json_array_length(body -> '$.links'), 0) > 0 AS ok,
+         coalesce(json_array_length(body -> '$.links'), 0) AS n,
+         row_number() OVER (PARTITION BY cycle_ts, creator_id ORDER BY page) - 1 AS rk
+  FROM pg),
+g AS (
+  SELECT *, ok AND coalesce(TRY_CAST(body ->> '$.hasMore' AS BOOLEAN), false) AS more FROM f),
+h AS (
+  SELECT *, min(CASE WHEN more THEN 1 ELSE 0 END) OVER w AS prev_more,
+         coalesce(sum(n) OVER w, 0) AS before
+  FROM g WINDOW w AS (PARTITION BY cycle_ts, creator_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT * FROM h WHERE ok AND page = rk AND coalesce(prev_more = 1, true)),
+l AS (SELECT cycle_ts, creator_id, page, before, unnest(range(CAST(n AS BIGINT))) AS i, body FROM c)
+SELECT cycle_ts, creator_id, page, CAST(before + i AS INTEGER) AS link_ord,
+  body ->> ('$.links[' || i || '].linkCode') AS linkCode,
+  body ->> ('$.links[' || i || '].mnemonic') AS mnemonic,
+  TRY_CAST(body ->> ('$.links[' || i || '].globalCCU') AS BIGINT) AS globalCCU,
+  body ->> ('$.links[' || i || '].lastActivatedDate') AS lastActivatedDate
+FROM l
+"""
+
+MAPS_PER_CREATOR_SQL = "WITH links AS (" + CREATOR_PAGE_LINKS_SQL + """),
+heads AS (
+  SELECT cycle_ts, creator_id, status, CASE WHEN json_valid(body) THEN body END AS body FROM (
+    SELECT cycle_ts, creator_id, arg_min(status, seq) AS status, arg_min(body, seq) AS body
+    FROM creator_page_responses WHERE page = 0 GROUP BY ALL)),
+latest AS (
+  SELECT creator_id, max(cycle_ts) AS as_of_cycle FROM heads
+  WHERE status = 200 AND json_type(body) = 'OBJECT' GROUP BY creator_id),
+cnt AS (SELECT cycle_ts, creator_id, count(*) AS n, bool_or(nullif(linkCode, '') IS NOT NULL) AS coded
+        FROM links GROUP BY ALL)
+SELECT l.creator_id, CAST(CASE WHEN coalesce(c.coded, false) THEN c.n ELSE 0 END AS BIGINT) AS maps_created, l.as_of_cycle
+FROM latest l LEFT JOIN cnt c ON c.creator_id = l.creator_id AND c.cycle_ts = l.as_of_cycle
+"""

@@ -120,3 +120,63 @@ def map_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
     write_and_read(spark, insert_creator_placeholders(creators, placeholders), f"{base}/creators")
     return written.drop("cycle")
+
+
+# Reference SQL (DuckDB) for the 19 normalized fields of stored maps.
+NORMALIZED_MAP_FIELDS_SQL = """
+SELECT code AS map_id,
+  coalesce(nullif(metadata.title, ''), title, metadata.title) AS title,
+  coalesce(nullif(metadata.introduction, ''), description, metadata.introduction) AS introduction,
+  coalesce(nullif(metadata.tagline, ''), tagline, metadata.tagline) AS tagline,
+  coalesce(accountId, creatorAccountId) AS creatorAccountId,
+  creatorName,
+  coalesce(metadata.genre_labels, genreLabels, []::VARCHAR[]) AS genreLabels,
+  coalesce(metadata.category_labels, categoryLabels, []::VARCHAR[]) AS categoryLabels,
+  active,
+  coalesce(nullif(metadata.image_url, ''), image, metadata.image_url) AS imageUrl,
+  version, published,
+  coalesce(nullif(metadata.supportCode, ''), supportCode, metadata.supportCode) AS supportCode,
+  moderationStatus, discoveryIntent, linkState,
+  coalesce(nullif(metadata.matchmakingV2.maxPlayers, 0), maxPlayers, metadata.matchmakingV2.maxPlayers) AS maxPlayers,
+  coalesce(nullif(metadata.matchmakingV2.minPlayers, 0), minPlayers, metadata.matchmakingV2.minPlayers) AS minPlayers,
+  coalesce(nullif(metadata.ratings.boards.ESRB.rating, ''), contentRating, metadata.ratings.boards.ESRB.rating)
+    AS esrbRating,
+  coalesce(nullif(metadata."mode", ''), "mode", metadata."mode") AS "mode"
+FROM maps
+"""
+
+_ITEMS_CTE = """
+WITH arr AS (
+  SELECT seq, cycle_ts, body FROM (
+    SELECT seq, cycle_ts, CASE WHEN status = 200 AND json_valid(body) THEN body END AS body FROM map_responses)
+  WHERE json_type(body) = 'ARRAY'),
+it AS (SELECT seq, cycle_ts, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS item_ord, body FROM arr),
+e AS (SELECT seq, cycle_ts, item_ord, json_extract(body, '$[' || item_ord || ']') AS item FROM it),
+k AS (
+  SELECT *, coalesce(json_type(item), 'NULL') = 'NULL' AS null_item,
+    CASE coalesce(json_type(item -> '$.error'), 'NULL')
+      WHEN 'VARCHAR' THEN item ->> '$.error' <> ''
+      WHEN 'BOOLEAN' THEN item ->> '$.error' = 'true'
+      WHEN 'BIGINT' THEN TRY_CAST(item ->> '$.error' AS DOUBLE) <> 0
+      WHEN 'UBIGINT' THEN TRY_CAST(item ->> '$.error' AS DOUBLE) <> 0
+      WHEN 'DOUBLE' THEN TRY_CAST(item ->> '$.error' AS DOUBLE) <> 0
+      WHEN 'NULL' THEN false
+      ELSE true END AS err
+  FROM e)
+"""
+
+# Reference SQL (DuckDB) for payload selection.
+REJECTED_MAP_PAYLOADS_SQL = _ITEMS_CTE + """
+SELECT seq, CAST(item_ord AS INTEGER) AS item_ord,
+  CASE WHEN null_item THEN 'null_item' ELSE 'error' END AS reason,
+  CASE WHEN NOT null_item THEN item ->> '$.error' END AS error
+FROM k WHERE null_item OR coalesce(err, false)
+"""
+
+LATEST_MAP_PAYLOADS_SQL = _ITEMS_CTE + """
+, a AS (SELECT * FROM k WHERE NOT null_item AND NOT coalesce(err, false) AND nullif(item ->> '$.mnemonic', '') IS NOT NULL)
+SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts, item ->> '$.accountId' AS accountId,
+  item ->> '$.creatorName' AS creatorName, TRY_CAST(item ->> '$.version' AS BIGINT) AS version,
+  item ->> '$.linkState' AS linkState, item ->> '$.metadata.title' AS title
+FROM a QUALIFY row_number() OVER (PARTITION BY item ->> '$.mnemonic' ORDER BY seq DESC, item_ord DESC) = 1
+"""

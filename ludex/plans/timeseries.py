@@ -137,3 +137,104 @@ def discovery_only_maps(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
     """Featured maps with no place among the most active maps."""
     active = ops.top_active_maps(_readings(spark, folder).select("map_id"), k)
     return ops.discovery_only_maps(active, _featured(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names, session
+# time zone UTC) stating what several of the jobs above return.
+
+READINGS_DEDUP_SQL = """
+WITH r AS (SELECT *, max(ccu) OVER (PARTITION BY map_id, "timestamp") AS top FROM ccu_readings)
+SELECT map_id, "timestamp", max(ccu) AS ccu, min(CASE WHEN ccu = top THEN creator_id END) AS creator_id,
+       count(*) AS n_rows
+FROM r GROUP BY map_id, "timestamp"
+"""
+
+_DEDUP_CTE = "WITH d AS (" + READINGS_DEDUP_SQL + ")\n"
+
+CREATOR_SLOT_TOTALS_SQL = _DEDUP_CTE + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY creator_id, "timestamp" ORDER BY ccu DESC, map_id) AS rk FROM d)
+SELECT creator_id, "timestamp", CAST(sum(ccu) AS BIGINT) AS total_ccu, count(*) AS maps,
+       min(CASE WHEN rk = 1 THEN map_id END) AS top_map
+FROM ranked GROUP BY creator_id, "timestamp"
+"""
+
+HOURLY_CCU_SERIES_SQL = _DEDUP_CTE + """
+SELECT map_id, date_trunc('hour', "timestamp") AS hour, max(ccu) AS peak, avg(ccu) AS mean, count(*) AS readings
+FROM d GROUP BY ALL
+"""
+
+TRAILING_CCU_SERIES_SQL = _DEDUP_CTE + """
+SELECT map_id, "timestamp", ccu,
+       avg(ccu) OVER w AS avg_24h, max(ccu) OVER w AS peak_24h, count(*) OVER w AS n_24h
+FROM d
+WINDOW w AS (PARTITION BY map_id ORDER BY epoch_us("timestamp") RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_CCU_METRICS_SQL = _DEDUP_CTE + """
+, p AS (
+  SELECT map_id,
+    max(CASE WHEN "timestamp" = TIMESTAMPTZ '2026-01-03 23:50:00+00' THEN ccu END) AS cur,
+    max(CASE WHEN "timestamp" > TIMESTAMPTZ '2026-01-02 23:50:00+00' THEN ccu END) AS peak,
+    avg(CASE WHEN "timestamp" > TIMESTAMPTZ '2026-01-02 23:50:00+00' THEN ccu END) AS a1,
+    avg(CASE WHEN "timestamp" > TIMESTAMPTZ '2025-12-27 23:50:00+00' THEN ccu END) AS a7,
+    avg(ccu) AS a30
+  FROM d
+  WHERE "timestamp" > TIMESTAMPTZ '2025-12-04 23:50:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-01-03 23:50:00+00'
+  GROUP BY map_id)
+SELECT m.code, CAST(coalesce(cur, 0) AS BIGINT) AS currentCCU, CAST(coalesce(peak, 0) AS BIGINT) AS peakCCU24h,
+       coalesce(a1, 0.0) AS avgCCU24h, coalesce(a7, 0.0) AS avgCCU7d, coalesce(a30, 0.0) AS avgCCU30d
+FROM maps m LEFT JOIN p ON p.map_id = m.code
+"""
+
+TOP_ACTIVE_MAPS_SQL = """
+WITH c AS (SELECT map_id, count(*) AS n FROM ccu_readings GROUP BY map_id ORDER BY n DESC, map_id LIMIT 50000)
+SELECT map_id, n, CAST(row_number() OVER (ORDER BY n DESC, map_id) AS INTEGER) AS rank FROM c
+"""
+
+VALID_MAP_CODES_SQL = """
+SELECT DISTINCT map_id FROM ccu_readings WHERE regexp_full_match(map_id, '[0-9]{4}-[0-9]{4}-[0-9]{4}')
+"""
+
+REFRESH_WORKLIST_SQL = "WITH a AS (" + TOP_ACTIVE_MAPS_SQL + """),
+f AS (SELECT DISTINCT map_id FROM discovery_current WHERE map_id IS NOT NULL AND map_id <> ''),
+u AS (SELECT map_id, 0 AS priority FROM a UNION ALL SELECT map_id, 1 FROM f)
+SELECT map_id, CAST(min(priority) AS INTEGER) AS priority FROM u
+WHERE regexp_full_match(map_id, '[0-9]{4}-[0-9]{4}-[0-9]{4}') GROUP BY map_id
+"""
+
+DISCOVERY_ONLY_MAPS_SQL = "WITH a AS (" + TOP_ACTIVE_MAPS_SQL + """)
+SELECT DISTINCT map_id FROM discovery_current WHERE map_id IS NOT NULL AND map_id <> ''
+EXCEPT SELECT map_id FROM a
+"""
+
+READINGS_MONTH_AUDIT_SQL = """
+SELECT month, strftime("timestamp", '%Y-%m') AS expected_month, count(*) AS n,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM ccu_readings WHERE month IS DISTINCT FROM strftime("timestamp", '%Y-%m') GROUP BY ALL
+"""
+
+MONTHLY_READINGS_SQL = """
+SELECT map_id, ccu, creator_id, "timestamp", source, month FROM ccu_readings WHERE month IN ('2026-01')
+"""
+
+MONTHLY_READINGS_WRITE_SQL = """
+SELECT map_id, ccu, creator_id, "timestamp", source, strftime("timestamp", '%Y-%m') AS month FROM ccu_readings
+"""
+
+SNAPSHOT_SLOTS_SQL = """
+WITH c AS (SELECT DISTINCT cycle_ts FROM creator_page_responses),
+s AS (SELECT cycle_ts, time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot FROM c)
+SELECT cycle_ts, slot, slot + INTERVAL 10 MINUTE AS next_slot, strftime(slot, '%Y-%m') AS month FROM s
+"""
+
+CCU_SNAPSHOT_SQL = "WITH links AS (" + __import__("ludex.plans.creators", fromlist=["x"]).CREATOR_PAGE_LINKS_SQL + """),
+pg AS (SELECT cycle_ts, creator_id, page, min(seq) AS seq FROM creator_page_responses GROUP BY ALL),
+r AS (
+  SELECT coalesce(nullif(l.linkCode, ''), nullif(l.mnemonic, '')) AS map_id, l.globalCCU AS ccu, l.creator_id,
+         time_bucket(INTERVAL 10 MINUTE, l.cycle_ts) AS "timestamp", pg.seq, l.link_ord
+  FROM links l JOIN pg USING (cycle_ts, creator_id, page) WHERE l.globalCCU > 0)
+SELECT map_id, ccu, creator_id, "timestamp", 'creator_page_api' AS source, strftime("timestamp", '%Y-%m') AS month
+FROM r WHERE map_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY creator_id, map_id, "timestamp" ORDER BY seq, link_ord) = 1
+"""
