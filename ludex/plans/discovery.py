@@ -189,3 +189,113 @@ def discovery_history_metrics(spark: SparkSession, folder: str, as_of: str = DEF
     placed = i.positions.join(i.completions(), ["slot", "surface", "panel"], "left_semi")
     return ops.discovery_history_metrics(read_table(spark, folder, "maps"), events, state, i.state, placed,
                                          as_of_column(as_of))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views, time zone UTC) for the ranking jobs.
+
+PANEL_CATALOG_SQL = """
+WITH l AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface, arg_min(surface_ord, seq) AS surface_ord,
+         arg_min(status, seq) AS status, arg_min(body, seq) AS body
+  FROM panel_list_responses GROUP BY ALL),
+g AS (SELECT slot, surface, surface_ord, CASE WHEN status = 200 AND json_valid(body) THEN body END AS b FROM l),
+ok AS (SELECT * FROM g WHERE json_type(b) = 'OBJECT'),
+p AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(b -> '$.panels'), 0) AS BIGINT))) AS i FROM ok)
+SELECT slot, surface, surface_ord, CAST(i AS INTEGER) AS panel_ord,
+  b ->> ('$.panels[' || i || '].panelName') AS panel,
+  coalesce(nullif(b ->> ('$.panels[' || i || '].panelDisplayName'), ''), 'N/A') AS display_name,
+  coalesce(nullif(b ->> ('$.panels[' || i || '].panelType'), ''), 'unknown') AS panel_type,
+  coalesce(nullif(b ->> ('$.panels[' || i || '].panelSubtitle'), ''), '') AS subtitle,
+  b ->> '$.testVariantName' AS test_variant
+FROM p
+"""
+
+_PAGE_CHAIN_CTE = """
+WITH pg AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface, panel, region, page,
+         arg_min(status, seq) AS status, arg_min(body, seq) AS body
+  FROM panel_page_responses WHERE page >= 0 AND page < 2 GROUP BY ALL),
+g AS (SELECT slot, surface, panel, region, page, status, CASE WHEN json_valid(body) THEN body END AS b FROM pg),
+f AS (SELECT *, status = 200 AND coalesce(json_type(b) = 'OBJECT', false) AS ok,
+             row_number() OVER (PARTITION BY slot, surface, panel, region ORDER BY page) - 1 AS rk FROM g),
+h AS (SELECT *, ok AND coalesce(TRY_CAST(b ->> '$.hasMore' AS BOOLEAN), false) AS more FROM f),
+k AS (SELECT *, min(CASE WHEN more THEN 1 ELSE 0 END) OVER (PARTITION BY slot, surface, panel, region ORDER BY page
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_more FROM h),
+chain AS (SELECT *, ok AND page = rk AND coalesce(prev_more = 1, true) AS counted FROM k)
+"""
+
+PANEL_ITEMS_SQL = _PAGE_CHAIN_CTE + """
+, it AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(b -> '$.results'), 0) AS BIGINT))) AS i
+         FROM chain WHERE counted)
+SELECT slot, surface, panel, region,
+  CAST(list_position(['NAE', 'NAW', 'NAC', 'EU', 'ME', 'OCE', 'BR', 'ASIA'], region) - 1 AS INTEGER) AS region_ord,
+  CAST(page AS INTEGER) AS page, CAST(i AS INTEGER) AS item_ord,
+  b ->> ('$.results[' || i || '].linkCode') AS linkCode, b ->> ('$.results[' || i || '].mnemonic') AS mnemonic
+FROM it
+"""
+
+PANEL_ITEM_DEDUP_SQL = "WITH items AS (" + PANEL_ITEMS_SQL + """)
+SELECT slot, surface, panel, coalesce(nullif(linkCode, ''), nullif(mnemonic, '')) AS item_key, region, page, item_ord,
+       linkCode, mnemonic
+FROM items WHERE coalesce(nullif(linkCode, ''), nullif(mnemonic, '')) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY slot, surface, panel, coalesce(nullif(linkCode, ''), nullif(mnemonic, ''))
+                           ORDER BY coalesce(region_ord, 2147483647), page, item_ord) = 1
+"""
+
+PANEL_POSITIONS_SQL = "WITH kept AS (" + PANEL_ITEM_DEDUP_SQL.replace(
+    "SELECT slot, surface, panel, coalesce", "SELECT list_position(['NAE', 'NAW', 'NAC', 'EU', 'ME', 'OCE', 'BR', 'ASIA'], "
+    "region) AS region_pos, slot, surface, panel, coalesce", 1) + """),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY slot, surface, panel
+                                    ORDER BY coalesce(region_pos, 2147483647), page, item_ord) - 1 AS INTEGER) AS position
+  FROM kept)
+SELECT slot, surface, panel, linkCode AS map_id, region, position FROM numbered WHERE nullif(linkCode, '') IS NOT NULL
+"""
+
+PANEL_REGION_COVERAGE_SQL = "WITH cat AS (" + PANEL_CATALOG_SQL + "), done AS (" + _PAGE_CHAIN_CTE + """
+  SELECT slot, surface, panel, region, bool_or(counted AND (NOT more OR page = 1)) AS complete
+  FROM chain GROUP BY ALL),
+grid AS (SELECT DISTINCT slot, surface, panel FROM cat),
+r AS (SELECT * FROM grid CROSS JOIN (VALUES ('NAE'), ('NAW'), ('NAC'), ('EU'), ('ME'), ('OCE'), ('BR'), ('ASIA')) v(region))
+SELECT r.slot, r.surface, r.panel, CAST(count(*) FILTER (WHERE coalesce(d.complete, false)) AS INTEGER) AS regions_complete,
+       count(*) FILTER (WHERE coalesce(d.complete, false)) = 8 AS complete
+FROM r LEFT JOIN done d ON d.slot = r.slot AND d.surface = r.surface AND d.panel = r.panel AND d.region = r.region
+GROUP BY ALL
+"""
+
+DISCOVERY_EVENTS_SQL = "WITH cov AS (" + PANEL_REGION_COVERAGE_SQL + "), pos AS (" + PANEL_POSITIONS_SQL + """),
+first AS (SELECT surface, panel, min(slot) AS slot FROM cov WHERE complete GROUP BY ALL),
+n AS (SELECT p.* FROM pos p JOIN first f USING (slot, surface, panel)),
+o AS (SELECT f.slot, d.surface, d.panel, d.map_id, d.region, d.position
+      FROM discovery_current d JOIN first f USING (surface, panel)),
+j AS (SELECT coalesce(n.slot, o.slot) AS slot, coalesce(n.surface, o.surface) AS surface,
+             coalesce(n.panel, o.panel) AS panel, coalesce(n.map_id, o.map_id) AS map_id,
+             coalesce(n.region, o.region) AS region, n.position AS np, o.position AS op,
+             n.map_id IS NOT NULL AS in_new, o.map_id IS NOT NULL AS in_old
+      FROM n FULL OUTER JOIN o ON n.slot = o.slot AND n.surface = o.surface AND n.panel = o.panel
+                               AND n.map_id = o.map_id AND n.region = o.region)
+SELECT CASE WHEN in_new AND NOT in_old THEN 'ADDED' WHEN in_old AND NOT in_new THEN 'REMOVED' ELSE 'MOVED' END
+         AS event_type, surface, panel, map_id, region,
+       CAST(CASE WHEN in_new THEN np ELSE op END AS INTEGER) AS position,
+       CAST(CASE WHEN in_old THEN op END AS INTEGER) AS previous_position, slot AS "timestamp"
+FROM j WHERE NOT (in_new AND in_old AND np = op)
+"""
+
+DISCOVERY_ROLLUP_SQL = "WITH cat AS (" + PANEL_CATALOG_SQL + "), dd AS (" + PANEL_ITEM_DEDUP_SQL + """),
+lists AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface, arg_min(status, seq) AS status,
+         arg_min(body, seq) AS body
+  FROM panel_list_responses GROUP BY ALL),
+lok AS (SELECT slot, surface, status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
+               AS ok FROM lists),
+cnt AS (SELECT slot, surface, panel, count(*) AS n FROM dd GROUP BY ALL),
+pl AS (SELECT DISTINCT c.slot, c.surface, c.panel, coalesce(cnt.n, 0) AS items FROM cat c
+       LEFT JOIN cnt ON cnt.slot = c.slot AND cnt.surface = c.surface AND cnt.panel IS NOT DISTINCT FROM c.panel),
+surf AS (
+  SELECT slot, surface, count(*) AS panels, sum(items) AS items FROM pl GROUP BY ALL
+  UNION ALL SELECT slot, surface, 0, 0 FROM lok WHERE NOT ok)
+SELECT slot, 'panel' AS level, surface, panel, CAST(1 AS BIGINT) AS panels, CAST(items AS BIGINT) AS items FROM pl
+UNION ALL SELECT slot, 'surface', surface, NULL, CAST(panels AS BIGINT), CAST(items AS BIGINT) FROM surf
+UNION ALL SELECT slot, 'all', NULL, NULL, CAST(sum(panels) AS BIGINT), CAST(sum(items) AS BIGINT) FROM surf GROUP BY slot
+"""
