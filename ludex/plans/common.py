@@ -46,9 +46,17 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ludex/{name}/{uuid.uuid4().hex}"
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from storage."""
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None, mode: str = "overwrite",
+                   written_partitions_only: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet and return the table read back from storage.
+
+    With ``written_partitions_only`` an overwrite replaces only the partitions the
+    data writes (dynamic partition overwrite), so replaying a cycle or a month
+    leaves the others in place.
+    """
     writer = df.write.mode(mode)
+    if written_partitions_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

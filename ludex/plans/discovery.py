@@ -91,16 +91,8 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     ts = as_of_column(as_of)
     base = output_dir(spark, "discovery_tracker")
     written = events.withColumn("cycle", F.col("timestamp"))
-    spark_conf = spark.conf
-    previous = spark_conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark_conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        log = write_and_read(spark, written, f"{base}/discovery_events", partition_by=["cycle"])
-    finally:
-        if previous is None:
-            spark_conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark_conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    log = write_and_read(spark, written, f"{base}/discovery_events", partition_by=["cycle"],
+                         written_partitions_only=True)
     state = write_and_read(spark, next_state, f"{base}/discovery_current")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")

@@ -95,16 +95,8 @@ def monthly_readings_write(spark: SparkSession, folder: str) -> DataFrame:
     Dynamic partition overwrite replaces only the months being written.
     """
     path = output_dir(spark, "ccu_readings_by_month")
-    conf = spark.conf
-    previous = conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        table = write_and_read(spark, ops.route_to_months(_readings(spark, folder)), path, partition_by=["month"])
-    finally:
-        if previous is None:
-            conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    table = write_and_read(spark, ops.route_to_months(_readings(spark, folder)), path, partition_by=["month"],
+                           written_partitions_only=True)
     return table.select(*ops.READING_COLUMNS)
 
 
