@@ -287,6 +287,15 @@ def new_maps_from_creators(chains: DataFrame, maps: DataFrame, creators: DataFra
     )
 
 
+def catalog_outcomes(counts: DataFrame, placeholders: DataFrame) -> DataFrame:
+    """Per counted creator: maps created, the cycle counted and the map placeholders credited to them."""
+    credited = placeholders.groupBy(F.col("accountId").alias("creator_id")).agg(
+        F.count(F.lit(1)).alias("new_maps"))
+    return (counts.join(credited, "creator_id", "left")
+            .select("creator_id", "maps_created", "as_of_cycle",
+                    F.coalesce(F.col("new_maps"), F.lit(0)).cast("bigint").alias("new_maps")))
+
+
 def insert_creator_placeholders(creators: DataFrame, placeholders: DataFrame) -> DataFrame:
     """Creators table with placeholder rows (id, account_id, display_name, first_indexed, source) added."""
     rows = placeholders.join(creators.select("id"), "id", "left_anti").select(

@@ -69,14 +69,15 @@ def panel_region_coverage(catalog: DataFrame, completeness: DataFrame, regions=R
 
 
 def panel_completions(lists: DataFrame, catalog: DataFrame, coverage: DataFrame, state: DataFrame) -> DataFrame:
-    """(slot, surface, panel) triples whose stored placements are replaced in that slot.
+    """(slot, surface, panel, empty) rows whose stored placements are replaced in that slot.
 
     A listed panel completes when all regions were fetched completely.  A panel the
     surface is known to have (stored, or listed in any slot) that is missing from a
-    successfully fetched list completes empty.  Panels with no stored placements
-    that complete empty produce neither events nor state, so the broader set is safe.
+    successfully fetched list completes empty (``empty`` true): pages fetched for it
+    in that slot are ignored.  Panels with no stored placements that complete empty
+    produce neither events nor state, so the broader set is safe.
     """
-    listed = coverage.where(F.col("complete")).select("slot", "surface", "panel")
+    listed = coverage.where(F.col("complete")).select("slot", "surface", "panel", F.lit(False).alias("empty"))
     known = (
         state.select("surface", "panel")
         .unionByName(catalog.select("surface", "panel"))
@@ -88,7 +89,14 @@ def panel_completions(lists: DataFrame, catalog: DataFrame, coverage: DataFrame,
         ok_lists.join(known, "surface")
         .join(catalog.select("slot", "surface", "panel"), ["slot", "surface", "panel"], "left_anti")
     )
-    return listed.unionByName(missing.select("slot", "surface", "panel")).distinct()
+    return listed.unionByName(missing.select("slot", "surface", "panel", F.lit(True).alias("empty"))).distinct()
+
+
+def filled_completions(completions: DataFrame) -> DataFrame:
+    """The completions whose placements come from the slot's pages (not the empty ones)."""
+    if "empty" not in completions.columns:
+        return completions.select("slot", "surface", "panel")
+    return completions.where(~F.col("empty")).select("slot", "surface", "panel")
 
 
 def diff_placements(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -127,8 +135,8 @@ def replay_panel_cycles(state: DataFrame, positions: DataFrame, completions: Dat
     or the stored rows if it never completed.
     """
     w = Window.partitionBy("surface", "panel").orderBy("slot")
-    comps = completions.select("*", F.lag("slot").over(w).alias("prev_slot"))
-    placed = positions.join(completions, ["slot", "surface", "panel"], "left_semi").select(
+    comps = completions.select("slot", "surface", "panel", F.lag("slot").over(w).alias("prev_slot"))
+    placed = positions.join(filled_completions(completions), ["slot", "surface", "panel"], "left_semi").select(
         "slot", *PLACEMENT_KEY, "position")
     stored = state.select(F.lit(None).cast("timestamp").alias("slot"), *PLACEMENT_KEY, "position")
     new = comps.join(placed, ["slot", "surface", "panel"]).select(

@@ -141,8 +141,10 @@ def creator_count_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whole catalog discovery: map placeholders for unseen codes and a map count per creator.
 
-    Writes the maps table with placeholders inserted and the creators table with
-    counts patched in; returns the placeholders read back.
+    Writes the placeholders, the maps table with placeholders inserted and the
+    creators table with counts patched in.  Returns one row per counted creator:
+    ``maps_created``, the cycle it was counted from and the number of placeholders
+    credited to that creator.
     """
     ts = as_of_column(as_of)
     base = output_dir(spark, "catalog_discovery")
@@ -154,8 +156,10 @@ def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
                                   f"{base}/map_placeholders")
     write_and_read(spark, ops.insert_map_placeholders(maps, placeholders), f"{base}/maps")
     counts = ops.maps_per_creator(chains, src.creator_page_heads(rows))
-    write_and_read(spark, ops.patch_creator_counts(creators, counts, ts), f"{base}/creators")
-    return placeholders
+    patched = write_and_read(spark, ops.patch_creator_counts(creators, counts, ts), f"{base}/creators")
+    written = patched.select(F.col("id").alias("creator_id"), F.col("totals.maps_created").alias("maps_created"))
+    counted = counts.select("creator_id", "as_of_cycle").join(written, "creator_id")
+    return ops.catalog_outcomes(counted, placeholders)
 
 
 # Reference SQL (DuckDB) for the roster scan.

@@ -96,7 +96,7 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     state = write_and_read(spark, next_state, f"{base}/discovery_current")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
-    placed = i.positions.join(i.completions(), ["slot", "surface", "panel"], "left_semi")
+    placed = i.positions.join(ops.filled_completions(i.completions()), ["slot", "surface", "panel"], "left_semi")
     new_maps = ops.new_maps_from_placements(placed, maps)
     write_and_read(spark, new_maps, f"{base}/map_placeholders")
     owners = ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), creators, ts)
@@ -178,7 +178,7 @@ def discovery_history_metrics(spark: SparkSession, folder: str, as_of: str = DEF
     """Per stored map: in discovery now, ADDED events in 7 days, best position ever, first and last seen."""
     i = _Inputs(spark, folder, stop_on_empty=True)
     events, state = i.replay()
-    placed = i.positions.join(i.completions(), ["slot", "surface", "panel"], "left_semi")
+    placed = i.positions.join(ops.filled_completions(i.completions()), ["slot", "surface", "panel"], "left_semi")
     return ops.discovery_history_metrics(read_table(spark, folder, "maps"), events, state, i.state, placed,
                                          as_of_column(as_of))
 

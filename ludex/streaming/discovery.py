@@ -47,7 +47,7 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
             ops.panel_completions(lists, catalog, coverage, known)
             .join(progress, ["surface", "panel"], "left")
             .where(F.col("last_slot").isNull() | (F.col("slot") > F.col("last_slot")))
-            .select("slot", "surface", "panel")
+            .select("slot", "surface", "panel", "empty")
         )
         events, next_state = ops.replay_panel_cycles(state, positions, completions)
         write_batch_rows(spark, events, f"{out}/events", batch_id)

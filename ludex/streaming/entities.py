@@ -84,11 +84,24 @@ def catalog_discovery_batch(spark: SparkSession, out: str, stored_maps: DataFram
         write_batch_rows(spark, placeholders, f"{out}/map_placeholders", batch_id)
         write_version(cops.insert_map_placeholders(maps, placeholders), f"{out}/maps", batch_id)
         counts = cops.maps_per_creator(chains, src.creator_page_heads(rows))
+        write_batch_rows(spark, counts, f"{out}/creator_counts", batch_id)
         write_version(cops.patch_creator_counts(creators, counts, as_of), f"{out}/creators", batch_id)
 
     return run
 
 
+def catalog_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """Per creator: the latest count the catalog stream wrote and the placeholders credited to them."""
+    counts = read_batch_rows(spark, f"{out}/creator_counts")
+    if counts is None:
+        raise FileNotFoundError("no creator counts written yet")
+    latest = counts.groupBy("creator_id").agg(F.max_by(F.struct("maps_created", "as_of_cycle"), "batch_id").alias("c"))
+    placeholders = read_batch_rows(spark, f"{out}/map_placeholders")
+    if placeholders is None:
+        placeholders = spark.createDataFrame([], "accountId string")
+    return cops.catalog_outcomes(latest.select("creator_id", "c.maps_created", "c.as_of_cycle"), placeholders)
+
+
 def start(spark: SparkSession, landing: str, checkpoint: str, run, max_files_per_trigger: int | None = None):
     """Start one entity stream over ``landing`` with ``availableNow``."""
     return (landed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(run)
