@@ -180,3 +180,58 @@ SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts, item ->> '$.accountId' AS
   item ->> '$.linkState' AS linkState, item ->> '$.metadata.title' AS title
 FROM a QUALIFY row_number() OVER (PARTITION BY item ->> '$.mnemonic' ORDER BY seq DESC, item_ord DESC) = 1
 """
+
+# The accepted elements and, per map code, the last one (highest seq, then array index).
+_LATEST_ITEMS_CTE = _ITEMS_CTE + """
+, a AS (SELECT * FROM k WHERE NOT null_item AND NOT coalesce(err, false) AND nullif(item ->> '$.mnemonic', '') IS NOT NULL)
+, latest AS (
+  SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts, item FROM a
+  QUALIFY row_number() OVER (PARTITION BY item ->> '$.mnemonic' ORDER BY seq DESC, item_ord DESC) = 1)
+"""
+
+# Reference SQL (DuckDB) for the refresh steps; as_of is 2026-01-04T00:00:00Z.
+STORED_MAPS_FOR_PAYLOADS_SQL = _LATEST_ITEMS_CTE + """
+SELECT code, ingestionSource, lastUpdated, metadata IS NOT NULL AS has_metadata
+FROM maps WHERE code IN (SELECT map_id FROM latest)
+"""
+
+CREATOR_CANDIDATES_SQL = _LATEST_ITEMS_CTE + """
+SELECT nullif(item ->> '$.accountId', '') AS creator_id,
+       arg_max_null(item ->> '$.creatorName', seq * 100000 + item_ord) AS creator_name
+FROM a WHERE nullif(item ->> '$.accountId', '') IS NOT NULL GROUP BY 1
+"""
+
+CREATOR_PLACEHOLDERS_FROM_MAPS_SQL = "WITH c AS (" + CREATOR_CANDIDATES_SQL + """)
+SELECT creator_id AS id, creator_id AS account_id, creator_name AS display_name,
+       TIMESTAMPTZ '2026-01-04 00:00:00+00' AS first_indexed, 'map_ingestion_auto_discover' AS ingestion_source
+FROM c WHERE creator_id NOT IN (SELECT id FROM creators)
+"""
+
+LABEL_CHANGES_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + """),
+j AS (
+  SELECT l.map_id, list_sort(n.genreLabels) AS og, list_sort(n.categoryLabels) AS oc,
+    list_sort(coalesce(from_json(l.item -> '$.metadata.genre_labels', '["VARCHAR"]'), []::VARCHAR[])) AS ng,
+    list_sort(coalesce(from_json(l.item -> '$.metadata.category_labels', '["VARCHAR"]'), []::VARCHAR[])) AS nc
+  FROM latest l JOIN norm n ON n.map_id = l.map_id)
+SELECT map_id, og IS DISTINCT FROM ng AS genre_changed, oc IS DISTINCT FROM nc AS category_changed,
+       og AS old_genres, ng AS new_genres, oc AS old_categories, nc AS new_categories
+FROM j WHERE og IS DISTINCT FROM ng OR oc IS DISTINCT FROM nc
+"""
+
+MAP_DOCUMENTS_SQL = _LATEST_ITEMS_CTE + """
+SELECT l.map_id AS code, TRY_CAST(l.item ->> '$.version' AS BIGINT) AS version, l.item ->> '$.linkState' AS linkState,
+  coalesce(m.currentCCU, 0) AS currentCCU, coalesce(m.peakCCU24h, 0) AS peakCCU24h,
+  coalesce(m.avgCCU24h, 0.0) AS avgCCU24h, coalesce(m.avgCCU7d, 0.0) AS avgCCU7d, coalesce(m.avgCCU30d, 0.0) AS avgCCU30d,
+  coalesce(m.inDiscovery, false) AS inDiscovery, coalesce(m.discoveryAppearances7d, 0) AS discoveryAppearances7d,
+  m.bestDiscoveryPosition, m.discoveryFirstSeen, m.discoveryLastSeen,
+  m.discovery_summary.best_position AS summary_best_position,
+  coalesce(m.firstIndexed, TIMESTAMPTZ '2026-01-04 00:00:00+00') AS firstIndexed,
+  TIMESTAMPTZ '2026-01-04 00:00:00+00' AS lastUpdated, 'map_ingestion_bulk' AS ingestionSource
+FROM latest l LEFT JOIN maps m ON m.code = l.map_id
+"""
+
+MAP_UPSERT_SQL = "WITH d AS (" + MAP_DOCUMENTS_SQL + """)
+SELECT code, true AS refreshed, version, lastUpdated, ingestionSource, firstIndexed FROM d
+UNION ALL
+SELECT code, false, version, lastUpdated, ingestionSource, firstIndexed FROM maps WHERE code NOT IN (SELECT code FROM d)
+"""

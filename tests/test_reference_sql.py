@@ -33,6 +33,12 @@ JOBS = {
     "normalized_map_fields": (maps.normalized_map_fields, maps.NORMALIZED_MAP_FIELDS_SQL),
     "rejected_map_payloads": (maps.rejected_map_payloads, maps.REJECTED_MAP_PAYLOADS_SQL),
     "latest_map_payloads": (maps.latest_map_payloads, maps.LATEST_MAP_PAYLOADS_SQL),
+    "stored_maps_for_payloads": (maps.stored_maps_for_payloads, maps.STORED_MAPS_FOR_PAYLOADS_SQL),
+    "creator_candidates_from_maps": (maps.creator_candidates_from_maps, maps.CREATOR_CANDIDATES_SQL),
+    "creator_placeholders_from_maps": (maps.creator_placeholders_from_maps, maps.CREATOR_PLACEHOLDERS_FROM_MAPS_SQL),
+    "label_changes": (maps.label_changes, maps.LABEL_CHANGES_SQL),
+    "map_documents": (maps.map_documents, maps.MAP_DOCUMENTS_SQL),
+    "map_upsert": (maps.map_upsert, maps.MAP_UPSERT_SQL),
     "panel_catalog": (discovery.panel_catalog, discovery.PANEL_CATALOG_SQL),
     "panel_items": (discovery.panel_items, discovery.PANEL_ITEMS_SQL),
     "panel_item_dedup": (discovery.panel_item_dedup, discovery.PANEL_ITEM_DEDUP_SQL),
