@@ -275,3 +275,43 @@ cnt AS (SELECT cycle_ts, creator_id, count(*) AS n, bool_or(nullif(linkCode, '')
 SELECT l.creator_id, CAST(CASE WHEN coalesce(c.coded, false) THEN c.n ELSE 0 END AS BIGINT) AS maps_created, l.as_of_cycle
 FROM latest l LEFT JOIN cnt c ON c.creator_id = l.creator_id AND c.cycle_ts = l.as_of_cycle
 """
+
+MERGED_PROFILES_SQL = _LATEST_PROFILE_CTE + """
+SELECT c.id,
+  coalesce(nullif(p.display_name, ''), nullif(c.display_name, '')) AS display_name,
+  coalesce(nullif(p.bio, ''), nullif(c.bio, '')) AS bio,
+  coalesce(nullif(p.follower_count, 0), nullif(c.follower_count, 0), 0) AS follower_count,
+  coalesce(nullif(p.avatar, ''), nullif(c.images.avatar, '')) AS avatar,
+  coalesce(nullif(p.banner, ''), nullif(c.images.banner, '')) AS banner,
+  coalesce(nullif(p.social.youtube, ''), nullif(c.social.youtube, '')) AS youtube,
+  coalesce(nullif(p.social.twitter, ''), nullif(c.social.twitter, '')) AS twitter,
+  coalesce(nullif(p.social.twitch, ''), nullif(c.social.twitch, '')) AS twitch,
+  coalesce(nullif(p.social.instagram, ''), nullif(c.social.instagram, '')) AS instagram,
+  coalesce(nullif(p.social.tiktok, ''), nullif(c.social.tiktok, '')) AS tiktok,
+  coalesce(p.is_followed, false) AS is_followed, coalesce(p.is_subscribed, false) AS is_subscribed,
+  c.metadata.first_indexed AS first_indexed, TIMESTAMPTZ '2026-01-04 00:00:00+00' AS last_synced,
+  CAST(1 AS INTEGER) AS api_version
+FROM creators c JOIN p ON p.creator_id = c.id
+"""
+
+# State is the last non-zero count supplied before the row, else the stored count; a 404 ends the creator.
+FOLLOWER_HISTORY_REPLAY_SQL = "WITH o AS (" + PROFILE_OUTCOMES_SQL + """),
+r AS (SELECT o.*, c.follower_count AS stored FROM o JOIN creators c ON c.id = o.creator_id),
+s AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN outcome = 'not_found' THEN 1 ELSE 0 END) OVER w, 0) AS deletions_before,
+    coalesce(last_value(CASE WHEN outcome = 'ok' AND follower_count <> 0 THEN follower_count END IGNORE NULLS) OVER w,
+             stored) AS state
+  FROM r WINDOW w AS (PARTITION BY creator_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT creator_id, follower_count, cycle_ts AS "timestamp" FROM s
+WHERE deletions_before = 0 AND outcome = 'ok' AND follower_count IS NOT NULL AND follower_count IS DISTINCT FROM state
+"""
+
+CREATOR_COUNT_PATCH_SQL = "WITH m AS (" + MAPS_PER_CREATOR_SQL + """)
+SELECT c.id,
+  CASE WHEN m.creator_id IS NOT NULL THEN m.maps_created ELSE c.totals.maps_created END AS maps_created,
+  CASE WHEN m.creator_id IS NOT NULL THEN TIMESTAMPTZ '2026-01-04 00:00:00+00' ELSE c.metadata.last_maps_check END
+    AS last_maps_check,
+  c.metadata.first_indexed AS first_indexed, c.metadata.ingestion_source AS ingestion_source
+FROM creators c LEFT JOIN m ON m.creator_id = c.id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import discovery as ops
 from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, write_and_read
+from ludex.plans.maps import LATEST_MAP_PAYLOADS_SQL, latest_payloads_of
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_current_snapshot, table_path
 
@@ -84,8 +85,6 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     state, placeholders for unknown featured maps and their unknown owners, and the
     maps table with patched discovery summaries.  Returns the event log read back.
     """
-    from ludex.plans.maps import latest_payloads_of
-
     i = _Inputs(spark, folder, stop_on_empty=True)
     events, next_state = i.replay()
     ts = as_of_column(as_of)
@@ -154,8 +153,6 @@ def map_placeholders_from_discovery(spark: SparkSession, folder: str) -> DataFra
 
 def creator_placeholders_from_discovery(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Nameless placeholders for unknown owners of newly featured maps."""
-    from ludex.plans.maps import latest_payloads_of
-
     i = _Inputs(spark, folder)
     new_maps = ops.new_maps_from_placements(i.complete_positions(), read_table(spark, folder, "maps"))
     return ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), read_table(spark, folder, "creators"),
@@ -291,3 +288,109 @@ SELECT slot, 'panel' AS level, surface, panel, CAST(1 AS BIGINT) AS panels, CAST
 UNION ALL SELECT slot, 'surface', surface, NULL, CAST(panels AS BIGINT), CAST(items AS BIGINT) FROM surf
 UNION ALL SELECT slot, 'all', NULL, NULL, CAST(sum(panels) AS BIGINT), CAST(sum(items) AS BIGINT) FROM surf GROUP BY slot
 """
+
+MAP_PLACEHOLDERS_FROM_DISCOVERY_SQL = "WITH cov AS (" + PANEL_REGION_COVERAGE_SQL + "), pos AS (" + PANEL_POSITIONS_SQL + """)
+SELECT p.map_id AS code, min(p.slot) AS first_indexed, 'discovery_auto_discover' AS ingestion_source
+FROM pos p JOIN cov c ON c.slot = p.slot AND c.surface = p.surface AND c.panel = p.panel AND c.complete
+WHERE p.map_id NOT IN (SELECT code FROM maps)
+GROUP BY p.map_id
+"""
+
+CREATOR_PLACEHOLDERS_FROM_DISCOVERY_SQL = "WITH nm AS (" + MAP_PLACEHOLDERS_FROM_DISCOVERY_SQL + "), lp AS (" + \
+    LATEST_MAP_PAYLOADS_SQL + """),
+owners AS (SELECT DISTINCT nullif(lp.accountId, '') AS id FROM nm JOIN lp ON lp.map_id = nm.code)
+SELECT id, id AS account_id, CAST(NULL AS VARCHAR) AS display_name,
+       TIMESTAMPTZ '2026-01-04 00:00:00+00' AS first_indexed, 'discovery_auto_discover' AS ingestion_source
+FROM owners WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM creators)
+"""
+
+# The tracker also ends a region's chain at a page with no results.
+_MORE = "ok AND coalesce(TRY_CAST(b ->> '$.hasMore' AS BOOLEAN), false) AS more"
+_MORE_UNLESS_EMPTY = ("ok AND coalesce(TRY_CAST(b ->> '$.hasMore' AS BOOLEAN), false) "
+                      "AND coalesce(json_array_length(b -> '$.results'), 0) > 0 AS more")
+
+_TRACKER_CTE = "WITH cov AS (" + PANEL_REGION_COVERAGE_SQL.replace(_MORE, _MORE_UNLESS_EMPTY) + \
+    "), pos AS (" + PANEL_POSITIONS_SQL.replace(_MORE, _MORE_UNLESS_EMPTY) + "), cat AS (" + PANEL_CATALOG_SQL + """),
+lists AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface, arg_min(status, seq) AS status,
+         arg_min(body, seq) AS body
+  FROM panel_list_responses GROUP BY ALL),
+lok AS (SELECT slot, surface FROM lists
+        WHERE status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)),
+known AS (SELECT surface, panel FROM discovery_current UNION SELECT surface, panel FROM cat WHERE panel IS NOT NULL),
+comp AS (
+  SELECT slot, surface, panel, false AS empty FROM cov WHERE complete
+  UNION ALL
+  SELECT l.slot, l.surface, k.panel, true FROM lok l JOIN known k ON k.surface = l.surface
+  WHERE NOT EXISTS (SELECT 1 FROM cat c WHERE c.slot = l.slot AND c.surface = l.surface AND c.panel = k.panel)),
+seqd AS (SELECT *, lag(slot) OVER (PARTITION BY surface, panel ORDER BY slot) AS prev_slot FROM comp),
+placed AS (SELECT p.slot, p.surface, p.panel, p.map_id, p.region, p.position
+           FROM pos p JOIN comp c ON c.slot = p.slot AND c.surface = p.surface AND c.panel = p.panel AND NOT c.empty),
+nw AS (SELECT s.slot AS cycle, p.surface, p.panel, p.map_id, p.region, p.position
+       FROM seqd s JOIN placed p ON p.slot = s.slot AND p.surface = s.surface AND p.panel = s.panel),
+od AS (
+  SELECT s.slot AS cycle, p.surface, p.panel, p.map_id, p.region, p.position
+  FROM seqd s JOIN placed p ON p.slot = s.prev_slot AND p.surface = s.surface AND p.panel = s.panel
+  UNION ALL
+  SELECT s.slot, d.surface, d.panel, d.map_id, d.region, d.position
+  FROM seqd s JOIN discovery_current d ON d.surface = s.surface AND d.panel = s.panel WHERE s.prev_slot IS NULL),
+j AS (
+  SELECT coalesce(nw.cycle, od.cycle) AS cycle, coalesce(nw.surface, od.surface) AS surface,
+         coalesce(nw.panel, od.panel) AS panel, coalesce(nw.map_id, od.map_id) AS map_id,
+         coalesce(nw.region, od.region) AS region, nw.position AS np, od.position AS op,
+         nw.map_id IS NOT NULL AS in_new, od.map_id IS NOT NULL AS in_old
+  FROM nw FULL OUTER JOIN od ON nw.cycle = od.cycle AND nw.surface = od.surface AND nw.panel = od.panel
+                            AND nw.map_id = od.map_id AND nw.region = od.region),
+events AS (
+  SELECT CASE WHEN in_new AND NOT in_old THEN 'ADDED' WHEN in_old AND NOT in_new THEN 'REMOVED' ELSE 'MOVED' END
+           AS event_type, surface, panel, map_id, region,
+         CAST(CASE WHEN in_new THEN np ELSE op END AS INTEGER) AS position,
+         CAST(CASE WHEN in_old THEN op END AS INTEGER) AS previous_position, cycle AS "timestamp"
+  FROM j WHERE NOT (in_new AND in_old AND np = op)),
+last AS (SELECT surface, panel, max(slot) AS slot FROM comp GROUP BY ALL),
+state AS (
+  SELECT p.surface, p.panel, p.map_id, p.region, p.position, p.slot AS last_updated
+  FROM placed p JOIN last l ON l.surface = p.surface AND l.panel = p.panel AND l.slot = p.slot
+  UNION ALL
+  SELECT d.surface, d.panel, d.map_id, d.region, d.position, d.last_updated FROM discovery_current d
+  WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.surface = d.surface AND l.panel = d.panel)),
+ords AS (
+  SELECT surface, min(surface_ord) AS surface_ord FROM (
+    SELECT surface, surface_ord FROM panel_list_responses UNION ALL SELECT surface, surface_ord FROM panel_page_responses)
+  GROUP BY surface),
+summary AS (
+  SELECT s.map_id, true AS is_featured, count(DISTINCT s.surface) AS surface_count,
+         first(s.surface ORDER BY coalesce(o.surface_ord, 2147483647), s.surface, s.panel, s.position) AS first_surface,
+         CAST(min(s.position) AS INTEGER) AS best_position
+  FROM state s LEFT JOIN ords o ON o.surface = s.surface GROUP BY s.map_id)
+"""
+
+# Reference SQL (DuckDB) for the whole tracker replay and the tables it derives.
+TRACKER_EVENTS_SQL = _TRACKER_CTE + "SELECT * FROM events"
+
+EVENT_TYPE_COUNTS_SQL = _TRACKER_CTE + """
+SELECT "timestamp", count(*) FILTER (WHERE event_type = 'ADDED') AS added,
+       count(*) FILTER (WHERE event_type = 'REMOVED') AS removed,
+       count(*) FILTER (WHERE event_type = 'MOVED') AS moved, count(*) AS total
+FROM events GROUP BY "timestamp"
+"""
+
+PLACEMENT_STATE_SQL = _TRACKER_CTE + """
+SELECT concat_ws('-', surface, panel, map_id, region) AS id, surface, panel, map_id, region,
+       CAST(position AS INTEGER) AS position, last_updated
+FROM state
+"""
+
+DISCOVERY_SUMMARY_SQL = _TRACKER_CTE + "SELECT * FROM summary"
+
+MAP_SUMMARY_PATCH_SQL = _TRACKER_CTE + """
+SELECT m.code,
+  CASE WHEN s.map_id IS NOT NULL THEN true WHEN m.discovery_summary.is_featured THEN false
+       ELSE m.discovery_summary.is_featured END AS is_featured,
+  CASE WHEN s.map_id IS NOT NULL THEN s.surface_count ELSE m.discovery_summary.surface_count END AS surface_count,
+  CASE WHEN s.map_id IS NOT NULL THEN s.first_surface ELSE m.discovery_summary.first_surface END AS first_surface,
+  CASE WHEN s.map_id IS NOT NULL THEN s.best_position ELSE m.discovery_summary.best_position END AS best_position,
+  CASE WHEN s.map_id IS NOT NULL THEN TIMESTAMPTZ '2026-01-04 00:00:00+00' ELSE m.discovery_summary.last_updated END
+    AS last_updated
+FROM maps m LEFT JOIN summary s ON s.map_id = m.code
+"""

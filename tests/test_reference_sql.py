@@ -30,6 +30,13 @@ JOBS = {
     "image_changes": (creators.image_changes, creators.IMAGE_CHANGES_SQL),
     "creator_page_links": (creators.creator_page_links, creators.CREATOR_PAGE_LINKS_SQL),
     "maps_per_creator": (creators.maps_per_creator, creators.MAPS_PER_CREATOR_SQL),
+    "merged_profiles": (creators.merged_profiles, creators.MERGED_PROFILES_SQL),
+    "follower_history_replay": (creators.follower_history_replay, creators.FOLLOWER_HISTORY_REPLAY_SQL),
+    "creator_count_patch": (creators.creator_count_patch, creators.CREATOR_COUNT_PATCH_SQL),
+    "map_placeholders_from_discovery": (discovery.map_placeholders_from_discovery,
+                                        discovery.MAP_PLACEHOLDERS_FROM_DISCOVERY_SQL),
+    "creator_placeholders_from_discovery": (discovery.creator_placeholders_from_discovery,
+                                            discovery.CREATOR_PLACEHOLDERS_FROM_DISCOVERY_SQL),
     "normalized_map_fields": (maps.normalized_map_fields, maps.NORMALIZED_MAP_FIELDS_SQL),
     "rejected_map_payloads": (maps.rejected_map_payloads, maps.REJECTED_MAP_PAYLOADS_SQL),
     "latest_map_payloads": (maps.latest_map_payloads, maps.LATEST_MAP_PAYLOADS_SQL),
@@ -46,6 +53,11 @@ JOBS = {
     "panel_region_coverage": (discovery.panel_region_coverage, discovery.PANEL_REGION_COVERAGE_SQL),
     "discovery_events": (discovery.discovery_events, discovery.DISCOVERY_EVENTS_SQL),
     "discovery_rollup": (discovery.discovery_rollup, discovery.DISCOVERY_ROLLUP_SQL),
+    "discovery_tracker_run": (discovery.discovery_tracker_run, discovery.TRACKER_EVENTS_SQL),
+    "event_type_counts": (discovery.event_type_counts, discovery.EVENT_TYPE_COUNTS_SQL),
+    "placement_state": (discovery.placement_state, discovery.PLACEMENT_STATE_SQL),
+    "discovery_summary": (discovery.discovery_summary, discovery.DISCOVERY_SUMMARY_SQL),
+    "map_summary_patch": (discovery.map_summary_patch, discovery.MAP_SUMMARY_PATCH_SQL),
 }
 
 
