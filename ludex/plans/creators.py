@@ -315,3 +315,16 @@ SELECT c.id,
   c.metadata.first_indexed AS first_indexed, c.metadata.ingestion_source AS ingestion_source
 FROM creators c LEFT JOIN m ON m.creator_id = c.id
 """
+
+MAP_PLACEHOLDERS_FROM_CREATORS_SQL = "WITH l AS (" + CREATOR_PAGE_LINKS_SQL + """),
+c AS (
+  SELECT linkCode AS code, min(creator_id) AS accountId FROM l
+  WHERE nullif(linkCode, '') IS NOT NULL AND linkCode NOT IN (SELECT code FROM maps) GROUP BY linkCode),
+m AS (
+  SELECT c.code, c.accountId, first(l.mnemonic ORDER BY l.cycle_ts, l.link_ord) AS mnemonic
+  FROM c JOIN l ON l.linkCode = c.code AND l.creator_id = c.accountId GROUP BY c.code, c.accountId)
+SELECT m.code, m.mnemonic, m.accountId, coalesce(nullif(cr.display_name, ''), 'Unknown') AS creatorName,
+       TIMESTAMPTZ '2026-01-04 00:00:00+00' AS first_indexed, 'creator_maps_discovery_worker' AS discovery_source,
+       true AS awaiting_enrichment
+FROM m LEFT JOIN creators cr ON cr.id = m.accountId
+"""

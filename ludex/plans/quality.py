@@ -108,3 +108,40 @@ def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["pipeline", "cycle", "processed", "updated", "changed", "deleted", "new", "known", "not_found", "failed"]
     return map_out.select(*cols).unionByName(prof_out.select(*cols)).unionByName(cat_out.select(*cols)).select(
         "pipeline", "cycle", *[F.col(x).cast("bigint").alias(x) for x in cols[2:]])
+
+
+# Reference SQL (DuckDB) for link-type resolution.
+LINK_TYPE_RESOLUTION_SQL = """
+WITH a AS (SELECT seq, map_id, link_type, status, CASE WHEN json_valid(body) THEN body END AS b FROM link_lookups),
+f AS (
+  SELECT map_id,
+    min(seq) FILTER (WHERE status = 200 AND nullif(b ->> '$.mnemonic', '') IS NOT NULL) AS ok_seq,
+    min(seq) FILTER (WHERE status NOT IN (200, 400)) AS blocked_at,
+    min(seq) FILTER (WHERE status = 400 AND coalesce(contains(b ->> '$.errorMessage', 'wrong_link_type'), false))
+      AS hint_seq
+  FROM a GROUP BY map_id),
+g AS (SELECT *, ok_seq IS NOT NULL AND (blocked_at IS NULL OR blocked_at > ok_seq) AS resolved FROM f)
+SELECT g.map_id, g.resolved, CASE WHEN g.resolved THEN r.link_type END AS link_type,
+  CASE WHEN contains(h.b ->> '$.errorMessage', 'has type ')
+       THEN regexp_extract(h.b ->> '$.errorMessage', 'has type ([^,]*)', 1) END AS hint,
+  CASE WHEN g.resolved THEN TRY_CAST(r.b ->> '$.version' AS BIGINT) END AS payload_version
+FROM g LEFT JOIN a r ON r.map_id = g.map_id AND r.seq = g.ok_seq
+LEFT JOIN a h ON h.map_id = g.map_id AND h.seq = g.hint_seq
+"""
+
+
+def _quarantine_sql(table: str, shape: str, usable: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, seq, cycle_ts, status,
+  CASE WHEN status NOT IN ({usable}) THEN 'http_error'
+       WHEN status <> 200 THEN NULL
+       WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'no_body'
+       WHEN NOT json_valid(body) THEN 'bad_json'
+       WHEN json_type(body) <> '{shape}' THEN 'wrong_shape' END AS reason
+FROM (SELECT DISTINCT seq, cycle_ts, status, body FROM {table})"""
+
+
+# Reference SQL (DuckDB) for response validation.
+RESPONSE_QUARANTINE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    _quarantine_sql(t, "ARRAY" if shape == "array" else "OBJECT", "200, 404" if t == "profile_responses" else "200")
+    for t, shape in ops.RESPONSE_SHAPES.items()) + ") WHERE reason IS NOT NULL"

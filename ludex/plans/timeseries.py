@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import timeseries as ops
+from ludex.plans.creators import CREATOR_PAGE_LINKS_SQL
 from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, output_dir, path_exists, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_monthly_readings, table_path
@@ -220,7 +221,7 @@ s AS (SELECT cycle_ts, time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot FROM c)
 SELECT cycle_ts, slot, slot + INTERVAL 10 MINUTE AS next_slot, strftime(slot, '%Y-%m') AS month FROM s
 """
 
-CCU_SNAPSHOT_SQL = "WITH links AS (" + __import__("ludex.plans.creators", fromlist=["x"]).CREATOR_PAGE_LINKS_SQL + """),
+CCU_SNAPSHOT_SQL = "WITH links AS (" + CREATOR_PAGE_LINKS_SQL + """),
 pg AS (SELECT cycle_ts, creator_id, page, min(seq) AS seq FROM creator_page_responses GROUP BY ALL),
 r AS (
   SELECT coalesce(nullif(l.linkCode, ''), nullif(l.mnemonic, '')) AS map_id, l.globalCCU AS ccu, l.creator_id,
@@ -230,3 +231,17 @@ SELECT map_id, ccu, creator_id, "timestamp", 'creator_page_api' AS source, strft
 FROM r WHERE map_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY creator_id, map_id, "timestamp" ORDER BY seq, link_ord) = 1
 """
+
+CCU_CYCLE_TOTALS_SQL = "WITH links AS (" + CREATOR_PAGE_LINKS_SQL + "), rd AS (" + CCU_SNAPSHOT_SQL + """),
+r AS (SELECT DISTINCT * FROM creator_page_responses),
+per AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, count(DISTINCT creator_id) AS creators,
+         count(*) FILTER (WHERE NOT (status = 200 AND
+                          coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false))) AS errors
+  FROM r GROUP BY 1),
+seen AS (SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, count(*) AS maps_seen FROM links GROUP BY 1),
+kept AS (SELECT "timestamp" AS slot, count(*) AS readings FROM rd GROUP BY 1)
+SELECT per.slot, per.creators, coalesce(seen.maps_seen, 0) AS maps_seen, coalesce(kept.readings, 0) AS readings,
+       per.errors
+FROM per LEFT JOIN seen ON seen.slot = per.slot LEFT JOIN kept ON kept.slot = per.slot
+"""

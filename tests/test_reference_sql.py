@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ludex.plans import creators, discovery, maps, timeseries
+from ludex.plans import creators, discovery, maps, quality, timeseries
 from tests import compare
 
 JOBS = {
@@ -22,6 +22,11 @@ JOBS = {
     "monthly_readings_write": (timeseries.monthly_readings_write, timeseries.MONTHLY_READINGS_WRITE_SQL),
     "snapshot_slots": (timeseries.snapshot_slots, timeseries.SNAPSHOT_SLOTS_SQL),
     "ccu_snapshot_run": (timeseries.ccu_snapshot_run, timeseries.CCU_SNAPSHOT_SQL),
+    "ccu_cycle_totals": (timeseries.ccu_cycle_totals, timeseries.CCU_CYCLE_TOTALS_SQL),
+    "map_placeholders_from_creators": (creators.map_placeholders_from_creators,
+                                       creators.MAP_PLACEHOLDERS_FROM_CREATORS_SQL),
+    "link_type_resolution": (quality.link_type_resolution, quality.LINK_TYPE_RESOLUTION_SQL),
+    "response_quarantine": (quality.response_quarantine, quality.RESPONSE_QUARANTINE_SQL),
     "creator_roster": (creators.creator_roster, creators.CREATOR_ROSTER_SQL),
     "profile_outcomes": (creators.profile_outcomes, creators.PROFILE_OUTCOMES_SQL),
     "follower_history": (creators.follower_history, creators.FOLLOWER_HISTORY_SQL),
