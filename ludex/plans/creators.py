@@ -328,3 +328,28 @@ SELECT m.code, m.mnemonic, m.accountId, coalesce(nullif(cr.display_name, ''), 'U
        true AS awaiting_enrichment
 FROM m LEFT JOIN creators cr ON cr.id = m.accountId
 """
+
+_SOCIAL_CHANGED = {p: f"p.social_present AND nullif(c.social.{p}, '') IS DISTINCT FROM nullif(p.social.{p}, '')"
+                   for p in ops.PLATFORMS}
+
+# Reference SQL (DuckDB) for the changelog of named creators against their latest profile.
+CREATOR_CHANGELOG_SQL = _LATEST_PROFILE_CTE + f"""
+, k AS (
+  SELECT c.id AS creator_id, p.cycle_ts,
+    CASE WHEN p.display_name IS NOT NULL AND p.display_name IS DISTINCT FROM c.display_name
+         THEN struct_pack("Old" := c.display_name, "New" := p.display_name) END AS "displayName",
+    CASE WHEN p.bio IS NOT NULL AND p.bio IS DISTINCT FROM c.bio
+         THEN struct_pack("Old" := c.bio, "New" := p.bio) END AS bio,
+    CASE WHEN p.avatar IS NOT NULL AND p.avatar IS DISTINCT FROM c.images.avatar
+              AND NOT ((c.images.avatar IS NULL OR c.images.avatar = '{ops.DEFAULT_AVATAR}') AND p.avatar = '{ops.DEFAULT_AVATAR}')
+         THEN struct_pack("Old" := c.images.avatar, "New" := p.avatar) END AS avatar,
+    CASE WHEN p.banner IS NOT NULL AND p.banner IS DISTINCT FROM c.images.banner
+              AND NOT ((c.images.banner IS NULL OR c.images.banner = '{ops.DEFAULT_BANNER}') AND p.banner = '{ops.DEFAULT_BANNER}')
+         THEN struct_pack("Old" := c.images.banner, "New" := p.banner) END AS banner,
+    CASE WHEN {" OR ".join(f"({v})" for v in _SOCIAL_CHANGED.values())} THEN struct_pack(
+      {", ".join(f'{p} := CASE WHEN {v} THEN struct_pack("Old" := nullif(c.social.{p}, ' + "''), " +
+                 f'"New" := nullif(p.social.{p}, ' + "'')) END" for p, v in _SOCIAL_CHANGED.items())}) END AS social
+  FROM creators c JOIN p ON p.creator_id = c.id WHERE nullif(c.display_name, '') IS NOT NULL)
+SELECT creator_id, cycle_ts AS "timestamp", 'creator_ingestion_worker' AS source, "displayName", bio, avatar, banner, social
+FROM k WHERE "displayName" IS NOT NULL OR bio IS NOT NULL OR avatar IS NOT NULL OR banner IS NOT NULL OR social IS NOT NULL
+"""

@@ -235,3 +235,36 @@ SELECT code, true AS refreshed, version, lastUpdated, ingestionSource, firstInde
 UNION ALL
 SELECT code, false, version, lastUpdated, ingestionSource, firstIndexed FROM maps WHERE code NOT IN (SELECT code FROM d)
 """
+
+# JSON path of each compared field in a payload element, with its DuckDB type (text when None).
+_PAYLOAD_PATHS = {
+    "title": ("$.metadata.title", None), "introduction": ("$.metadata.introduction", None),
+    "tagline": ("$.metadata.tagline", None), "creatorAccountId": ("$.accountId", None),
+    "creatorName": ("$.creatorName", None), "active": ("$.active", "BOOLEAN"), "imageUrl": ("$.metadata.image_url", None),
+    "version": ("$.version", "BIGINT"), "published": ("$.published", None),
+    "supportCode": ("$.metadata.supportCode", None), "moderationStatus": ("$.moderationStatus", None),
+    "discoveryIntent": ("$.discoveryIntent", None), "linkState": ("$.linkState", None),
+    "maxPlayers": ("$.metadata.matchmakingV2.maxPlayers", "INTEGER"),
+    "minPlayers": ("$.metadata.matchmakingV2.minPlayers", "INTEGER"),
+    "esrbRating": ("$.metadata.ratings.boards.ESRB.rating", None), "mode": ("$.metadata.mode", None),
+}
+
+
+def _payload_value_sql(name: str) -> str:
+    if name in ops.LABEL_FIELDS:
+        key = "genre_labels" if name == "genreLabels" else "category_labels"
+        return f"list_sort(coalesce(from_json(item -> '$.metadata.{key}', '[\"VARCHAR\"]'), []::VARCHAR[]))"
+    path, dtype = _PAYLOAD_PATHS[name]
+    return f"TRY_CAST(item ->> '{path}' AS {dtype})" if dtype else f"item ->> '{path}'"
+
+
+_FIELDS = [name for name, _ in ops.CHANGELOG_FIELDS]
+
+# Reference SQL (DuckDB) for the 19-field changelog against the latest payloads.
+MAP_CHANGELOG_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (SELECT map_id, cycle_ts, " + \
+    ", ".join(f'{_payload_value_sql(f)} AS "n_{f}"' for f in _FIELDS) + " FROM latest),\nj AS (SELECT n.*, " + \
+    ", ".join((f'list_sort(o."{f}")' if f in ops.LABEL_FIELDS else f'o."{f}"') + f' AS "o_{f}"' for f in _FIELDS) + \
+    " FROM n JOIN norm o ON o.map_id = n.map_id)\nSELECT map_id, cycle_ts AS \"timestamp\", 'map_ingestion_bulk' AS source, " + \
+    ", ".join(f'CASE WHEN "o_{f}" IS DISTINCT FROM "n_{f}" THEN struct_pack("Old" := "o_{f}", "New" := "n_{f}") END AS "{f}"'
+              for f in _FIELDS) + \
+    "\nFROM j WHERE " + " OR ".join(f'"o_{f}" IS DISTINCT FROM "n_{f}"' for f in _FIELDS) + "\n"

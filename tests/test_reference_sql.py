@@ -49,6 +49,8 @@ JOBS = {
     "creator_candidates_from_maps": (maps.creator_candidates_from_maps, maps.CREATOR_CANDIDATES_SQL),
     "creator_placeholders_from_maps": (maps.creator_placeholders_from_maps, maps.CREATOR_PLACEHOLDERS_FROM_MAPS_SQL),
     "label_changes": (maps.label_changes, maps.LABEL_CHANGES_SQL),
+    "map_changelog": (maps.map_changelog, maps.MAP_CHANGELOG_SQL),
+    "creator_changelog": (creators.creator_changelog, creators.CREATOR_CHANGELOG_SQL),
     "map_documents": (maps.map_documents, maps.MAP_DOCUMENTS_SQL),
     "map_upsert": (maps.map_upsert, maps.MAP_UPSERT_SQL),
     "panel_catalog": (discovery.panel_catalog, discovery.PANEL_CATALOG_SQL),
