@@ -61,7 +61,26 @@ def utc_timestamp(text: str) -> Column:
 
 
 def within_trailing(ts, as_of: Column, length_micros: int) -> Column:
-    """True when ``ts`` lies in the half-open window ``(as_of - length, as_of]``."""
-    t = F.unix_micros(_col(ts))
-    end = F.unix_micros(as_of)
-    return (t > end - F.lit(length_micros)) & (t <= end)
+    """True when ``ts`` lies in the half-open window ``(as_of - length, as_of]``.
+
+    Both bounds fold to timestamp literals, so the comparison reaches the Parquet
+    reader as a pushed filter.
+    """
+    t = _col(ts)
+    start = F.timestamp_micros(F.unix_micros(as_of) - F.lit(length_micros))
+    return (t > start) & (t <= as_of)
+
+
+def months_between_texts(start: str, end: str, pad: int = 1) -> list[str]:
+    """``yyyy-MM`` labels from the month of ``start`` to that of ``end``, widened by ``pad`` months.
+
+    ``start`` and ``end`` are ISO texts (a ``yyyy-MM`` prefix is enough).
+
+    Used to prune month partitions; the padding keeps readings whose stored month
+    label is off by one near a month boundary.
+    """
+    y0, m0 = int(start[:4]), int(start[5:7])
+    y1, m1 = int(end[:4]), int(end[5:7])
+    first = y0 * 12 + m0 - 1 - pad
+    last = y1 * 12 + m1 - 1 + pad
+    return [f"{k // 12:04d}-{k % 12 + 1:02d}" for k in range(first, last + 1)]

@@ -63,6 +63,15 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     return spark.read.parquet(path)
 
 
+def stage(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write an intermediate table under ``base/staging`` and return it read back.
+
+    Later steps of a job then start from stored files instead of recomputing the
+    lineage, and a lost executor costs at most the step being written.
+    """
+    return write_and_read(spark, df, f"{base}/staging/{name}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

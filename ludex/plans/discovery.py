@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import discovery as ops
-from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, write_and_read
+from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, stage, write_and_read
 from ludex.plans.maps import LATEST_MAP_PAYLOADS_SQL, latest_payloads_of
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_current_snapshot, table_path
@@ -80,24 +80,26 @@ def discovery_events(spark: SparkSession, folder: str) -> DataFrame:
 def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whole ranking tracker over every landed slot in order.
 
-    Writes, under the shared output folder: the event log (partitioned by slot, so a
-    replay of a slot overwrites it instead of adding rows), the next placement
+    Parsed placements and panel completions are staged once; from them the job
+    writes, under the shared output folder: the event log (partitioned by slot, so
+    a replay of a slot overwrites it instead of adding rows), the next placement
     state, placeholders for unknown featured maps and their unknown owners, and the
     maps table with patched discovery summaries.  Returns the event log read back.
     """
     i = _Inputs(spark, folder, stop_on_empty=True)
-    events, next_state = i.replay()
     ts = as_of_column(as_of)
     base = output_dir(spark, "discovery_tracker")
+    completions = stage(spark, i.completions(), base, "completions")
+    positions = stage(spark, i.positions.join(ops.filled_completions(completions), ["slot", "surface", "panel"],
+                                              "left_semi"), base, "positions")
+    events, next_state = ops.replay_panel_cycles(i.state, positions, completions)
     written = events.withColumn("cycle", F.col("timestamp"))
     log = write_and_read(spark, written, f"{base}/discovery_events", partition_by=["cycle"],
                          written_partitions_only=True)
     state = write_and_read(spark, next_state, f"{base}/discovery_current")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
-    placed = i.positions.join(ops.filled_completions(i.completions()), ["slot", "surface", "panel"], "left_semi")
-    new_maps = ops.new_maps_from_placements(placed, maps)
-    write_and_read(spark, new_maps, f"{base}/map_placeholders")
+    new_maps = write_and_read(spark, ops.new_maps_from_placements(positions, maps), f"{base}/map_placeholders")
     owners = ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), creators, ts)
     write_and_read(spark, owners, f"{base}/creator_placeholders")
     summaries = ops.discovery_summary(state, i.surface_ords)

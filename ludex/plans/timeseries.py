@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.timegrid import months_between_texts, within_trailing
 from ludex.operators import timeseries as ops
 from ludex.plans.creators import CREATOR_PAGE_LINKS_SQL
-from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, output_dir, path_exists, write_and_read
+from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, output_dir, path_exists, stage, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_monthly_readings, table_path
 
@@ -35,22 +38,35 @@ def snapshot_readings_of(spark: SparkSession, folder: str) -> DataFrame:
 def write_monthly_readings(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
     """Add readings to a month-partitioned table, skipping those already stored.
 
-    Readings are keyed by (creator_id, map_id, timestamp); existing rows of the
-    months being written are anti-joined first (the month filter prunes the
-    partitions), so a rerun adds nothing.  Returns the table read back.
+    Readings are keyed by (creator_id, map_id, timestamp), so a rerun adds nothing.
+    Only stored rows of the batch's months and time range are read for the check:
+    the month filter prunes partitions and the time bounds are pushed to the
+    reader.  ``readings`` should be cheap to scan twice (staged or small), since its
+    time range is computed first.  Returns the table read back.
     """
     batch = readings.select(*ops.READING_COLUMNS)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("month", "creator_id", "map_id", "timestamp")
-        batch = batch.join(stored, ["month", "creator_id", "map_id", "timestamp"], "left_anti")
+        first, last, first_month, last_month = batch.agg(
+            F.min("timestamp"), F.max("timestamp"), F.min("month"), F.max("month")).first()
+        if first is not None:
+            months = months_between_texts(first_month, last_month, pad=0)
+            stored = (spark.read.parquet(path).where(F.col("month").isin(months))
+                      .where(F.col("timestamp").between(F.lit(first), F.lit(last)))
+                      .select("month", "creator_id", "map_id", "timestamp"))
+            batch = batch.join(stored, ["month", "creator_id", "map_id", "timestamp"], "left_anti")
     batch.write.mode("append").partitionBy("month").parquet(path)
     return spark.read.parquet(path).select(*ops.READING_COLUMNS)
 
 
-def ccu_snapshot_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole CCU snapshot job: landed creator pages to the 10-minute series, written by month."""
-    path = output_dir(spark, "ccu_readings")
-    return write_monthly_readings(spark, snapshot_readings_of(spark, folder), path)
+def ccu_snapshot_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Whole CCU snapshot job: landed creator pages to the 10-minute series, written by month.
+
+    ``path`` is the month-partitioned readings table to add to (a new one under the
+    shared output folder when not given).
+    """
+    base = output_dir(spark, "ccu_snapshot")
+    readings = stage(spark, snapshot_readings_of(spark, folder), base, "readings")
+    return write_monthly_readings(spark, readings, path or f"{base}/ccu_readings")
 
 
 def ccu_cycle_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +97,20 @@ def trailing_ccu_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_ccu_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_METRICS_AS_OF) -> DataFrame:
-    """Current, 24-hour peak and 24-hour, 7-day and 30-day mean CCU per stored map."""
-    return ops.rolling_metrics(read_table(spark, folder, "maps"), _deduped(spark, folder), as_of_column(as_of))
+    """Current, 24-hour peak and 24-hour, 7-day and 30-day mean CCU per stored map.
+
+    Only the month partitions around the 30-day window are read, and the window
+    bounds reach the Parquet reader as pushed filters.
+    """
+    ts = as_of_column(as_of)
+    end = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    months = months_between_texts((end - dt.timedelta(days=30)).isoformat(), end.isoformat())
+    window = (
+        _readings(spark, folder).where(F.col("month").isin(months))
+        .where(within_trailing("timestamp", ts, 30 * ops.DAY))
+        .select("map_id", "timestamp", "ccu", "creator_id")
+    )
+    return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(ops.by_map(window)), ts)
 
 
 def monthly_readings(spark: SparkSession, folder: str, months=("2026-01",)) -> DataFrame:

@@ -10,9 +10,12 @@ were written never change and the final table equals the batch job's.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
 from ludex.operators.timeseries import READING_COLUMNS, snapshot_readings
 from ludex.sources.responses import creator_page_chains
 from ludex.streaming.common import landed_stream, read_batch_rows, write_batch_rows
@@ -21,18 +24,35 @@ KEY = ["creator_id", "map_id", "timestamp"]
 
 
 def ccu_batch(spark: SparkSession, out: str):
-    """``foreachBatch`` function writing under ``out``: ``responses/`` and ``readings/``."""
+    """``foreachBatch`` function writing under ``out``: ``responses/`` and ``readings/``.
+
+    Stored responses are partitioned by slot (epoch minutes) and stored readings by
+    month, so a batch reads back only the slots it touched, however long the stream
+    has run.  The slot list is small: responses land at most a few slots late.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        responses = batch.dropDuplicates(["seq"])
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id)
+        slot = floor_to_minutes("cycle_ts")
+        responses = batch.dropDuplicates(["seq"]).withColumn(
+            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
+        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
+        if not slots:
+            return
+        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["slot_min"])
         touched = responses.select("cycle_ts", "creator_id").distinct()
-        seen = read_batch_rows(spark, f"{out}/responses", batch_id).drop("batch_id")
+        seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
+                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
         chains = creator_page_chains(seen.join(touched, ["cycle_ts", "creator_id"], "left_semi"))
         readings = snapshot_readings(chains).select(*READING_COLUMNS)
         stored = read_batch_rows(spark, f"{out}/readings", batch_id - 1)
         if stored is not None:
-            readings = readings.join(stored.select(*KEY), KEY, "left_anti")
+            times = [dt.datetime(1970, 1, 1) + dt.timedelta(minutes=m) for m in slots]
+            months = sorted({t.strftime("%Y-%m") for t in times})
+            stamps = F.timestamp_micros(F.col("_m") * F.lit(MICROS_PER_MINUTE))
+            slot_times = spark.createDataFrame([(m,) for m in slots], "_m bigint").select(stamps.alias("timestamp"))
+            recent = (stored.where(F.col("month").isin(months))
+                      .join(F.broadcast(slot_times), "timestamp", "left_semi").select(*KEY))
+            readings = readings.join(recent, KEY, "left_anti")
         write_batch_rows(spark, readings, f"{out}/readings", batch_id, partition_by=["month"])
 
     return run
