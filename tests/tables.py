@@ -47,3 +47,21 @@ def folder_of(spark: SparkSession, **tables: DataFrame) -> str:
     for name, df in tables.items():
         df.coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
+
+
+def duck_of(folder: str):
+    """DuckDB connection with a view per table file in ``folder``."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    return con
+
+
+def like(spark: SparkSession, template: DataFrame, rows: list[dict]) -> DataFrame:
+    """Rows (dicts, nested dicts for structs, missing fields NULL) in the schema of ``template``."""
+    names = template.schema.fieldNames()
+    return spark.createDataFrame([{n: r.get(n) for n in names} for r in rows], template.schema)
