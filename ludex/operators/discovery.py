@@ -58,6 +58,13 @@ def assign_positions(deduped: DataFrame) -> DataFrame:
     )
 
 
+def cap_panels(catalog: DataFrame, max_panels: int | None = None) -> DataFrame:
+    """The first ``max_panels`` panels of each surface's list (all of them when None or 0)."""
+    if not max_panels:
+        return catalog
+    return catalog.where(F.col("panel_ord") < F.lit(max_panels))
+
+
 def panel_region_coverage(catalog: DataFrame, completeness: DataFrame, regions=REGIONS) -> DataFrame:
     """Per listed (slot, surface, panel): how many regions were fetched completely, and whether all were."""
     panels = catalog.groupBy("slot", "surface", "panel").agg(F.min("surface_ord").alias("surface_ord"))
@@ -153,8 +160,7 @@ def replay_panel_cycles(state: DataFrame, positions: DataFrame, completions: Dat
     last = completions.groupBy("surface", "panel").agg(F.max("slot").alias("slot"))
     from_cycles = placed.join(last, ["surface", "panel", "slot"]).select(
         *PLACEMENT_KEY, "position", F.col("slot").alias("last_updated"))
-    kept = state.join(last, ["surface", "panel"], "left_anti").select(*PLACEMENT_KEY, "position", "last_updated")
-    next_state = with_placement_id(from_cycles.unionByName(kept))
+    next_state = publish_current_snapshot(state, from_cycles, last)
     return events.select(*EVENT_COLUMNS), next_state
 
 
@@ -167,6 +173,23 @@ def first_complete_events(state: DataFrame, positions: DataFrame, coverage: Data
     return diff_placements(old, new).select(*EVENT_COLUMNS)
 
 
+def publish_current_snapshot(current: DataFrame, snapshot: DataFrame, complete: DataFrame,
+                             keep_stale: bool = False) -> DataFrame:
+    """Next placement table after one cycle: ``snapshot`` replaces the ``complete`` panels.
+
+    ``snapshot`` holds the new placements (placement key, position, last_updated) of
+    the completed (surface, panel) pairs in ``complete``.  With ``keep_stale`` a
+    placement that left its panel is kept with its old position and time, as the
+    original tracker did; by default a completed panel is replaced as a whole.
+    """
+    new = snapshot.select(*PLACEMENT_KEY, "position", "last_updated")
+    if keep_stale:
+        kept = current.join(new.select(*PLACEMENT_KEY), PLACEMENT_KEY, "left_anti")
+    else:
+        kept = current.join(complete.select("surface", "panel").distinct(), ["surface", "panel"], "left_anti")
+    return with_placement_id(kept.select(*PLACEMENT_KEY, "position", "last_updated").unionByName(new))
+
+
 def with_placement_id(placements: DataFrame) -> DataFrame:
     """Add the stored id ``surface-panel-map_id-region`` (joins always use the four columns)."""
     return placements.select(

@@ -17,14 +17,20 @@ MAX_PAGES = 2
 class _Inputs:
     """Lazily built inputs of the ranking jobs for one folder of tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_on_empty: bool = False, max_pages: int = MAX_PAGES):
+    def __init__(self, spark: SparkSession, folder: str, stop_on_empty: bool = False, max_pages: int = MAX_PAGES,
+                 max_panels: int | None = None):
         self.spark = spark
         self.folder = folder
         list_rows = read_table(spark, folder, "panel_list_responses")
         page_rows = read_table(spark, folder, "panel_page_responses")
         self.lists = src.surface_lists(list_rows)
-        self.catalog = src.panel_catalog(list_rows)
-        self.items = src.panel_items(page_rows, max_pages, stop_on_empty=stop_on_empty)
+        self.listed = src.panel_catalog(list_rows)
+        self.catalog = ops.cap_panels(self.listed, max_panels)
+        items = src.panel_items(page_rows, max_pages, stop_on_empty=stop_on_empty)
+        if max_panels:
+            capped = self.catalog.select("slot", "surface", "panel").distinct()
+            items = items.join(capped, ["slot", "surface", "panel"], "left_semi")
+        self.items = items
         self.completeness = src.region_completeness(page_rows, max_pages, stop_on_empty=stop_on_empty)
         self.coverage = ops.panel_region_coverage(self.catalog, self.completeness)
         self.deduped = ops.dedup_panel_items(self.items)
@@ -33,7 +39,8 @@ class _Inputs:
         self.surface_ords = ops.surface_order(list_rows, page_rows)
 
     def completions(self) -> DataFrame:
-        return ops.panel_completions(self.lists, self.catalog, self.coverage, self.state)
+        # Panels cut by the cap are still listed: only panels absent from the list complete empty.
+        return ops.panel_completions(self.lists, self.listed, self.coverage, self.state)
 
     def replay(self):
         return ops.replay_panel_cycles(self.state, self.positions, self.completions())
@@ -77,7 +84,8 @@ def discovery_events(spark: SparkSession, folder: str) -> DataFrame:
     return ops.first_complete_events(i.state, i.positions, i.coverage)
 
 
-def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, max_pages: int = MAX_PAGES,
+                          max_panels: int | None = None) -> DataFrame:
     """Whole ranking tracker over every landed slot in order.
 
     Parsed placements and panel completions are staged once; from them the job
@@ -85,8 +93,10 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     a replay of a slot overwrites it instead of adding rows), the next placement
     state, placeholders for unknown featured maps and their unknown owners, and the
     maps table with patched discovery summaries.  Returns the event log read back.
+    ``max_pages`` pages are read per region and the first ``max_panels`` panels of
+    each surface's list (all when None).
     """
-    i = _Inputs(spark, folder, stop_on_empty=True)
+    i = _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels)
     ts = as_of_column(as_of)
     base = output_dir(spark, "discovery_tracker")
     completions = stage(spark, i.completions(), base, "completions")
@@ -107,9 +117,10 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return log.select(*ops.EVENT_COLUMNS)
 
 
-def tracker_events(spark: SparkSession, folder: str) -> DataFrame:
+def tracker_events(spark: SparkSession, folder: str, max_pages: int = MAX_PAGES,
+                   max_panels: int | None = None) -> DataFrame:
     """Events of the whole tracker replay, computed without writing anything."""
-    return _Inputs(spark, folder, stop_on_empty=True).replay()[0]
+    return _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels).replay()[0]
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,3 +123,30 @@ def test_positions_keep_gaps_for_playlists(spark):
     assert got == [("0000-0000-0001", 0, "NAE"), ("0000-0000-0002", 2, "NAE")]
     events = discovery.discovery_events(spark, folder)
     assert events.where(F.col("event_type") == "ADDED").count() == 2
+
+
+def test_panel_cap_leaves_later_panels_alone(spark):
+    folder = scenario(spark)
+    capped = discovery._Inputs(spark, folder, stop_on_empty=True, max_panels=1)
+    assert {r.panel for r in capped.coverage.collect()} == {"P1"}
+    assert {r.panel for r in capped.items.collect()} == {"P1"}
+    # A panel beyond the cap is still listed, so it does not complete empty; P2 only
+    # completes at 00:10, where its surface's list leaves it out.
+    events = {(r.panel, r.timestamp) for r in discovery.tracker_events(spark, folder, max_panels=1).collect()}
+    assert ("P2", ts("2026-01-03 00:10").replace(tzinfo=None)) in events
+    assert ("P2", ts("2026-01-03 00:00").replace(tzinfo=None)) not in events
+
+
+def test_keep_stale_keeps_departed_placements(spark):
+    from ludex.operators.discovery import publish_current_snapshot
+
+    t0, t1 = ts("2026-01-03 00:00"), ts("2026-01-03 00:10")
+    current = spark.createDataFrame([("x", S, "P", "0000-0000-0001", "NAE", 0, t0),
+                                     ("x", S, "P", "0000-0000-0002", "NAE", 1, t0),
+                                     ("x", S, "Q", "0000-0000-0003", "NAE", 0, t0)], PLACEMENTS)
+    snapshot = spark.createDataFrame([("x", S, "P", "0000-0000-0002", "NAE", 0, t1)], PLACEMENTS)
+    complete = spark.createDataFrame([(S, "P")], "surface string, panel string")
+    fixed = {(r.map_id, r.position) for r in publish_current_snapshot(current, snapshot, complete).collect()}
+    stale = {(r.map_id, r.position) for r in publish_current_snapshot(current, snapshot, complete, True).collect()}
+    assert fixed == {("0000-0000-0002", 0), ("0000-0000-0003", 0)}
+    assert stale == {("0000-0000-0001", 0), ("0000-0000-0002", 0), ("0000-0000-0003", 0)}
