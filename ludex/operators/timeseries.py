@@ -2,9 +2,9 @@
 
 Readings sit on a 10-minute UTC grid.  Aggregations run per (map, slot) or per
 (creator, slot), so no key holds more than one slot's worth of rows even for the
-studio creator that owns a large share of all readings.  Per-map series share one
-hash partitioning on ``map_id`` so deduplication, hourly rollups and trailing
-windows reuse a single shuffle.
+studio creator that owns a large share of all readings.  Deduplication combines
+repeated copies before its shuffle (partial aggregation) and spreads a popular
+map's slots over tasks; per-map windows then sort at most one reading per slot.
 """
 
 from __future__ import annotations
@@ -49,7 +49,10 @@ def snapshot_readings(links: DataFrame, minutes: int = 10, source: str = "creato
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
-    """One reading per (map_id, timestamp): largest ccu, smallest creator among its rows, row count."""
+    """One reading per (map_id, timestamp): largest ccu, smallest creator among its rows, row count.
+
+    Copies collapse in the partial aggregate before the shuffle on (map_id, timestamp).
+    """
     return (
         readings.groupBy("map_id", "timestamp")
         .agg(F.min(F.struct((-F.col("ccu")).alias("neg"), F.col("creator_id"))).alias("r"),
@@ -59,11 +62,6 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def by_map(readings: DataFrame) -> DataFrame:
-    """Hash-partition readings on ``map_id`` so per-map steps share one shuffle."""
-    return readings.repartition("map_id")
-
-
 def hourly_series(deduped: DataFrame) -> DataFrame:
     """Peak, mean of present readings and reading count per (map, UTC hour)."""
     return (

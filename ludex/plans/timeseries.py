@@ -22,7 +22,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.dedup_readings(ops.by_map(_readings(spark, folder).select("map_id", "timestamp", "ccu", "creator_id")))
+    return ops.dedup_readings(_readings(spark, folder).select("map_id", "timestamp", "ccu", "creator_id"))
 
 
 def snapshot_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def rolling_ccu_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_M
         .where(within_trailing("timestamp", ts, 30 * ops.DAY))
         .select("map_id", "timestamp", "ccu", "creator_id")
     )
-    return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(ops.by_map(window)), ts)
+    return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(window), ts)
 
 
 def monthly_readings(spark: SparkSession, folder: str, months=("2026-01",)) -> DataFrame:
