@@ -1,8 +1,9 @@
 """Ranking tracker stream over landed panel lists and panel pages.
 
-Each micro-batch stores its responses, re-evaluates completeness for the slots
-it touched (from every stored response of those slots), and replays, in slot
-order, each panel's completions that are newer than the panel's progress.  Events
+Each micro-batch stores its responses partitioned by slot, re-evaluates
+completeness for the slots it touched (reading back only those slots), and
+replays, in slot order, each panel's completions that are newer than the panel's
+progress.  Events
 are appended per batch; the placement state, the per-panel progress and the
 patched maps table are written as versions named by batch id.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.timegrid import floor_to_minutes
+from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
 from ludex.operators import discovery as ops
 from ludex.sources import responses as src
 from ludex.streaming.common import (
@@ -24,12 +25,15 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
     """``foreachBatch`` function; ``stored_state`` and ``stored_maps`` seed the first batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        responses = batch.dropDuplicates(["kind", "seq"])
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["kind"])
-        slot = floor_to_minutes("cycle_ts").alias("slot")
-        touched = responses.select(slot).distinct()
-        seen_all = read_batch_rows(spark, f"{out}/responses", batch_id).drop("batch_id")
-        seen = seen_all.join(touched, floor_to_minutes("cycle_ts") == touched["slot"], "left_semi")
+        slot = floor_to_minutes("cycle_ts")
+        responses = batch.dropDuplicates(["kind", "seq"]).withColumn(
+            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
+        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
+        if not slots:
+            return
+        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["kind", "slot_min"])
+        seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
+                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
         list_rows = seen.where(F.col("kind") == "list").drop("kind")
         page_rows = seen.where(F.col("kind") == "page").drop("kind")
 
@@ -37,6 +41,9 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
         progress = read_latest(
             spark, f"{out}/progress", batch_id,
             stored_state.groupBy("surface", "panel").agg(F.max("last_updated").alias("last_slot")))
+        known_ords = read_latest(spark, f"{out}/surface_ords", batch_id)
+        ords = ops.surface_order(*([known_ords] if known_ords is not None else []), responses)
+        ords_path = write_version(ords, f"{out}/surface_ords", batch_id)
 
         lists = src.surface_lists(list_rows)
         catalog = src.panel_catalog(list_rows)
@@ -60,13 +67,11 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
         )
         write_version(advanced, f"{out}/progress", batch_id)
 
-        as_of = responses.agg(F.max(floor_to_minutes("cycle_ts"))).first()[0]
-        if as_of is not None:
-            maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
-            ords = ops.surface_order(seen_all)
-            summaries = ops.discovery_summary(spark.read.parquet(state_path), ords)
-            write_version(ops.patch_map_summaries(maps, summaries, F.lit(as_of).cast("timestamp")), f"{out}/maps",
-                          batch_id)
+        as_of = responses.agg(F.max(slot)).first()[0]
+        maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
+        summaries = ops.discovery_summary(spark.read.parquet(state_path), spark.read.parquet(ords_path))
+        write_version(ops.patch_map_summaries(maps, summaries, F.lit(as_of).cast("timestamp")), f"{out}/maps",
+                      batch_id)
 
     return run
 
