@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
 from ludex.operators import creators as cops
 from ludex.operators import maps as mops
 from ludex.sources import responses as src
@@ -66,40 +67,61 @@ def profile_refresh_batch(spark: SparkSession, out: str, stored_creators: DataFr
 
 
 def catalog_discovery_batch(spark: SparkSession, out: str, stored_maps: DataFrame, stored_creators: DataFrame):
-    """Per batch: rebuild touched chains, insert placeholders for unseen codes, refresh map counts."""
+    """Per batch: rebuild touched chains, insert placeholders for unseen codes, refresh map counts.
+
+    Responses are stored partitioned by slot, and a batch reads back only the slots
+    it touched.  Each creator's latest count is kept in a small versioned table
+    (``counts``, whose ``_fresh`` flag marks the counts this batch advanced); a count
+    replaces it only for a cycle at least as new, so late pages of an old cycle never
+    undo a newer count.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         as_of = _batch_time(batch)
         if as_of is None:
             return
-        responses = batch.dropDuplicates(["seq"])
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id)
-        seen = read_batch_rows(spark, f"{out}/responses", batch_id).drop("batch_id")
-        touched = responses.select("creator_id").distinct()
-        rows = seen.join(touched, "creator_id", "left_semi")
+        slot = floor_to_minutes("cycle_ts")
+        responses = batch.dropDuplicates(["seq"]).withColumn(
+            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
+        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
+        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["slot_min"])
+        touched = responses.select("cycle_ts", "creator_id").distinct()
+        rows = (read_batch_rows(spark, f"{out}/responses", batch_id)
+                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min")
+                .join(touched, ["cycle_ts", "creator_id"], "left_semi"))
         chains = src.creator_page_chains(rows)
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
         creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
         placeholders = cops.new_maps_from_creators(chains, maps, creators, as_of)
         write_batch_rows(spark, placeholders, f"{out}/map_placeholders", batch_id)
         write_version(cops.insert_map_placeholders(maps, placeholders), f"{out}/maps", batch_id)
-        counts = cops.maps_per_creator(chains, src.creator_page_heads(rows))
-        write_batch_rows(spark, counts, f"{out}/creator_counts", batch_id)
-        write_version(cops.patch_creator_counts(creators, counts, as_of), f"{out}/creators", batch_id)
+
+        fresh = cops.maps_per_creator(chains, src.creator_page_heads(rows))
+        known = read_latest(spark, f"{out}/counts", batch_id)
+        if known is None:
+            known = spark.createDataFrame([], "creator_id string, maps_created bigint, as_of_cycle timestamp")
+        known = known.select("creator_id", "maps_created", "as_of_cycle")
+        candidates = (known.select("*", F.lit(0).alias("_fresh"))
+                      .unionByName(fresh.select("creator_id", "maps_created", "as_of_cycle", F.lit(1).alias("_fresh"))))
+        best = candidates.groupBy("creator_id").agg(
+            F.max_by(F.struct("maps_created", "as_of_cycle", "_fresh"), F.struct("as_of_cycle", "_fresh")).alias("b"))
+        counts_path = write_version(best.select("creator_id", "b.maps_created", "b.as_of_cycle", "b._fresh"),
+                                    f"{out}/counts", batch_id)
+        advanced = spark.read.parquet(counts_path).where(F.col("_fresh") == 1).drop("_fresh")
+        write_version(cops.patch_creator_counts(creators, advanced, as_of), f"{out}/creators", batch_id)
 
     return run
 
 
 def catalog_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """Per creator: the latest count the catalog stream wrote and the placeholders credited to them."""
-    counts = read_batch_rows(spark, f"{out}/creator_counts")
+    """Per creator: the latest count the catalog stream kept and the placeholders credited to them."""
+    counts = read_latest(spark, f"{out}/counts", 1 << 62)
     if counts is None:
         raise FileNotFoundError("no creator counts written yet")
-    latest = counts.groupBy("creator_id").agg(F.max_by(F.struct("maps_created", "as_of_cycle"), "batch_id").alias("c"))
     placeholders = read_batch_rows(spark, f"{out}/map_placeholders")
     if placeholders is None:
         placeholders = spark.createDataFrame([], "accountId string")
-    return cops.catalog_outcomes(latest.select("creator_id", "c.maps_created", "c.as_of_cycle"), placeholders)
+    return cops.catalog_outcomes(counts.drop("_fresh"), placeholders)
 
 
 def start(spark: SparkSession, landing: str, checkpoint: str, run, max_files_per_trigger: int | None = None):
