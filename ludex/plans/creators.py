@@ -141,10 +141,10 @@ def creator_count_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whole catalog discovery: map placeholders for unseen codes and a map count per creator.
 
-    Writes the placeholders, the maps table with placeholders inserted and the
-    creators table with counts patched in.  Returns one row per counted creator:
-    ``maps_created``, the cycle it was counted from and the number of placeholders
-    credited to that creator.
+    Writes the placeholders, the maps table with placeholders inserted, the counts
+    and the creators table with counts patched in (counted creators that are not
+    stored are not inserted).  Returns one row per counted creator: ``maps_created``,
+    the cycle it was counted from and the number of placeholders credited to it.
     """
     ts = as_of_column(as_of)
     base = output_dir(spark, "catalog_discovery")
@@ -155,11 +155,9 @@ def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     placeholders = write_and_read(spark, ops.new_maps_from_creators(chains, maps, creators, ts),
                                   f"{base}/map_placeholders")
     write_and_read(spark, ops.insert_map_placeholders(maps, placeholders), f"{base}/maps")
-    counts = ops.maps_per_creator(chains, src.creator_page_heads(rows))
-    patched = write_and_read(spark, ops.patch_creator_counts(creators, counts, ts), f"{base}/creators")
-    written = patched.select(F.col("id").alias("creator_id"), F.col("totals.maps_created").alias("maps_created"))
-    counted = counts.select("creator_id", "as_of_cycle").join(written, "creator_id")
-    return ops.catalog_outcomes(counted, placeholders)
+    counts = write_and_read(spark, ops.maps_per_creator(chains, src.creator_page_heads(rows)), f"{base}/counts")
+    write_and_read(spark, ops.patch_creator_counts(creators, counts, ts), f"{base}/creators")
+    return ops.catalog_outcomes(counts, placeholders)
 
 
 # Reference SQL (DuckDB) for the roster scan.
@@ -353,3 +351,63 @@ CREATOR_CHANGELOG_SQL = _LATEST_PROFILE_CTE + f"""
 SELECT creator_id, cycle_ts AS "timestamp", 'creator_ingestion_worker' AS source, "displayName", bio, avatar, banner, social
 FROM k WHERE "displayName" IS NOT NULL OR bio IS NOT NULL OR avatar IS NOT NULL OR banner IS NOT NULL OR social IS NOT NULL
 """
+
+CATALOG_DISCOVERY_SQL = "WITH m AS (" + MAPS_PER_CREATOR_SQL + "), p AS (" + MAP_PLACEHOLDERS_FROM_CREATORS_SQL + """),
+n AS (SELECT accountId, count(*) AS new_maps FROM p GROUP BY accountId)
+SELECT m.creator_id, m.maps_created, m.as_of_cycle, coalesce(n.new_maps, 0) AS new_maps
+FROM m LEFT JOIN n ON n.accountId = m.creator_id
+"""
+
+_STATE_FIELDS = {"display_name": "display_name", "bio": "bio", "avatar": "images.avatar", "banner": "images.banner",
+                 **{p: f"social.{p}" for p in ops.PLATFORMS}}
+_NEW_FIELDS = {"display_name": "display_name", "bio": "bio", "avatar": "avatar", "banner": "banner",
+               **{p: f"social.{p}" for p in ops.PLATFORMS}}
+
+
+def _pair(cond: str, old: str, new: str) -> str:
+    return f'CASE WHEN {cond} THEN struct_pack("Old" := {old}, "New" := {new}) END'
+
+
+def _image_cond(f: str, default: str) -> str:
+    return (f"n_{f} IS NOT NULL AND n_{f} IS DISTINCT FROM o_{f} "
+            f"AND NOT ((o_{f} IS NULL OR o_{f} = '{default}') AND n_{f} = '{default}')")
+
+
+_SOCIAL_SEQ = {p: f"social_present AND nullif(o_{p}, '') IS DISTINCT FROM nullif(n_{p}, '')" for p in ops.PLATFORMS}
+
+# Reference SQL (DuckDB) for the whole profile refresh: every ok fetch of a live stored creator
+# against the merged state just before it (the stored row before the first fetch).
+PROFILE_REFRESH_RUN_SQL = "WITH o AS (" + PROFILE_OUTCOMES_SQL + """),
+live AS (
+  SELECT o.* FROM o JOIN creators c ON c.id = o.creator_id
+  QUALIFY sum(CASE WHEN outcome = 'not_found' THEN 1 ELSE 0 END)
+          OVER (PARTITION BY o.creator_id ORDER BY seq ROWS UNBOUNDED PRECEDING) = 0),
+j AS (
+  SELECT l.seq, l.creator_id, l.cycle_ts, coalesce(l.social_present, false) AS social_present, """ + \
+    ", ".join(f"l.{v} AS n_{k}, c.{_STATE_FIELDS[k]} AS s_{k}" for k, v in _NEW_FIELDS.items()) + """
+  FROM live l JOIN creators c ON c.id = l.creator_id WHERE l.outcome = 'ok'),
+st AS (
+  SELECT *, count(*) OVER w AS n_before, """ + \
+    ", ".join(f"last_value(nullif(n_{k}, '') IGNORE NULLS) OVER w AS r_{k}" for k in _NEW_FIELDS) + """
+  FROM j WINDOW w AS (PARTITION BY creator_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+pr AS (
+  SELECT creator_id, cycle_ts, social_present, """ + \
+    ", ".join(f"n_{k}, CASE WHEN n_before = 0 THEN s_{k} ELSE coalesce(r_{k}, nullif(s_{k}, '')) END AS o_{k}"
+              for k in _NEW_FIELDS) + """
+  FROM st),
+k AS (
+  SELECT creator_id, cycle_ts, """ + ", ".join([
+        _pair("n_display_name IS NOT NULL AND n_display_name IS DISTINCT FROM o_display_name", "o_display_name",
+              "n_display_name") + ' AS "displayName"',
+        _pair("n_bio IS NOT NULL AND n_bio IS DISTINCT FROM o_bio", "o_bio", "n_bio") + " AS bio",
+        _pair(_image_cond("avatar", ops.DEFAULT_AVATAR), "o_avatar", "n_avatar") + " AS avatar",
+        _pair(_image_cond("banner", ops.DEFAULT_BANNER), "o_banner", "n_banner") + " AS banner",
+        "CASE WHEN " + " OR ".join(f"({c})" for c in _SOCIAL_SEQ.values()) + " THEN struct_pack(" + ", ".join(
+            f"{p} := " + _pair(c, f"nullif(o_{p}, '')", f"nullif(n_{p}, '')") for p, c in _SOCIAL_SEQ.items())
+        + ") END AS social"]) + """
+  FROM pr WHERE nullif(o_display_name, '') IS NOT NULL)
+SELECT creator_id, cycle_ts AS "timestamp", 'creator_ingestion_worker' AS source, "displayName", bio, avatar, banner,
+       social
+FROM k WHERE "displayName" IS NOT NULL OR bio IS NOT NULL OR avatar IS NOT NULL OR banner IS NOT NULL
+             OR social IS NOT NULL
+"""

@@ -407,3 +407,27 @@ SELECT m.code,
     AS last_updated
 FROM maps m LEFT JOIN summary s ON s.map_id = m.code
 """
+
+DISCOVERY_HISTORY_METRICS_SQL = _TRACKER_CTE + """,
+now AS (SELECT DISTINCT map_id FROM state),
+ev AS (
+  SELECT map_id,
+    count(*) FILTER (WHERE event_type = 'ADDED' AND "timestamp" > TIMESTAMPTZ '2026-01-04 00:00:00+00' - INTERVAL 7 DAY
+                     AND "timestamp" <= TIMESTAMPTZ '2026-01-04 00:00:00+00') AS added_recent,
+    max("timestamp") FILTER (WHERE event_type = 'REMOVED') AS last_removed
+  FROM events GROUP BY map_id),
+seen AS (
+  SELECT map_id, min(position) AS best, min(t) AS first_seen FROM (
+    SELECT map_id, position, slot AS t FROM placed UNION ALL
+    SELECT map_id, position, last_updated FROM discovery_current) GROUP BY map_id)
+SELECT m.code, now.map_id IS NOT NULL AS "inDiscovery", coalesce(ev.added_recent, 0) AS "discoveryAppearances7d",
+  CAST(CASE WHEN seen.best IS NULL THEN m."bestDiscoveryPosition"
+            WHEN m."bestDiscoveryPosition" IS NULL THEN seen.best
+            ELSE least(seen.best, m."bestDiscoveryPosition") END AS INTEGER) AS "bestDiscoveryPosition",
+  CASE WHEN seen.first_seen IS NULL THEN m."discoveryFirstSeen" WHEN m."discoveryFirstSeen" IS NULL THEN seen.first_seen
+       ELSE least(seen.first_seen, m."discoveryFirstSeen") END AS "discoveryFirstSeen",
+  CASE WHEN now.map_id IS NOT NULL THEN TIMESTAMPTZ '2026-01-04 00:00:00+00'
+       ELSE coalesce(ev.last_removed, m."discoveryLastSeen") END AS "discoveryLastSeen"
+FROM maps m LEFT JOIN now ON now.map_id = m.code LEFT JOIN ev ON ev.map_id = m.code
+LEFT JOIN seen ON seen.map_id = m.code
+"""

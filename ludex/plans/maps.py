@@ -271,3 +271,24 @@ MAP_CHANGELOG_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQ
     ", ".join(f'CASE WHEN "o_{f}" IS DISTINCT FROM "n_{f}" THEN struct_pack("Old" := "o_{f}", "New" := "n_{f}") END AS "{f}"'
               for f in _FIELDS) + \
     "\nFROM j WHERE " + " OR ".join(f'"o_{f}" IS DISTINCT FROM "n_{f}"' for f in _FIELDS) + "\n"
+
+
+def _stored_value_sql(name: str) -> str:
+    return f'list_sort(o."{name}")' if name in ops.LABEL_FIELDS else f'o."{name}"'
+
+
+# Reference SQL (DuckDB) for the whole map refresh: every accepted payload against the map's state
+# just before it (the previous payload, or the stored row before the first).
+MAP_REFRESH_RUN_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (" + \
+    "SELECT item ->> '$.mnemonic' AS map_id, seq, item_ord, cycle_ts, " + \
+    ", ".join(f'{_payload_value_sql(f)} AS "{f}"' for f in _FIELDS) + " FROM a),\n" + \
+    "seed AS (SELECT o.map_id, -1 AS seq, -1 AS item_ord, CAST(NULL AS TIMESTAMPTZ) AS cycle_ts, " + \
+    ", ".join(f'{_stored_value_sql(f)} AS "{f}"' for f in _FIELDS) + \
+    " FROM norm o WHERE o.map_id IN (SELECT map_id FROM n)),\nallv AS (SELECT * FROM n UNION ALL SELECT * FROM seed),\n" + \
+    "l AS (SELECT *, lag(seq) OVER w AS prev_seq, " + ", ".join(f'lag("{f}") OVER w AS "o_{f}"' for f in _FIELDS) + \
+    " FROM allv WINDOW w AS (PARTITION BY map_id ORDER BY seq, item_ord))\n" + \
+    "SELECT map_id, cycle_ts AS \"timestamp\", 'map_ingestion_bulk' AS source, seq, " + \
+    ", ".join(f'CASE WHEN "o_{f}" IS DISTINCT FROM "{f}" THEN struct_pack("Old" := "o_{f}", "New" := "{f}") END AS "{f}"'
+              for f in _FIELDS) + \
+    "\nFROM l WHERE seq >= 0 AND prev_seq IS NOT NULL AND (" + \
+    " OR ".join(f'"o_{f}" IS DISTINCT FROM "{f}"' for f in _FIELDS) + ")\n"

@@ -35,6 +35,10 @@ JOBS = {
     "image_changes": (creators.image_changes, creators.IMAGE_CHANGES_SQL),
     "creator_page_links": (creators.creator_page_links, creators.CREATOR_PAGE_LINKS_SQL),
     "maps_per_creator": (creators.maps_per_creator, creators.MAPS_PER_CREATOR_SQL),
+    "catalog_discovery_run": (creators.catalog_discovery_run, creators.CATALOG_DISCOVERY_SQL),
+    "profile_refresh_run": (creators.profile_refresh_run, creators.PROFILE_REFRESH_RUN_SQL),
+    "map_refresh_run": (maps.map_refresh_run, maps.MAP_REFRESH_RUN_SQL),
+    "discovery_history_metrics": (discovery.discovery_history_metrics, discovery.DISCOVERY_HISTORY_METRICS_SQL),
     "merged_profiles": (creators.merged_profiles, creators.MERGED_PROFILES_SQL),
     "follower_history_replay": (creators.follower_history_replay, creators.FOLLOWER_HISTORY_REPLAY_SQL),
     "creator_count_patch": (creators.creator_count_patch, creators.CREATOR_COUNT_PATCH_SQL),
