@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
+from ludex.functions.timegrid import MICROS_PER_MINUTE
 from ludex.operators.timeseries import READING_COLUMNS, snapshot_readings
 from ludex.sources.responses import creator_page_chains
-from ludex.streaming.common import landed_stream, read_batch_rows, write_batch_rows
+from ludex.streaming.common import landed_stream, read_batch_rows, store_batch_by_slot, write_batch_rows
 
 KEY = ["creator_id", "map_id", "timestamp"]
 
@@ -32,14 +32,11 @@ def ccu_batch(spark: SparkSession, out: str):
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        slot = floor_to_minutes("cycle_ts")
-        responses = batch.dropDuplicates(["seq"]).withColumn(
-            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
-        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
-        if not slots:
+        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if stored_rows is None:
             return
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["slot_min"])
-        touched = responses.select("cycle_ts", "creator_id").distinct()
+        mine, slots = stored_rows
+        touched = mine.select("cycle_ts", "creator_id").distinct()
         seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
                 .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
         chains = creator_page_chains(seen.join(touched, ["cycle_ts", "creator_id"], "left_semi"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
+
 # Envelope shared by every landed response table.
 ENVELOPE_SCHEMA = (
     "seq BIGINT, cycle_ts TIMESTAMP, status INT, creator_id STRING, map_id STRING, link_type STRING, "
@@ -79,3 +81,22 @@ def read_batch_rows(spark: SparkSession, root: str, up_to: int | None = None) ->
             return None  # only empty batches so far: no data files yet
         raise
     return df if up_to is None else df.where(F.col("batch_id") <= up_to)
+
+
+def store_batch_by_slot(spark: SparkSession, responses: DataFrame, root: str, batch_id: int, minutes: int = 10):
+    """Store a micro-batch of responses partitioned by slot and read this batch back.
+
+    Returns ``(rows, slots)``: this batch's stored rows (so later steps do not rerun
+    the streaming plan) and its slots as epoch minutes, or None for an empty batch.
+    The slot list is small: responses land at most a few slots late.
+    """
+    slot_min = (F.unix_micros(floor_to_minutes("cycle_ts", minutes)) / F.lit(MICROS_PER_MINUTE)).cast("bigint")
+    write_batch_rows(spark, responses.withColumn("slot_min", slot_min), root, batch_id, partition_by=["slot_min"])
+    mine = read_batch_rows(spark, root)
+    if mine is None:
+        return None
+    mine = mine.where(F.col("batch_id") == F.lit(batch_id))
+    slots = [r[0] for r in mine.select("slot_min").distinct().collect()]
+    if not slots:
+        return None
+    return mine.drop("batch_id", "slot_min"), slots

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
+from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import discovery as ops
 from ludex.sources import responses as src
 from ludex.streaming.common import (
-    landed_stream, read_batch_rows, read_latest, write_batch_rows, write_version,
+    landed_stream, read_batch_rows, read_latest, store_batch_by_slot, write_batch_rows, write_version,
 )
 
 
@@ -25,13 +25,10 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
     """``foreachBatch`` function; ``stored_state`` and ``stored_maps`` seed the first batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        slot = floor_to_minutes("cycle_ts")
-        responses = batch.dropDuplicates(["kind", "seq"]).withColumn(
-            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
-        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
-        if not slots:
+        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["kind", "seq"]), f"{out}/responses", batch_id)
+        if stored_rows is None:
             return
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["kind", "slot_min"])
+        responses, slots = stored_rows
         seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
                 .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
         list_rows = seen.where(F.col("kind") == "list").drop("kind")
@@ -67,7 +64,7 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
         )
         write_version(advanced, f"{out}/progress", batch_id)
 
-        as_of = responses.agg(F.max(slot)).first()[0]
+        as_of = responses.agg(F.max(floor_to_minutes("cycle_ts"))).first()[0]
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
         summaries = ops.discovery_summary(spark.read.parquet(state_path), spark.read.parquet(ords_path))
         write_version(ops.patch_map_summaries(maps, summaries, F.lit(as_of).cast("timestamp")), f"{out}/maps",

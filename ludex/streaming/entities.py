@@ -2,7 +2,8 @@
 
 The three jobs share the stored ``maps`` and ``creators`` tables; each writes its
 next version of them per micro-batch (``v=<batch_id>``) and appends its logs
-keyed by batch id.  Run them one after another with ``availableNow``.
+keyed by batch id.  Each micro-batch is stored once (partitioned by slot) and read
+back, so the later steps do not rerun the streaming plan.  Run them one after another with ``availableNow``.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
 from ludex.operators import creators as cops
 from ludex.operators import maps as mops
 from ludex.sources import responses as src
 from ludex.streaming.common import (
-    landed_stream, read_batch_rows, read_latest, write_batch_rows, write_version,
+    landed_stream, read_batch_rows, read_latest, store_batch_by_slot, write_batch_rows, write_version,
 )
 
 
@@ -29,12 +29,14 @@ def map_refresh_batch(spark: SparkSession, out: str, stored_maps: DataFrame, sto
     """Per batch: changelog against the current maps, upsert of the latest payloads, owner placeholders."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        as_of = _batch_time(batch)
-        if as_of is None:
+        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if stored_rows is None:
             return
+        responses, _ = stored_rows
+        as_of = _batch_time(responses)
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
         creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
-        accepted = src.accepted_map_payloads(batch.dropDuplicates(["seq"]))
+        accepted = src.accepted_map_payloads(responses)
         write_batch_rows(spark, mops.sequential_map_changelog(maps, accepted), f"{out}/map_changelog", batch_id)
         docs = mops.build_map_documents(mops.latest_payloads(accepted), maps, as_of).drop("cycle_ts")
         write_version(mops.upsert_replace(maps, docs), f"{out}/maps", batch_id)
@@ -48,11 +50,13 @@ def profile_refresh_batch(spark: SparkSession, out: str, stored_creators: DataFr
     """Per batch: merge, changelog and follower history against the running state; 404 deletions."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        as_of = _batch_time(batch)
-        if as_of is None:
+        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if stored_rows is None:
             return
+        responses, _ = stored_rows
+        as_of = _batch_time(responses)
         creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
-        outcomes = src.profile_outcomes(batch.dropDuplicates(["seq"]))
+        outcomes = src.profile_outcomes(responses)
         pairs = cops.sequential_pairs(creators, outcomes)
         write_batch_rows(spark, cops.changelog_rows(pairs), f"{out}/creator_changelog", batch_id)
         write_batch_rows(spark, cops.follower_replay(creators, outcomes), f"{out}/follower_history", batch_id)
@@ -77,14 +81,11 @@ def catalog_discovery_batch(spark: SparkSession, out: str, stored_maps: DataFram
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        as_of = _batch_time(batch)
-        if as_of is None:
+        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if stored_rows is None:
             return
-        slot = floor_to_minutes("cycle_ts")
-        responses = batch.dropDuplicates(["seq"]).withColumn(
-            "slot_min", (F.unix_micros(slot) / F.lit(MICROS_PER_MINUTE)).cast("bigint"))
-        slots = [r[0] for r in responses.select("slot_min").distinct().collect()]
-        write_batch_rows(spark, responses, f"{out}/responses", batch_id, partition_by=["slot_min"])
+        responses, slots = stored_rows
+        as_of = _batch_time(responses)
         touched = responses.select("cycle_ts", "creator_id").distinct()
         rows = (read_batch_rows(spark, f"{out}/responses", batch_id)
                 .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min")
