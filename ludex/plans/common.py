@@ -63,6 +63,20 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     return spark.read.parquet(path)
 
 
+def append_log(spark: SparkSession, rows: DataFrame, path: str, time_col: str = "timestamp",
+               minutes: int = 10) -> DataFrame:
+    """Write log rows partitioned by the slot of ``time_col`` and return the log read back.
+
+    Only the slots being written are replaced, so replaying a cycle rewrites its own
+    rows and adds nothing.
+    """
+    from ludex.functions.timegrid import floor_to_minutes
+
+    written = write_and_read(spark, rows.withColumn("cycle", floor_to_minutes(time_col, minutes)), path,
+                             partition_by=["cycle"], written_partitions_only=True)
+    return written.drop("cycle")
+
+
 def stage(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
     """Write an intermediate table under ``base/staging`` and return it read back.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import creators as ops
-from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, write_and_read
+from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_creators
 
@@ -76,22 +76,24 @@ def deleted_creators(spark: SparkSession, folder: str) -> DataFrame:
     return gone
 
 
-def profile_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def profile_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                        out: str | None = None) -> DataFrame:
     """Whole profile refresh over every landed fetch in landing order.
 
     Each ok fetch is merged into the running creator state and compared with it;
-    a 404 deletes the creator and ends its fetches.  Writes the changelog, the
-    follower history, the deletions and the next creators table; returns the
-    changelog read back.
+    a 404 deletes the creator and ends its fetches.  Writes, under ``out`` (a new
+    folder under the shared output folder when not given), the changelog, the
+    follower history and the deletions (each partitioned by cycle) and the next
+    creators table; returns the changelog read back.
     """
     ts = as_of_column(as_of)
-    base = output_dir(spark, "profile_refresh")
+    base = out or output_dir(spark, "profile_refresh")
     creators = read_table(spark, folder, "creators")
-    outcomes = _outcomes(spark, folder)
+    outcomes = stage(spark, _outcomes(spark, folder), base, "outcomes")
     pairs = ops.sequential_pairs(creators, outcomes)
-    log = write_and_read(spark, ops.changelog_rows(pairs), f"{base}/creator_changelog")
-    write_and_read(spark, ops.follower_replay(creators, outcomes), f"{base}/follower_history")
-    gone = write_and_read(spark, ops.deletions(creators, outcomes), f"{base}/deleted_creators")
+    log = append_log(spark, ops.changelog_rows(pairs), f"{base}/creator_changelog")
+    append_log(spark, ops.follower_replay(creators, outcomes), f"{base}/follower_history")
+    gone = append_log(spark, ops.deletions(creators, outcomes), f"{base}/deleted_creators", "deleted_at")
     last = pairs.groupBy("creator_id").agg(F.max("seq").alias("seq"))
     final = ops.merged_fields(pairs.join(last, ["creator_id", "seq"]))
     next_creators = ops.delete_creators(ops.merge_profiles(creators, final, ts), gone)
@@ -138,7 +140,8 @@ def creator_count_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
                         F.col("metadata.ingestion_source").alias("ingestion_source"))
 
 
-def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                          out: str | None = None) -> DataFrame:
     """Whole catalog discovery: map placeholders for unseen codes and a map count per creator.
 
     Writes the placeholders, the maps table with placeholders inserted, the counts
@@ -147,7 +150,7 @@ def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     the cycle it was counted from and the number of placeholders credited to it.
     """
     ts = as_of_column(as_of)
-    base = output_dir(spark, "catalog_discovery")
+    base = out or output_dir(spark, "catalog_discovery")
     rows = read_table(spark, folder, "creator_page_responses")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import discovery as ops
-from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, stage, write_and_read
+from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
 from ludex.plans.maps import LATEST_MAP_PAYLOADS_SQL, latest_payloads_of
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_current_snapshot, table_path
@@ -85,12 +85,13 @@ def discovery_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, max_pages: int = MAX_PAGES,
-                          max_panels: int | None = None) -> DataFrame:
+                          max_panels: int | None = None, out: str | None = None) -> DataFrame:
     """Whole ranking tracker over every landed slot in order.
 
     Parsed placements and panel completions are staged once; from them the job
-    writes, under the shared output folder: the event log (partitioned by slot, so
-    a replay of a slot overwrites it instead of adding rows), the next placement
+    writes, under ``out`` (a new folder under the shared output folder when not
+    given): the event log (partitioned by slot, so a replay of a slot overwrites it
+    instead of adding rows), the next placement
     state, placeholders for unknown featured maps and their unknown owners, and the
     maps table with patched discovery summaries.  Returns the event log read back.
     ``max_pages`` pages are read per region and the first ``max_panels`` panels of
@@ -98,14 +99,12 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     """
     i = _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels)
     ts = as_of_column(as_of)
-    base = output_dir(spark, "discovery_tracker")
+    base = out or output_dir(spark, "discovery_tracker")
     completions = stage(spark, i.completions(), base, "completions")
     positions = stage(spark, i.positions.join(ops.filled_completions(completions), ["slot", "surface", "panel"],
                                               "left_semi"), base, "positions")
     events, next_state = ops.replay_panel_cycles(i.state, positions, completions)
-    written = events.withColumn("cycle", F.col("timestamp"))
-    log = write_and_read(spark, written, f"{base}/discovery_events", partition_by=["cycle"],
-                         written_partitions_only=True)
+    log = append_log(spark, events, f"{base}/discovery_events")
     state = write_and_read(spark, next_state, f"{base}/discovery_current")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")

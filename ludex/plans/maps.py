@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import maps as ops
-from ludex.plans.common import DEFAULT_AS_OF, as_of_column, output_dir, stage, write_and_read
+from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table
 
@@ -100,10 +100,11 @@ def map_api_view(spark: SparkSession, folder: str) -> DataFrame:
     return ops.map_api_view(read_table(spark, folder, "maps"))
 
 
-def map_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def map_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Whole map refresh over the landed window, payloads applied in landing order.
 
-    Accepted payload elements are parsed once and staged.  Writes the changelog of
+    Accepted payload elements are parsed once and staged.  Writes, under ``out`` (a
+    new folder under the shared output folder when not given), the changelog of
     every payload against the map's previous state (partitioned by cycle), the full
     next maps table, and the creators table with placeholders for unknown owners.
     Returns the changelog read back.
@@ -111,18 +112,16 @@ def map_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     from ludex.operators.creators import insert_creator_placeholders
 
     ts = as_of_column(as_of)
-    base = output_dir(spark, "map_refresh")
+    base = out or output_dir(spark, "map_refresh")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
     accepted = stage(spark, accepted_payloads_of(spark, folder), base, "accepted_payloads")
-    log = ops.sequential_map_changelog(maps, accepted).withColumn("cycle", F.col("timestamp"))
-    written = write_and_read(spark, log, f"{base}/map_changelog", partition_by=["cycle"],
-                             written_partitions_only=True)
+    written = append_log(spark, ops.sequential_map_changelog(maps, accepted), f"{base}/map_changelog")
     docs = ops.build_map_documents(ops.latest_payloads(accepted), maps, ts).drop("cycle_ts")
     write_and_read(spark, ops.upsert_replace(maps, docs), f"{base}/maps")
     placeholders = ops.new_creators_from_maps(ops.creator_candidates(accepted), creators, ts)
     write_and_read(spark, insert_creator_placeholders(creators, placeholders), f"{base}/creators")
-    return written.drop("cycle")
+    return written
 
 
 # Reference SQL (DuckDB) for the 19 normalized fields of stored maps.
