@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.codes import is_map_code
-from ludex.functions.timegrid import floor_to_minutes, next_slot, utc_month, within_trailing
+from ludex.functions.timegrid import floor_to_minutes, next_slot, utc_date, utc_month, within_trailing
 from ludex.functions.values import blank_to_null
 
 READING_COLUMNS = ["map_id", "ccu", "creator_id", "timestamp", "source", "month"]
@@ -90,6 +90,22 @@ def creator_slot_totals(deduped: DataFrame) -> DataFrame:
     )
 
 
+def creator_daily_ccu(deduped: DataFrame) -> DataFrame:
+    """Per creator and UTC day: peak and mean of the creator's total CCU over its slots, slots and maps.
+
+    Totals per (creator, slot) come first, so the studio creator's rows are reduced
+    to one per slot before the per-day aggregate; distinct maps are counted from
+    (creator, day, map) keys.
+    """
+    day = utc_date(F.col("timestamp"))
+    totals = creator_slot_totals(deduped).groupBy("creator_id", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.max("total_ccu").alias("peak_total_ccu"), F.avg("total_ccu").alias("mean_total_ccu"),
+        F.count(F.lit(1)).alias("slots"))
+    maps = deduped.groupBy("creator_id", day.alias("day")).agg(F.count_distinct("map_id").alias("maps"))
+    return totals.join(maps, ["creator_id", "day"]).select(
+        "creator_id", "day", "peak_total_ccu", "mean_total_ccu", "slots", "maps")
+
+
 def rolling_metrics(maps: DataFrame, deduped: DataFrame, as_of: Column) -> DataFrame:
     """Current CCU, 24-hour peak and 24-hour, 7-day and 30-day means per stored map as of ``as_of``.
 

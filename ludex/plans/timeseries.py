@@ -86,6 +86,11 @@ def creator_slot_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ops.creator_slot_totals(_deduped(spark, folder))
 
 
+def creator_daily_ccu(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creator and UTC day: peak and mean total CCU across the creator's maps, slots and maps seen."""
+    return ops.creator_daily_ccu(_deduped(spark, folder))
+
+
 def hourly_ccu_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly peak, mean and reading count per map from the deduplicated series."""
     return ops.hourly_series(_deduped(spark, folder))
@@ -273,3 +278,11 @@ SELECT per.slot, per.creators, coalesce(seen.maps_seen, 0) AS maps_seen, coalesc
        per.errors
 FROM per LEFT JOIN seen ON seen.slot = per.slot LEFT JOIN kept ON kept.slot = per.slot
 """
+
+CREATOR_DAILY_CCU_SQL = "WITH t AS (" + CREATOR_SLOT_TOTALS_SQL + "), d AS (" + READINGS_DEDUP_SQL + """),
+days AS (SELECT creator_id, CAST("timestamp" AS DATE) AS day, max(total_ccu) AS peak_total_ccu,
+                avg(total_ccu) AS mean_total_ccu, count(*) AS slots FROM t GROUP BY ALL),
+m AS (SELECT creator_id, CAST("timestamp" AS DATE) AS day, count(DISTINCT map_id) AS maps FROM d GROUP BY ALL)
+SELECT days.creator_id, days.day, peak_total_ccu, mean_total_ccu, slots, maps
+FROM days JOIN m ON m.creator_id = days.creator_id AND m.day = days.day
+"""
