@@ -35,3 +35,22 @@ def test_events_turn_old_into_new(spark, old, new):
             result[key] = e.position
     assert result == new
     assert diff_placements(frame(spark, new), frame(spark, new)).count() == 0
+
+
+def test_upsert_is_idempotent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ludex.operators import maps as ops
+    from ludex.plans import maps as plans
+    from ludex.plans.common import as_of_column
+    from ludex.sources.tables import read_table
+
+    stored = read_table(spark, sf001, "maps")
+    docs = ops.build_map_documents(plans.latest_payloads_of(spark, sf001), stored,
+                                   as_of_column("2026-01-04T00:00:00Z")).drop("cycle_ts")
+    once = ops.upsert_replace(stored, docs)
+    twice = ops.upsert_replace(once, docs)
+    cols = ["code", "version", "linkState", "lastUpdated", "ingestionSource", "firstIndexed", "currentCCU"]
+    assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
+    assert once.count() == twice.count() == once.select("code").distinct().count()
+    assert once.where(F.col("code").isNull()).count() == 0
