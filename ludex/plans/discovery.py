@@ -18,7 +18,7 @@ class _Inputs:
     """Lazily built inputs of the ranking jobs for one folder of tables."""
 
     def __init__(self, spark: SparkSession, folder: str, stop_on_empty: bool = False, max_pages: int = MAX_PAGES,
-                 max_panels: int | None = None):
+                 max_panels: int | None = None, staging: str | None = None):
         self.spark = spark
         self.folder = folder
         list_rows = read_table(spark, folder, "panel_list_responses")
@@ -26,12 +26,16 @@ class _Inputs:
         self.lists = src.surface_lists(list_rows)
         self.listed = src.panel_catalog(list_rows)
         self.catalog = ops.cap_panels(self.listed, max_panels)
-        items = src.panel_items(page_rows, max_pages, stop_on_empty=stop_on_empty)
+        chains = src.panel_page_chains(page_rows, max_pages, stop_on_empty=stop_on_empty)
+        if staging:
+            # Pages are parsed once; items and completeness both read the staged chains.
+            chains = stage(spark, chains, staging, "page_chains")
+        items = src.items_of_chains(chains)
         if max_panels:
             capped = self.catalog.select("slot", "surface", "panel").distinct()
             items = items.join(capped, ["slot", "surface", "panel"], "left_semi")
         self.items = items
-        self.completeness = src.region_completeness(page_rows, max_pages, stop_on_empty=stop_on_empty)
+        self.completeness = src.completeness_of_chains(chains)
         self.coverage = ops.panel_region_coverage(self.catalog, self.completeness)
         self.deduped = ops.dedup_panel_items(self.items)
         self.positions = ops.assign_positions(self.deduped)
@@ -97,9 +101,9 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     ``max_pages`` pages are read per region and the first ``max_panels`` panels of
     each surface's list (all when None).
     """
-    i = _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels)
     ts = as_of_column(as_of)
     base = out or output_dir(spark, "discovery_tracker")
+    i = _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels, staging=base)
     completions = stage(spark, i.completions(), base, "completions")
     positions = stage(spark, i.positions.join(ops.filled_completions(completions), ["slot", "surface", "panel"],
                                               "left_semi"), base, "positions")
@@ -109,7 +113,11 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
     new_maps = write_and_read(spark, ops.new_maps_from_placements(positions, maps), f"{base}/map_placeholders")
-    owners = ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), creators, ts)
+    # Owners are looked up in the landed payloads only when some featured map is new.
+    payloads = latest_payloads_of(spark, folder)
+    if new_maps.isEmpty():
+        payloads = payloads.limit(0)
+    owners = ops.new_owners_of_maps(new_maps, payloads, creators, ts)
     write_and_read(spark, owners, f"{base}/creator_placeholders")
     summaries = ops.discovery_summary(state, i.surface_ords)
     write_and_read(spark, ops.patch_map_summaries(maps, summaries, ts), f"{base}/maps")

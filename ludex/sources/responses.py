@@ -264,8 +264,12 @@ def panel_page_chains(responses: DataFrame, max_pages: int = 2, minutes: int = 1
 def panel_items(responses: DataFrame, max_pages: int = 2, minutes: int = 10, stop_on_empty: bool = False,
                 regions=REGIONS) -> DataFrame:
     """Items of counted panel pages, tagged with region, ``region_ord``, page and ``item_ord``."""
-    chains = panel_page_chains(responses, max_pages, minutes, stop_on_empty, regions).where(F.col("counted"))
-    return chains.select(
+    return items_of_chains(panel_page_chains(responses, max_pages, minutes, stop_on_empty, regions))
+
+
+def items_of_chains(chains: DataFrame) -> DataFrame:
+    """Items of the counted pages of :func:`panel_page_chains` output."""
+    return chains.where(F.col("counted")).select(
         "slot", "surface", "surface_ord", "panel", "region", "region_ord", "page",
         F.posexplode("p.results").alias("item_ord", "x"),
     ).select(
@@ -278,11 +282,12 @@ def panel_items(responses: DataFrame, max_pages: int = 2, minutes: int = 10, sto
 def region_completeness(responses: DataFrame, max_pages: int = 2, minutes: int = 10, stop_on_empty: bool = False,
                         regions=REGIONS) -> DataFrame:
     """Per (slot, surface, panel, region): True when its chain ended cleanly within ``max_pages``."""
-    return (
-        panel_page_chains(responses, max_pages, minutes, stop_on_empty, regions)
-        .groupBy("slot", "surface", "panel", "region")
-        .agg(F.bool_or("ends").alias("complete"))
-    )
+    return completeness_of_chains(panel_page_chains(responses, max_pages, minutes, stop_on_empty, regions))
+
+
+def completeness_of_chains(chains: DataFrame) -> DataFrame:
+    """Region completeness from :func:`panel_page_chains` output."""
+    return chains.groupBy("slot", "surface", "panel", "region").agg(F.bool_or("ends").alias("complete"))
 
 
 # ------------------------------------------------------------- link lookups
