@@ -311,3 +311,39 @@ def map_api_view(maps: DataFrame) -> DataFrame:
         ).alias("discovery"),
         "firstIndexed", "lastUpdated", "ingestionSource",
     )
+
+
+def map_shape(maps: DataFrame) -> Column:
+    """Which of the four stored shapes a map document has.
+
+    ``catalog_placeholder`` (awaiting enrichment), ``enriched`` (nested metadata),
+    ``legacy`` (flat fields, no metadata) or ``discovery_placeholder`` (code only).
+    """
+    awaiting = _get(maps, "awaiting_enrichment", "boolean")
+    flat = F.coalesce(_get(maps, "mnemonic", "string").isNotNull(), F.lit(False)) | F.coalesce(
+        _get(maps, "title", "string").isNotNull(), F.lit(False))
+    return (F.when(F.coalesce(awaiting, F.lit(False)), F.lit("catalog_placeholder"))
+            .when(F.col("metadata").isNotNull(), F.lit("enriched"))
+            .when(flat, F.lit("legacy"))
+            .otherwise(F.lit("discovery_placeholder")))
+
+
+def map_lifecycle(maps: DataFrame, deduped: DataFrame, placements: DataFrame) -> DataFrame:
+    """Per stored map: document shape, reading span and peak, featured now, and whether a refresh is due.
+
+    Readings are reduced to one row per map before the join.  A placeholder is due
+    for a refresh once it has readings or is featured, which is when the refresh
+    worklist picks it up.
+    """
+    reads = deduped.groupBy("map_id").agg(
+        F.min("timestamp").alias("first_reading"), F.max("timestamp").alias("last_reading"),
+        F.count(F.lit(1)).alias("slots_read"), F.max("ccu").alias("peak_ccu"))
+    featured = placements.select("map_id").distinct().select("map_id", F.lit(True).alias("featured"))
+    j = (maps.select(F.col("code").alias("map_id"), map_shape(maps).alias("shape"))
+         .join(reads, "map_id", "left").join(featured, "map_id", "left"))
+    featured_now = F.coalesce(F.col("featured"), F.lit(False))
+    placeholder = F.col("shape").isin("catalog_placeholder", "discovery_placeholder")
+    return j.select(
+        F.col("map_id").alias("code"), "shape", "first_reading", "last_reading",
+        F.coalesce(F.col("slots_read"), F.lit(0)).alias("slots_read"), "peak_ccu", featured_now.alias("featured_now"),
+        (placeholder & (F.col("slots_read").isNotNull() | featured_now)).alias("refresh_due"))

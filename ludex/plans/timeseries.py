@@ -91,6 +91,14 @@ def creator_daily_ccu(spark: SparkSession, folder: str) -> DataFrame:
     return ops.creator_daily_ccu(_deduped(spark, folder))
 
 
+def map_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored map: shape, first and last reading, slots read, peak CCU, featured now, refresh due."""
+    from ludex.operators.maps import map_lifecycle as lifecycle
+
+    return lifecycle(read_table(spark, folder, "maps"), _deduped(spark, folder),
+                     read_table(spark, folder, "discovery_current"))
+
+
 def hourly_ccu_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly peak, mean and reading count per map from the deduplicated series."""
     return ops.hourly_series(_deduped(spark, folder))
@@ -286,3 +294,18 @@ m AS (SELECT creator_id, CAST("timestamp" AS DATE) AS day, count(DISTINCT map_id
 SELECT days.creator_id, days.day, peak_total_ccu, mean_total_ccu, slots, maps
 FROM days JOIN m ON m.creator_id = days.creator_id AND m.day = days.day
 """
+
+MAP_LIFECYCLE_SQL = "WITH d AS (" + READINGS_DEDUP_SQL + """),
+r AS (SELECT map_id, min("timestamp") AS first_reading, max("timestamp") AS last_reading, count(*) AS slots_read,
+             max(ccu) AS peak_ccu FROM d GROUP BY map_id),
+f AS (SELECT DISTINCT map_id FROM discovery_current),
+m AS (SELECT code, CASE WHEN coalesce(awaiting_enrichment, false) THEN 'catalog_placeholder'
+                        WHEN metadata IS NOT NULL THEN 'enriched'
+                        WHEN mnemonic IS NOT NULL OR title IS NOT NULL THEN 'legacy'
+                        ELSE 'discovery_placeholder' END AS shape FROM maps)
+SELECT m.code, m.shape, r.first_reading, r.last_reading, coalesce(r.slots_read, 0) AS slots_read, r.peak_ccu,
+       f.map_id IS NOT NULL AS featured_now,
+       m.shape IN ('catalog_placeholder', 'discovery_placeholder') AND (r.map_id IS NOT NULL OR f.map_id IS NOT NULL)
+         AS refresh_due
+FROM m LEFT JOIN r ON r.map_id = m.code LEFT JOIN f ON f.map_id = m.code
+"""

@@ -11,6 +11,7 @@ JOBS = {
     "readings_dedup": (timeseries.readings_dedup, timeseries.READINGS_DEDUP_SQL),
     "creator_slot_totals": (timeseries.creator_slot_totals, timeseries.CREATOR_SLOT_TOTALS_SQL),
     "creator_daily_ccu": (timeseries.creator_daily_ccu, timeseries.CREATOR_DAILY_CCU_SQL),
+    "map_lifecycle": (timeseries.map_lifecycle, timeseries.MAP_LIFECYCLE_SQL),
     "hourly_ccu_series": (timeseries.hourly_ccu_series, timeseries.HOURLY_CCU_SERIES_SQL),
     "trailing_ccu_series": (timeseries.trailing_ccu_series, timeseries.TRAILING_CCU_SERIES_SQL),
     "rolling_ccu_metrics": (timeseries.rolling_ccu_metrics, timeseries.ROLLING_CCU_METRICS_SQL),
