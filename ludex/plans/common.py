@@ -60,7 +60,8 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The written schema is given, so an empty partitioned table (no data files) reads back empty.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_log(spark: SparkSession, rows: DataFrame, path: str, time_col: str = "timestamp",

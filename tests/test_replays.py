@@ -36,3 +36,12 @@ def test_snapshot_rerun_adds_no_readings(spark, data_dir):
     path = tempfile.mkdtemp(prefix="replay-") + "/ccu_readings"
     first = timeseries.ccu_snapshot_run(spark, f"{data_dir}/sf0.001", path).count()
     assert timeseries.ccu_snapshot_run(spark, f"{data_dir}/sf0.001", path).count() == first
+
+
+def test_an_empty_log_reads_back_empty(spark):
+    from ludex.plans.common import append_log
+
+    rows = spark.createDataFrame([], "creator_id string, follower_count bigint, timestamp timestamp")
+    path = tempfile.mkdtemp(prefix="empty-log-") + "/follower_history"
+    back = append_log(spark, rows, path)
+    assert back.count() == 0 and back.columns == rows.columns
