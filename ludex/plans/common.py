@@ -73,8 +73,9 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str, time_col: str =
     """
     from ludex.functions.timegrid import floor_to_minutes
 
-    written = write_and_read(spark, rows.withColumn("cycle", floor_to_minutes(time_col, minutes)), path,
-                             partition_by=["cycle"], written_partitions_only=True)
+    # One writer task per cycle, so each cycle's partition holds one file.
+    by_cycle = rows.withColumn("cycle", floor_to_minutes(time_col, minutes)).repartition("cycle")
+    written = write_and_read(spark, by_cycle, path, partition_by=["cycle"], written_partitions_only=True)
     return written.drop("cycle")
 
 
