@@ -110,3 +110,30 @@ def test_link_types_resolve_with_hints(spark):
     got = {x.map_id: (x.resolved, x.link_type, x.hint, x.payload_version)
            for x in quality.link_type_resolution(spark, folder).collect()}
     assert got == {"A": (True, "Island", "Island", 7), "B": (False, None, None, None)}
+
+
+def test_metrics_carry_forward_and_default(spark, data_dir):
+    maps_table = stored_maps(spark, data_dir, [
+        {"code": "0000-0000-0001", "bestDiscoveryPosition": 0, "inDiscovery": False, "currentCCU": 0,
+         "avgCCU7d": 2.5, "firstIndexed": ts("2025-11-01 00:00")},
+    ])
+    responses = Responses().add("2026-01-03 01:00", body=[payload("0000-0000-0001"), payload("0000-0000-0009")])
+    folder = folder_of(spark, maps=maps_table, map_responses=responses.frame(spark))
+    docs = {r.code: r for r in maps.map_documents(spark, folder).collect()}
+    kept, new = docs["0000-0000-0001"], docs["0000-0000-0009"]
+    assert (kept.bestDiscoveryPosition, kept.inDiscovery, kept.currentCCU, kept.avgCCU7d) == (0, False, 0, 2.5)
+    assert kept.firstIndexed.replace(tzinfo=None) == ts("2025-11-01 00:00").replace(tzinfo=None)
+    assert (new.bestDiscoveryPosition, new.inDiscovery, new.currentCCU, new.avgCCU30d) == (None, False, 0, 0.0)
+    assert new.firstIndexed.replace(tzinfo=None) == ts("2026-01-04 00:00").replace(tzinfo=None)
+    assert new.ingestionSource == "map_ingestion_bulk"
+
+
+def test_a_region_change_is_a_removal_and_an_addition(spark):
+    from ludex.operators.discovery import diff_placements
+
+    schema = "cycle timestamp, surface string, panel string, map_id string, region string, position int"
+    t = ts("2026-01-03 00:10")
+    old = spark.createDataFrame([(t, "s", "p", "0000-0000-0001", "NAE", 0)], schema)
+    new = spark.createDataFrame([(t, "s", "p", "0000-0000-0001", "EU", 0)], schema)
+    got = sorted((r.event_type, r.region, r.position, r.previous_position) for r in diff_placements(old, new).collect())
+    assert got == [("ADDED", "EU", 0, None), ("REMOVED", "NAE", 0, 0)]
