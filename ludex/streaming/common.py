@@ -15,12 +15,18 @@ ENVELOPE_SCHEMA = (
 )
 
 
-def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed response files (Parquet) arriving under ``path``."""
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  observe_as: str = "landed") -> DataFrame:
+    """Stream of landed response files (Parquet) arriving under ``path``.
+
+    Each micro-batch reports, as observed metrics named ``observe_as`` in the query's
+    progress, how many responses landed and how many of them failed (status not 200).
+    """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).observe(
+        observe_as, F.count(F.lit(1)).alias("responses"), F.count_if(F.col("status") != 200).alias("failed"))
 
 
 def _fs(spark: SparkSession, path: str):

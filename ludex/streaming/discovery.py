@@ -77,8 +77,8 @@ def start_discovery_tracker_stream(spark: SparkSession, lists_landing: str, page
                                    checkpoint: str, stored_state: DataFrame, stored_maps: DataFrame,
                                    max_files_per_trigger: int | None = None):
     """Start the tracker over two landing folders (panel lists and panel pages), ``availableNow``."""
-    lists = landed_stream(spark, lists_landing, max_files_per_trigger).withColumn("kind", F.lit("list"))
-    pages = landed_stream(spark, pages_landing, max_files_per_trigger).withColumn("kind", F.lit("page"))
+    lists = landed_stream(spark, lists_landing, max_files_per_trigger, "landed_lists").withColumn("kind", F.lit("list"))
+    pages = landed_stream(spark, pages_landing, max_files_per_trigger, "landed_pages").withColumn("kind", F.lit("page"))
     return (lists.unionByName(pages).writeStream
             .foreachBatch(tracker_batch(spark, out, stored_state, stored_maps))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
