@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.functions.timegrid import utc_timestamp
 
@@ -66,17 +67,22 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
 
 def append_log(spark: SparkSession, rows: DataFrame, path: str, time_col: str = "timestamp",
                minutes: int = 10) -> DataFrame:
-    """Write log rows partitioned by the slot of ``time_col`` and return the log read back.
+    """Append log rows that are not stored yet, partitioned by the slot of ``time_col``; return the whole log.
 
-    Only the slots being written are replaced, so replaying a cycle rewrites its own
-    rows and adds nothing.
+    A row counts as stored when its slot holds an equal one, so a replay adds nothing
+    and several runs can add to the same slot.
     """
     from ludex.functions.timegrid import floor_to_minutes
 
-    # One writer task per cycle, so each cycle's partition holds one file.
-    by_cycle = rows.withColumn("cycle", floor_to_minutes(time_col, minutes)).repartition("cycle")
-    written = write_and_read(spark, by_cycle, path, partition_by=["cycle"], written_partitions_only=True)
-    return written.drop("cycle")
+    batch = rows.withColumn("cycle", floor_to_minutes(time_col, minutes))
+    schema = batch.schema
+    if path_exists(spark, path):
+        key = F.xxhash64(*rows.columns).alias("row_hash")
+        stored = spark.read.schema(schema).parquet(path).select("cycle", key)
+        batch = batch.select("*", key).join(stored, ["cycle", "row_hash"], "left_anti").select(*schema.names)
+    # Rebalancing gathers small cycles and splits large ones.
+    batch.hint("rebalance", "cycle").write.mode("append").partitionBy("cycle").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*rows.columns)
 
 
 def stage(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:

@@ -43,9 +43,13 @@ def merged_profiles(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
         F.col("metadata.last_synced").alias("last_synced"), F.col("metadata.api_version").alias("api_version"))
 
 
-def creator_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, bio, image and social changes between stored creators and their latest profile."""
-    return ops.changelog_rows(_paired(spark, folder)).drop("seq")
+def creator_changelog(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Name, bio, image and social changes between stored creators and their latest profile.
+
+    They are appended to the log at ``path`` (a new one when not given), which is returned.
+    """
+    rows = ops.changelog_rows(_paired(spark, folder))
+    return append_log(spark, rows, path or output_dir(spark, "creator_changelog")).drop("seq")
 
 
 def image_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +62,12 @@ def social_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.social_changes(_paired(spark, folder))
 
 
-def follower_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Follower points where the latest profile reports a different count than stored."""
-    return ops.follower_points(_paired(spark, folder))
+def follower_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Follower points where the latest profile reports a different count than stored.
+
+    They are appended to the history at ``path`` (a new one when not given), which is returned.
+    """
+    return append_log(spark, ops.follower_points(_paired(spark, folder)), path or output_dir(spark, "follower_history"))
 
 
 def follower_history_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,8 +94,7 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
     Parsed placements and panel completions are staged once; from them the job
     writes, under ``out`` (a new folder under the shared output folder when not
-    given): the event log (partitioned by slot, so a replay of a slot overwrites it
-    instead of adding rows), the next placement
+    given): the event log (partitioned by slot; a replay adds no rows), the next placement
     state, placeholders for unknown featured maps and their unknown owners, and the
     maps table with patched discovery summaries.  Returns the event log read back.
     ``max_pages`` pages are read per region and the first ``max_panels`` panels of
@@ -113,11 +112,7 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
     new_maps = write_and_read(spark, ops.new_maps_from_placements(positions, maps), f"{base}/map_placeholders")
-    # Owners are looked up in the landed payloads only when some featured map is new.
-    payloads = latest_payloads_of(spark, folder)
-    if new_maps.isEmpty():
-        payloads = payloads.limit(0)
-    owners = ops.new_owners_of_maps(new_maps, payloads, creators, ts)
+    owners = ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), creators, ts)
     write_and_read(spark, owners, f"{base}/creator_placeholders")
     summaries = ops.discovery_summary(state, i.surface_ords)
     write_and_read(spark, ops.patch_map_summaries(maps, summaries, ts), f"{base}/maps")

@@ -67,9 +67,13 @@ def map_upsert(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
     return table.select("code", "refreshed", "version", "lastUpdated", "ingestionSource", "firstIndexed")
 
 
-def map_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Field-level changelog of the 19 fields between stored maps and their latest payload."""
-    return ops.map_changelog(read_table(spark, folder, "maps"), latest_payloads_of(spark, folder))
+def map_changelog(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Field-level changelog of the 19 fields between stored maps and their latest payload.
+
+    It is appended to the log at ``path`` (a new one when not given), which is returned.
+    """
+    rows = ops.map_changelog(read_table(spark, folder, "maps"), latest_payloads_of(spark, folder))
+    return append_log(spark, rows, path or output_dir(spark, "map_changelog"))
 
 
 def label_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +43,18 @@ def write_monthly_readings(spark: SparkSession, readings: DataFrame, path: str)
     time range is computed first.  Returns the table read back.
     """
     batch = readings.select(*ops.READING_COLUMNS)
+    schema = batch.schema  # known, so that a table without any reading yet can be read too
     if path_exists(spark, path):
         first, last, first_month, last_month = batch.agg(
             F.min("timestamp"), F.max("timestamp"), F.min("month"), F.max("month")).first()
         if first is not None:
             months = months_between_texts(first_month, last_month, pad=0)
-            stored = (spark.read.parquet(path).where(F.col("month").isin(months))
+            stored = (spark.read.schema(schema).parquet(path).where(F.col("month").isin(months))
                       .where(F.col("timestamp").between(F.lit(first), F.lit(last)))
                       .select("month", "creator_id", "map_id", "timestamp"))
             batch = batch.join(stored, ["month", "creator_id", "map_id", "timestamp"], "left_anti")
     batch.write.mode("append").partitionBy("month").parquet(path)
-    return spark.read.parquet(path).select(*ops.READING_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*ops.READING_COLUMNS)
 
 
 def ccu_snapshot_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -112,15 +111,12 @@ def trailing_ccu_series(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_ccu_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_METRICS_AS_OF) -> DataFrame:
     """Current, 24-hour peak and 24-hour, 7-day and 30-day mean CCU per stored map.
 
-    Only the month partitions around the 30-day window are read, and the window
-    bounds reach the Parquet reader as pushed filters.
+    The window's bounds reach the Parquet reader as pushed filters.  Stored month labels
+    are not relied on, since some disagree with their readings' times.
     """
     ts = as_of_column(as_of)
-    end = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    months = months_between_texts((end - dt.timedelta(days=30)).isoformat(), end.isoformat())
     window = (
-        _readings(spark, folder).where(F.col("month").isin(months))
-        .where(within_trailing("timestamp", ts, 30 * ops.DAY))
+        _readings(spark, folder).where(within_trailing("timestamp", ts, 30 * ops.DAY))
         .select("map_id", "timestamp", "ccu", "creator_id")
     )
     return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(window), ts)
