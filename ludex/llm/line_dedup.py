@@ -27,7 +27,7 @@ _BREAK = r"(?i)</?(?:p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|article|section|
 def page_lines(html: Column) -> Column:
     """Visible lines of a page: block elements and line breaks end a line, other tags vanish."""
     text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), _HIDDEN, " "), _BREAK, "\n")
-    return F.filter(F.transform(F.split(F.regexp_replace(text, "<[^>]*>", ""), "\n"), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(F.regexp_replace(text, "<[^>]*>", ""), "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def host_of(url: Column) -> Column:

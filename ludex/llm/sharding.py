@@ -27,13 +27,14 @@ SPARE_BITS = 4  # depth of one pass beyond what evenly filled shards would need
 
 def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
     """``rows`` with a struct ``shard``: name (its hash prefix in binary digits), bytes and rows."""
-    bits, weight, name = free_name(rows, "bits"), free_name(rows, "weight"), free_name(rows, "shard")
-    own = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), 4)
-    hashed = write_and_read(spark, rows.withColumns({bits: own, weight: F.coalesce(size.cast("long"), F.lit(0))}), output_dir(spark, "sharding"))
-    total = hashed.agg(F.sum(weight)).first()[0] or 0
+    name = free_name(rows, "shard")
+    hashed = write_and_read(spark, rows.select(
+        F.struct(*rows.columns).alias("own"), F.coalesce(size.cast("long"), F.lit(0)).alias("weight"),
+        F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), 4).alias("bits")), output_dir(spark, "sharding"))
+    total = hashed.agg(F.sum("weight")).first()[0] or 0
     top, depth, rest, placed = 0, min(60, SPARE_BITS + max(0, math.ceil(math.log2(max(total, 1) / limit)))), hashed, []
     while True:
-        cells = rest.groupBy(F.shiftright(bits, 60 - depth).alias("cell")).agg(F.sum(weight).alias("bytes"), F.count("*").alias("rows"))
+        cells = rest.groupBy(F.shiftright("bits", 60 - depth).alias("cell")).agg(F.sum("weight").alias("bytes"), F.count("*").alias("rows"))
         above = cells.select("cell", "bytes", "rows", F.explode(F.sequence(F.lit(top), F.lit(depth))).alias("depth")).withColumn(
             "prefix", F.expr(f"shiftright(cell, {depth} - depth)"))
         fits = above.groupBy("depth", "prefix").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")).where(
@@ -41,10 +42,10 @@ def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int
         found = above.select("cell", "depth", "prefix").join(fits, ["depth", "prefix"]).groupBy("cell").agg(
             F.min(F.struct("depth", "prefix", "bytes", "rows")).alias("found"))
         directory = write_and_read(spark, cells.select("cell").join(found, "cell", "left"), output_dir(spark, "shard_directory"))
-        cell = F.shiftright(bits, 60 - depth) == F.col("cell")
+        cell = F.shiftright("bits", 60 - depth) == F.col("cell")
         label = F.expr("CASE WHEN found.depth = 0 THEN '' ELSE lpad(bin(found.prefix), found.depth, '0') END")
         placed.append(rest.join(directory.where("found IS NOT NULL"), cell).select(
-            *rows.columns, F.struct(label.alias("name"), F.col("found.bytes").alias("bytes"), F.col("found.rows").alias("rows")).alias(name)))
+            "own.*", F.struct(label.alias("name"), F.col("found.bytes").alias("bytes"), F.col("found.rows").alias("rows")).alias(name)))
         if directory.where("found IS NULL").isEmpty():
             break
         rest = rest.join(directory.where("found IS NULL"), cell, "left_semi")
