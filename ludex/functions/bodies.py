@@ -57,8 +57,13 @@ def _col(c) -> Column:
 
 
 def parse_json(body) -> Column:
-    """VARIANT of a JSON text, NULL when the text is NULL, empty or malformed."""
-    return F.try_parse_json(_col(body))
+    """VARIANT of a JSON text, NULL when the text is NULL, empty or malformed.
+
+    The text is parsed as the only element of an array, because the parser alone
+    ignores whatever follows the first value.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
 def variant_as(v, type_ddl: str, path: str = "$") -> Column:

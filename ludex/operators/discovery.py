@@ -164,6 +164,29 @@ def replay_panel_cycles(state: DataFrame, positions: DataFrame, completions: Dat
     return events.select(*EVENT_COLUMNS), next_state
 
 
+def placement_history(state: DataFrame, positions: DataFrame, completions: DataFrame, minutes: int = 10) -> DataFrame:
+    """The placement table after each slot in which a panel completed, with the slot as ``cycle``.
+
+    A panel's placements stand from its completion to the slot before its next one, its
+    stored rows until its first.
+    """
+    step = F.expr(f"INTERVAL {minutes} MINUTES")
+    first, last = completions.agg(F.unix_micros(F.min("slot")), F.unix_micros(F.max("slot"))).first()
+    begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    following = F.lead("slot").over(Window.partitionBy("surface", "panel").orderBy("slot"))
+    spans = completions.select("slot", "surface", "panel", F.coalesce(following - step, end).alias("until"))
+    placed = positions.join(filled_completions(completions), ["slot", "surface", "panel"], "left_semi").join(
+        spans, ["slot", "surface", "panel"]).select(
+        *PLACEMENT_KEY, "position", F.col("slot").alias("last_updated"), F.col("slot").alias("since"), "until")
+    firsts = completions.groupBy("surface", "panel").agg((F.min("slot") - step).alias("until"))
+    stored = state.join(firsts, ["surface", "panel"], "left").select(
+        *PLACEMENT_KEY, "position", "last_updated", begin.alias("since"), F.coalesce("until", end).alias("until"))
+    standing = placed.unionByName(stored).where(F.col("since") <= F.col("until"))
+    by_cycle = standing.select(*PLACEMENT_KEY, "position", "last_updated",
+                               F.explode(F.sequence("since", "until", step)).alias("cycle"))
+    return by_cycle.join(completions.select(F.col("slot").alias("cycle")), "cycle", "left_semi")
+
+
 def first_complete_events(state: DataFrame, positions: DataFrame, coverage: DataFrame) -> DataFrame:
     """Events between the stored placements and each listed panel's first complete slot."""
     first = coverage.where(F.col("complete")).groupBy("surface", "panel").agg(F.min("slot").alias("slot"))
@@ -282,7 +305,7 @@ def discovery_rollup(catalog: DataFrame, lists: DataFrame, deduped: DataFrame) -
     """Deduplicated item totals per panel, per surface and per slot in one ROLLUP.
 
     Listed panels count 1 with their items (0 when empty or failed); surfaces whose
-    list failed appear at surface level with 0 panels and 0 items.
+    list failed or is empty appear at surface level with 0 panels and 0 items.
     """
     counts = deduped.groupBy("slot", "surface", "panel").agg(F.count(F.lit(1)).alias("n"))
     listed = (
@@ -291,10 +314,10 @@ def discovery_rollup(catalog: DataFrame, lists: DataFrame, deduped: DataFrame) -
         .select("slot", "surface", "panel", F.lit(1).alias("panels"), F.coalesce("n", F.lit(0)).alias("items"),
                 F.lit(False).alias("filler"))
     )
-    failed = lists.where(~F.col("ok")).select(
+    surfaces = lists.select(
         "slot", "surface", F.lit(None).cast("string").alias("panel"), F.lit(0).alias("panels"),
         F.lit(0).alias("items"), F.lit(True).alias("filler"))
-    base = listed.unionByName(failed)
+    base = listed.unionByName(surfaces)
     rolled = base.rollup("slot", "surface", "panel").agg(
         F.sum("panels").cast("bigint").alias("panels"), F.sum("items").cast("bigint").alias("items"),
         F.min(F.col("filler").cast("int")).alias("only_filler"), F.grouping_id().alias("gid"),
@@ -308,14 +331,14 @@ def discovery_rollup(catalog: DataFrame, lists: DataFrame, deduped: DataFrame) -
     )
 
 
-def nest_discovery_documents(catalog: DataFrame, deduped: DataFrame) -> DataFrame:
-    """One JSON document per (slot, surface): ordered panels, each with ordered items and counts."""
+def nest_discovery_documents(lists: DataFrame, catalog: DataFrame, deduped: DataFrame) -> DataFrame:
+    """One JSON document per fetched list: ordered panels (maybe none), each with ordered items and counts."""
     w = Window.partitionBy("slot", "surface", "panel").orderBy(
         F.coalesce(F.col("region_ord"), F.lit(_LAST)), "page", "item_ord")
     items = deduped.select("*", (F.row_number().over(w) - 1).alias("rank")).groupBy("slot", "surface", "panel").agg(
         F.sort_array(F.collect_list(F.struct("rank", "item_key", "linkCode", "mnemonic", "region"))).alias("items"))
     panels = catalog.join(items, ["slot", "surface", "panel"], "left").select(
-        "slot", "surface", "surface_ord", "test_variant",
+        "slot", "surface",
         F.struct(
             "panel_ord", F.col("panel").alias("name"), "display_name", "panel_type", "subtitle",
             F.coalesce(F.size("items"), F.lit(0)).alias("item_count"),
@@ -324,9 +347,11 @@ def nest_discovery_documents(catalog: DataFrame, deduped: DataFrame) -> DataFram
                                            x["mnemonic"].alias("mnemonic"), x["region"].alias("region"))).alias("items"),
         ).alias("p"),
     )
-    docs = panels.groupBy("slot", "surface").agg(
-        F.min("surface_ord").alias("surface_ord"), F.max("test_variant").alias("test_variant"),
-        F.sort_array(F.collect_list("p")).alias("panels"))
+    nested = panels.groupBy("slot", "surface").agg(F.sort_array(F.collect_list("p")).alias("panels"))
+    none = F.array().cast(nested.schema["panels"].dataType)
+    docs = lists.where(F.col("ok")).join(nested, ["slot", "surface"], "left").select(
+        "slot", "surface", "surface_ord", F.col("p.testVariantName").alias("test_variant"),
+        F.coalesce("panels", none).alias("panels"))
     body = F.struct(
         F.col("surface").alias("surface"), F.col("test_variant").alias("testVariantName"),
         F.size("panels").alias("panel_count"),

@@ -40,7 +40,7 @@ def _get(df: DataFrame, path: str, dtype: str) -> Column:
     return F.col(path).cast(dtype) if _has(df, path) else F.lit(None).cast(dtype)
 
 
-def normalize_map_fields(maps: DataFrame, id_col: str = "code") -> DataFrame:
+def normalize_map_fields(maps: DataFrame, id_col: str = "code", carry=()) -> DataFrame:
     """The 19 compared fields of nested or legacy flat map documents, in one shape.
 
     Each text or number field is the nested value unless falsy, else the legacy flat
@@ -77,7 +77,7 @@ def normalize_map_fields(maps: DataFrame, id_col: str = "code") -> DataFrame:
         "esrbRating": pick("metadata.ratings.boards.ESRB.rating", "contentRating", "string"),
         "mode": pick("metadata.mode", "mode", "string"),
     }
-    return maps.select(F.col(id_col).alias("map_id"), *[values[name].alias(name) for name, _ in CHANGELOG_FIELDS])
+    return maps.select(F.col(id_col).alias("map_id"), *[values[name].alias(name) for name, _ in CHANGELOG_FIELDS], *carry)
 
 
 def latest_payloads(accepted: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def field_changes(old: DataFrame, new: DataFrame, timestamp: Column, source: str
 def map_changelog(stored: DataFrame, latest: DataFrame, source: str = "map_ingestion_bulk") -> DataFrame:
     """Changelog between stored maps and their latest payload; maps not stored log nothing."""
     old = normalize_map_fields(stored)
-    new = normalize_map_fields(latest, "map_id").join(latest.select("map_id", F.col("cycle_ts").alias("_ts")), "map_id")
+    new = normalize_map_fields(latest, "map_id", [F.col("cycle_ts").alias("_ts")])
     return field_changes(old, new, F.col("_ts"), source)
 
 
@@ -281,13 +281,11 @@ def new_creators_from_maps(candidates: DataFrame, creators: DataFrame, as_of: Co
 
 def map_api_view(maps: DataFrame) -> DataFrame:
     """Nested serving view: normalized fields with ``creator``, ``stats`` and ``discovery`` objects."""
-    norm = normalize_map_fields(maps)
-    m = maps.select(
-        F.col("code").alias("map_id"), "currentCCU", "peakCCU24h", "avgCCU24h", "avgCCU7d", "avgCCU30d",
+    j = normalize_map_fields(maps, carry=[
+        "currentCCU", "peakCCU24h", "avgCCU24h", "avgCCU7d", "avgCCU30d",
         "inDiscovery", "discoveryAppearances7d", "bestDiscoveryPosition", "discoveryFirstSeen", "discoveryLastSeen",
         "discovery_summary", "firstIndexed", "lastUpdated", "lastCalculated", "ingestionSource",
-    )
-    j = norm.join(m, "map_id")
+    ])
     return j.select(
         F.col("map_id").alias("code"), "title", F.col("introduction").alias("description"), "tagline",
         F.col("imageUrl").alias("image"), "genreLabels", "categoryLabels", "mode", "minPlayers", "maxPlayers",

@@ -94,6 +94,17 @@ def stage(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame
     return write_and_read(spark, df, f"{base}/staging/{name}")
 
 
+def store_placeholders(spark: SparkSession, name: str, current: DataFrame, placeholders: DataFrame, insert,
+                       base: str) -> DataFrame:
+    """Write ``placeholders`` and the next version of table ``name`` with them inserted; return the placeholders.
+
+    ``insert(current, placeholders)`` adds only keys not stored yet, so a run over the written table adds nothing.
+    """
+    stored = write_and_read(spark, placeholders, f"{base}/{name.rstrip('s')}_placeholders")
+    write_and_read(spark, insert(current, stored), f"{base}/{name}")
+    return stored
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import creators as ops
-from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
+from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, store_placeholders, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_creators
 
@@ -130,10 +130,17 @@ def maps_per_creator(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, folder)
 
 
-def map_placeholders_from_creators(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Placeholders for codes listed on creator pages but not yet stored as maps."""
-    return ops.new_maps_from_creators(_chains(spark, folder), read_table(spark, folder, "maps"),
-                                      read_table(spark, folder, "creators"), as_of_column(as_of))
+def map_placeholders_from_creators(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                                   out: str | None = None) -> DataFrame:
+    """Placeholders for codes listed on creator pages but not yet stored as maps; they are inserted into ``maps``.
+
+    The next maps table is written under ``out`` (a new folder when not given).
+    """
+    maps = read_table(spark, folder, "maps")
+    new = ops.new_maps_from_creators(_chains(spark, folder), maps, read_table(spark, folder, "creators"),
+                                     as_of_column(as_of))
+    return store_placeholders(spark, "maps", maps, new, ops.insert_map_placeholders,
+                              out or output_dir(spark, "map_placeholders"))
 
 
 def creator_count_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

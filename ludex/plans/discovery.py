@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import discovery as ops
-from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
+from ludex.operators.creators import insert_creator_placeholders, insert_map_placeholders
+from ludex.plans.common import (
+    DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, store_placeholders, write_and_read,
+)
 from ludex.plans.maps import LATEST_MAP_PAYLOADS_SQL, latest_payloads_of
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_current_snapshot, table_path
@@ -94,9 +97,10 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
     Parsed placements and panel completions are staged once; from them the job
     writes, under ``out`` (a new folder under the shared output folder when not
-    given): the event log (partitioned by slot; a replay adds no rows), the next placement
-    state, placeholders for unknown featured maps and their unknown owners, and the
-    maps table with patched discovery summaries.  Returns the event log read back.
+    given): the event log (partitioned by slot; a replay adds no rows), the placement
+    state after each slot and after the last, and the maps and creators tables with
+    placeholders for unknown featured maps and their unknown owners inserted and the
+    discovery summaries patched.  Returns the event log read back.
     ``max_pages`` pages are read per region and the first ``max_panels`` panels of
     each surface's list (all when None).
     """
@@ -109,13 +113,16 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     events, next_state = ops.replay_panel_cycles(i.state, positions, completions)
     log = append_log(spark, events, f"{base}/discovery_events")
     state = write_and_read(spark, next_state, f"{base}/discovery_current")
+    write_and_read(spark, ops.placement_history(i.state, positions, completions), f"{base}/placements_by_cycle",
+                   ["cycle"], written_partitions_only=True)
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
     new_maps = write_and_read(spark, ops.new_maps_from_placements(positions, maps), f"{base}/map_placeholders")
     owners = ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), creators, ts)
-    write_and_read(spark, owners, f"{base}/creator_placeholders")
+    store_placeholders(spark, "creators", creators, owners, insert_creator_placeholders, base)
     summaries = ops.discovery_summary(state, i.surface_ords)
-    write_and_read(spark, ops.patch_map_summaries(maps, summaries, ts), f"{base}/maps")
+    known = insert_map_placeholders(maps, new_maps)
+    write_and_read(spark, ops.patch_map_summaries(known, summaries, ts), f"{base}/maps")
     return log.select(*ops.EVENT_COLUMNS)
 
 
@@ -160,10 +167,15 @@ def map_summary_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
                       s.last_updated.alias("last_updated"))
 
 
-def map_placeholders_from_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Placeholders for maps placed in a complete panel that are not stored yet."""
-    i = _Inputs(spark, folder)
-    return ops.new_maps_from_placements(i.complete_positions(), read_table(spark, folder, "maps"))
+def map_placeholders_from_discovery(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Placeholders for maps placed in a complete panel that are not stored yet; they are inserted into ``maps``.
+
+    The next maps table is written under ``out`` (a new folder when not given).
+    """
+    maps = read_table(spark, folder, "maps")
+    new = ops.new_maps_from_placements(_Inputs(spark, folder).complete_positions(), maps)
+    return store_placeholders(spark, "maps", maps, new, insert_map_placeholders,
+                              out or output_dir(spark, "map_placeholders"))
 
 
 def creator_placeholders_from_discovery(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -183,7 +195,7 @@ def discovery_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def discovery_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One nested JSON document per surface and slot: ordered panels with ordered items and counts."""
     i = _Inputs(spark, folder)
-    return ops.nest_discovery_documents(i.catalog, i.deduped)
+    return ops.nest_discovery_documents(i.lists, i.catalog, i.deduped)
 
 
 def discovery_history_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -287,18 +299,13 @@ FROM j WHERE NOT (in_new AND in_old AND np = op)
 """
 
 DISCOVERY_ROLLUP_SQL = "WITH cat AS (" + PANEL_CATALOG_SQL + "), dd AS (" + PANEL_ITEM_DEDUP_SQL + """),
-lists AS (
-  SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface, arg_min(status, seq) AS status,
-         arg_min(body, seq) AS body
-  FROM panel_list_responses GROUP BY ALL),
-lok AS (SELECT slot, surface, status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
-               AS ok FROM lists),
+lists AS (SELECT DISTINCT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot, surface FROM panel_list_responses),
 cnt AS (SELECT slot, surface, panel, count(*) AS n FROM dd GROUP BY ALL),
 pl AS (SELECT DISTINCT c.slot, c.surface, c.panel, coalesce(cnt.n, 0) AS items FROM cat c
        LEFT JOIN cnt ON cnt.slot = c.slot AND cnt.surface = c.surface AND cnt.panel IS NOT DISTINCT FROM c.panel),
 surf AS (
-  SELECT slot, surface, count(*) AS panels, sum(items) AS items FROM pl GROUP BY ALL
-  UNION ALL SELECT slot, surface, 0, 0 FROM lok WHERE NOT ok)
+  SELECT l.slot, l.surface, count(pl.slot) AS panels, coalesce(sum(pl.items), 0) AS items
+  FROM lists l LEFT JOIN pl ON pl.slot = l.slot AND pl.surface = l.surface GROUP BY ALL)
 SELECT slot, 'panel' AS level, surface, panel, CAST(1 AS BIGINT) AS panels, CAST(items AS BIGINT) AS items FROM pl
 UNION ALL SELECT slot, 'surface', surface, NULL, CAST(panels AS BIGINT), CAST(items AS BIGINT) FROM surf
 UNION ALL SELECT slot, 'all', NULL, NULL, CAST(sum(panels) AS BIGINT), CAST(sum(items) AS BIGINT) FROM surf GROUP BY slot

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import maps as ops
-from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, write_and_read
+from ludex.operators.creators import insert_creator_placeholders
+from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, store_placeholders, write_and_read
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table
 
@@ -86,10 +87,17 @@ def creator_candidates_from_maps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.creator_candidates(accepted_payloads_of(spark, folder))
 
 
-def creator_placeholders_from_maps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Placeholders for owners of refreshed maps who are not stored creators."""
-    return ops.new_creators_from_maps(ops.creator_candidates(accepted_payloads_of(spark, folder)),
-                                      read_table(spark, folder, "creators"), as_of_column(as_of))
+def creator_placeholders_from_maps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                                   out: str | None = None) -> DataFrame:
+    """Placeholders for owners of refreshed maps who are not stored; they are inserted into ``creators``.
+
+    The next creators table is written under ``out`` (a new folder when not given).
+    """
+    creators = read_table(spark, folder, "creators")
+    new = ops.new_creators_from_maps(ops.creator_candidates(accepted_payloads_of(spark, folder)), creators,
+                                     as_of_column(as_of))
+    return store_placeholders(spark, "creators", creators, new, insert_creator_placeholders,
+                              out or output_dir(spark, "creator_placeholders"))
 
 
 def stored_maps_for_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +121,6 @@ def map_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     next maps table, and the creators table with placeholders for unknown owners.
     Returns the changelog read back.
     """
-    from ludex.operators.creators import insert_creator_placeholders
-
     ts = as_of_column(as_of)
     base = out or output_dir(spark, "map_refresh")
     maps = read_table(spark, folder, "maps")

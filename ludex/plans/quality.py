@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.bodies import json_array
 from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import creators as cops
 from ludex.operators import links as lops
@@ -35,14 +36,16 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and cycle: processed, updated, changed, deleted, new, known, not found and failed counts.
 
-    * map_refresh, per bulk-lookup cycle: payload elements processed; accepted
-      elements of stored (known, updated) or unstored (new) maps; changelog rows;
-      elements reporting an error (not found); failed responses.
-    * profile_refresh, per 10-minute slot: fetches; ok fetches of stored creators
-      (updated); changelog rows against the running state; 404s (deleted and
-      not found); failed fetches.
-    * catalog_discovery, per 10-minute slot: creators with a chain; links of stored
-      maps (known) and of unstored maps (new); failed pages.
+    Cycles are 10-minute slots.
+
+    * map_refresh: payload elements processed; accepted elements of stored (known,
+      updated) or unstored (new) maps; changelog rows; elements reporting an error
+      (not found); responses that failed or hold no JSON array.
+    * profile_refresh: fetches; ok fetches of stored creators not deleted before
+      (updated); changelog rows against the running state; creators deleted; 404s
+      (not found); failed fetches.
+    * catalog_discovery: creators with a chain; links of stored maps (known) and of
+      unstored maps (new); failed pages.
     """
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
@@ -53,16 +56,16 @@ def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     items = src.classify_map_payloads(src.map_payload_items(map_rows))
     accepted = src.accepted_map_payloads(map_rows)
     stored_codes = maps.select(F.col("code").alias("mnemonic"), F.lit(True).alias("stored"))
-    acc = accepted.join(stored_codes, "mnemonic", "left").groupBy(F.col("cycle_ts").alias("cycle")).agg(
+    acc = accepted.join(stored_codes, "mnemonic", "left").groupBy(floor_to_minutes("cycle_ts").alias("cycle")).agg(
         F.count_if(F.coalesce("stored", F.lit(False))).alias("known"),
         F.count_if(F.col("stored").isNull()).alias("new"))
-    proc = items.groupBy(F.col("cycle_ts").alias("cycle")).agg(
+    proc = items.groupBy(floor_to_minutes("cycle_ts").alias("cycle")).agg(
         F.count(F.lit(1)).alias("processed"), F.count_if(F.col("reason") == "error").alias("not_found"))
-    failed = map_rows.where(F.col("status") != 200).groupBy(F.col("cycle_ts").alias("cycle")).agg(
+    failed = map_rows.where((F.col("status") != 200) | json_array("body").isNull()).groupBy(floor_to_minutes("cycle_ts").alias("cycle")).agg(
         F.count(F.lit(1)).alias("failed"))
-    changed = mops.sequential_map_changelog(maps, accepted).groupBy(F.col("timestamp").alias("cycle")).agg(
+    changed = mops.sequential_map_changelog(maps, accepted).groupBy(floor_to_minutes("timestamp").alias("cycle")).agg(
         F.count(F.lit(1)).alias("changed"))
-    cycles = map_rows.select(F.col("cycle_ts").alias("cycle")).distinct()
+    cycles = map_rows.select(floor_to_minutes("cycle_ts").alias("cycle")).distinct()
     m = (cycles.join(proc, "cycle", "left").join(acc, "cycle", "left").join(failed, "cycle", "left")
          .join(changed, "cycle", "left"))
     map_out = m.select(F.lit("map_refresh").alias("pipeline"), "cycle",
@@ -77,17 +80,21 @@ def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     stored_ids = creators.select(F.col("id").alias("creator_id"), F.lit(True).alias("stored"))
     p = outcomes.join(stored_ids, "creator_id", "left").groupBy(slot).agg(
         F.count(F.lit(1)).alias("processed"),
-        F.count_if((F.col("outcome") == "ok") & F.coalesce("stored", F.lit(False))).alias("updated"),
-        F.count_if((F.col("outcome") == "not_found") & F.coalesce("stored", F.lit(False))).alias("deleted"),
         F.count_if((F.col("outcome") == "ok") & F.col("stored").isNull()).alias("new"),
         F.count_if(F.col("outcome") == "not_found").alias("not_found"),
         F.count_if(F.col("outcome").isin("error", "empty")).alias("failed"),
     )
     pch = cops.changelog_rows(cops.sequential_pairs(creators, outcomes)).groupBy(
         floor_to_minutes("timestamp").alias("cycle")).agg(F.count(F.lit(1)).alias("changed"))
-    prof_out = p.join(pch, "cycle", "left").select(
-        F.lit("profile_refresh").alias("pipeline"), "cycle", "processed", "updated",
-        F.coalesce("changed", zero).alias("changed"), "deleted", "new", F.col("updated").alias("known"),
+    updated = cops.live_fetches(creators, outcomes).where(F.col("outcome") == "ok").groupBy(slot).agg(
+        F.count(F.lit(1)).alias("updated"))
+    deleted = cops.deletions(creators, outcomes).groupBy(floor_to_minutes("deleted_at").alias("cycle")).agg(
+        F.count(F.lit(1)).alias("deleted"))
+    counted = p.join(pch, "cycle", "left").join(updated, "cycle", "left").join(deleted, "cycle", "left")
+    prof_out = counted.select(
+        F.lit("profile_refresh").alias("pipeline"), "cycle", "processed", F.coalesce("updated", zero).alias("updated"),
+        F.coalesce("changed", zero).alias("changed"), F.coalesce("deleted", zero).alias("deleted"), "new",
+        F.coalesce("updated", zero).alias("known"),
         "not_found", "failed")
 
     # catalog discovery

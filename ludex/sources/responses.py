@@ -132,12 +132,13 @@ def creator_page_chains(responses: DataFrame) -> DataFrame:
     Columns: cycle_ts, creator_id, page, seq, link_ord, item_ord, linkCode, mnemonic,
     globalCCU, lastActivatedDate.
     """
+    # Bodies are parsed where they are read; one shuffle by chain carries only the links.
+    landed = Window.partitionBy("cycle_ts", "creator_id").orderBy("page", "seq")
     pages = (
         responses.where(F.col("page") >= 0)
-        .groupBy("cycle_ts", "creator_id", "page")
-        .agg(F.min(F.struct("seq", "status", "body")).alias("r"))
-        .select("cycle_ts", "creator_id", "page", F.col("r.seq").alias("seq"), F.col("r.status").alias("status"),
-                json_object(F.col("r.body"), CREATOR_PAGE_TYPE).alias("p"))
+        .select("cycle_ts", "creator_id", "page", "seq", "status", json_object(F.col("body"), CREATOR_PAGE_TYPE).alias("p"))
+        .select("*", F.lag("page").over(landed).alias("page_before"))
+        .where(F.col("page_before").isNull() | (F.col("page_before") != F.col("page")))
     )
     n_links = F.coalesce(F.size(F.col("p.links")), F.lit(0))
     ok = (F.col("status") == 200) & F.col("p").isNotNull() & (n_links > 0)

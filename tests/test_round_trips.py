@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
-from ludex.plans import discovery, maps, quality
+from ludex.plans import creators, discovery, maps, quality
 from tests import compare
 
 
@@ -54,8 +54,11 @@ def test_outcome_counters_match_direct_counts(spark, sf001):
     for slot, n, not_found in profile:
         r = out[("profile_refresh", slot)]
         assert (r.processed, r.not_found) == (n, not_found)
+    gone = sum(r.deleted for (pipeline, _), r in out.items() if pipeline == "profile_refresh")
+    assert gone == creators.deleted_creators(spark, sf001).count()
     bulk = con.execute("""
-        SELECT cycle_ts AT TIME ZONE 'UTC', count(*) FILTER (WHERE status <> 200),
+        SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AT TIME ZONE 'UTC',
+               count(*) FILTER (WHERE status <> 200 OR NOT coalesce(json_valid(body) AND json_type(body) = 'ARRAY', false)),
                sum(CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
                         THEN json_array_length(body) ELSE 0 END)
         FROM map_responses GROUP BY 1""").fetchall()
