@@ -81,9 +81,10 @@ class Lattice:
                 node = children[node][b]
             if node and (self.piece[node] < 0 or pieces.byte[spelling[0]] == self.piece[node]):
                 self.piece[node] = i
-        self.next = np.zeros((len(children), 256), np.int32)
+        following = np.zeros((len(children), 256), np.int32)
         for node, own in enumerate(children):
-            self.next[node, list(own)] = list(own.values())
+            following[node, list(own)] = list(own.values())
+        self.next = following.ravel()
         self.piece = np.array(self.piece, np.int32)
         self.weight = pieces.weight
 
@@ -98,19 +99,21 @@ class Lattice:
         at, node, depth = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), 0
         source, target, piece = [], [], []
         while len(at):
-            node = self.next[node, data[at + depth]]
+            node = self.next.take((node << 8) + data.take(at + depth))
             depth += 1
-            found = self.piece[node]
+            found = self.piece.take(node)
             hit = found >= 0
             source.append(at[hit]), target.append(at[hit] + depth), piece.append(found[hit])
-            more = (node > 0) & (at + depth < end[at])
+            more = (node > 0) & (at + depth < end.take(at))
             at, node = at[more], node[more]
         # Longest pieces first: they tend to be the likeliest, and draws look at edges in this order.
         source, target, piece = (np.concatenate(x[::-1]) for x in (source, target, piece))
-        left = end[source] - source  # bytes to the word's end: shorter rests are solved first
-        order = np.lexsort((source, left))
-        source, target, piece, left = source[order], target[order], piece[order], left[order]
-        value, future = self.weight[piece], np.zeros(n + 1)
+        order = np.argsort(source, kind="stable")
+        by_source = source[order], target[order], piece[order]
+        left = end[by_source[0]] - by_source[0]  # bytes to the word's end: shorter rests are solved first
+        solving = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        source, target, piece = (x[solving] for x in by_source)
+        left, value, future = left[solving], self.weight[piece], np.zeros(n + 1)
         future_at = np.where(target == end[source], n, target)
         cuts = np.r_[np.flatnonzero(np.diff(left, prepend=-1)), len(left)]
         for a, b in zip(cuts, cuts[1:]):
@@ -121,14 +124,14 @@ class Lattice:
             total = most + np.log(np.add.reduceat(np.exp(value[a:b] - np.repeat(most, size)), first))
             future[source[a:b][first]] = total
             value[a:b] -= np.repeat(total, size)
-        order = np.argsort(source, kind="stable")
-        self.target = np.where(target == end[source], -1, target)[order].astype(np.int32)  # -1: the word is complete
-        self.edge_piece, self.log_chance = piece[order], value[order]
-        self.first = np.r_[0, np.cumsum(np.bincount(source, minlength=n))].astype(np.int32)
+        self.source, target, self.edge_piece = by_source
+        self.target = np.where(target == end[self.source], -1, target).astype(np.int32)  # -1: the word is complete
+        self.log_chance = np.empty_like(value)
+        self.log_chance[solving] = value
+        self.first = np.r_[0, np.cumsum(np.bincount(self.source, minlength=n))].astype(np.int32)
         upto = np.r_[0, np.cumsum(np.exp(self.log_chance))]
         self.within = (upto[1:] - np.repeat(upto[self.first[:-1]], np.diff(self.first))).astype(np.float32)
         self.within[self.first[1:] - 1] = np.inf  # rounding never runs into the next source's edges
-        self.source = source[order]
         self.alone = (self.first[1:] - self.first[:-1] == 1)[self.source]  # edges without an alternative
 
     def draw(self, start: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,14 +182,14 @@ def _split(texts: pa.Array):
     return data, start, np.r_[start[1:], len(data) - 8].astype(np.int64), np.searchsorted(start, np.r_[begin, len(data) - 8])
 
 
-def _open_nodes(lattice: Lattice, edges: np.ndarray, before: float, arrival: float, counter: np.ndarray):
-    """Arrival of everything that each step of a path could have been instead."""
+def _waits(lattice: Lattice, edges: np.ndarray, before: float, counter: np.ndarray):
+    """How long after its path everything arrives that each step could have been instead, as logarithms."""
     chance = lattice.log_chance[edges]
     prefix = before + np.cumsum(chance) - chance
     rest = np.log(np.maximum(-np.expm1(np.minimum(chance, 0)), 1e-300))
     wait = np.log(-np.log(_uniform(counter))) - prefix - rest
     wait[lattice.alone[edges]] = np.inf  # the only piece there is
-    return np.logaddexp(arrival, wait)
+    return wait
 
 
 def sample_text(lattice: Lattice, first: np.ndarray, seed: int, samples: int, path: np.ndarray, lengths: np.ndarray):
@@ -202,9 +205,9 @@ def sample_text(lattice: Lattice, first: np.ndarray, seed: int, samples: int, pa
     def settle(edges, word_of, since, before, arrival):
         turn = np.uint64(len(found) + 1)
         counter = mix(key + turn * np.uint64(0x51ED2701)) + np.arange(len(edges) - since, dtype=np.uint64)
-        waits = _open_nodes(lattice, edges[since:], before, arrival, counter)
+        waits = _waits(lattice, edges[since:], before, counter)
         for k in np.argpartition(waits, min(samples, len(waits) - 1))[: samples + 1] if len(waits) else ():
-            nodes.append((float(waits[k]), len(found), since + int(k), (int(edges[since + k]),)))
+            nodes.append((float(np.logaddexp(arrival, waits[k])), len(found), since + int(k), (int(edges[since + k]),)))
         found.append((edges, word_of, float(before + lattice.log_chance[edges[since:]].sum())))
 
     settle(path, word_of, 0, 0.0, arrival)
