@@ -127,7 +127,7 @@ class Lattice:
         self.source, target, self.edge_piece = by_source
         self.target = np.where(target == end[self.source], -1, target).astype(np.int32)  # -1: the word is complete
         self.log_chance = np.empty_like(value)
-        self.log_chance[solving] = value
+        self.log_chance[solving] = np.rint(value * 2**26) / 2**26  # sums are exact, in any order and batch
         self.first = np.r_[0, np.cumsum(np.bincount(self.source, minlength=n))].astype(np.int32)
         upto = np.r_[0, np.cumsum(np.exp(self.log_chance))]
         self.within = (upto[1:] - np.repeat(upto[self.first[:-1]], np.diff(self.first))).astype(np.float32)
@@ -182,61 +182,129 @@ def _split(texts: pa.Array):
     return data, start, np.r_[start[1:], len(data) - 8].astype(np.int64), np.searchsorted(start, np.r_[begin, len(data) - 8])
 
 
-def _waits(lattice: Lattice, edges: np.ndarray, before: float, counter: np.ndarray):
-    """How long after its path everything arrives that each step could have been instead, as logarithms."""
-    chance = lattice.log_chance[edges]
-    prefix = before + np.cumsum(chance) - chance
-    rest = np.log(np.maximum(-np.expm1(np.minimum(chance, 0)), 1e-300))
-    wait = np.log(-np.log(_uniform(counter))) - prefix - rest
-    wait[lattice.alone[edges]] = np.inf  # the only piece there is
-    return wait
+def _spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Indices of all spans, one span after another."""
+    return np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
 
 
-def sample_text(lattice: Lattice, first: np.ndarray, seed: int, samples: int, path: np.ndarray, lengths: np.ndarray):
-    """Distinct segmentations of one text: (edges, log-probability, inclusion chance), best first.
+def _earliest(times: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's earliest time and its index; infinite for groups without one.  ``group`` is sorted."""
+    least, index = np.full(groups, np.inf), np.zeros(groups, np.int64)
+    if len(group):
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        least[group[first]] = np.minimum.reduceat(times, first)
+        hits = np.flatnonzero(times == least[group])[::-1]
+        index[group[hits]] = hits
+    return least, index
 
-    ``first`` has the lattice position of every word, ``path`` the first segmentation drawn.
+
+def _gumbel_wait(counter: np.ndarray) -> np.ndarray:
+    """Logarithms of exponential waiting times, one per counter."""
+    return np.log(-np.log(_uniform(counter)))
+
+
+class _Open(NamedTuple):
+    """Open nodes, one per text: everything that one step of a path could have been instead."""
+
+    arrival: np.ndarray  # infinite where a text has none
+    path: np.ndarray  # index of the path
+    step: np.ndarray
+    out: np.ndarray  # edges ruled out there, -1 for none
+
+
+def sample_texts(lattice: Lattice, word: np.ndarray, text_at: np.ndarray, seed: np.ndarray, samples: int):
+    """Distinct segmentations of non-empty texts: (text, rank, edges, lengths, log-probability, inclusion chance).
+
+    ``word`` has the lattice position of every word and ``text_at`` the first word of each text.  Every
+    round finds the next-best segmentation of all texts at once.
     """
-    key = np.array([seed], np.uint64)
-    arrival = float(np.log(-np.log(_uniform(key + np.uint64(1))))[0])
-    word_of = np.repeat(np.arange(len(first)), lengths)
-    found, nodes = [], []  # open nodes: arrival, path, step, edges ruled out there
-
-    def settle(edges, word_of, since, before, arrival):
-        turn = np.uint64(len(found) + 1)
-        counter = mix(key + turn * np.uint64(0x51ED2701)) + np.arange(len(edges) - since, dtype=np.uint64)
-        waits = _waits(lattice, edges[since:], before, counter)
-        for k in np.argpartition(waits, min(samples, len(waits) - 1))[: samples + 1] if len(waits) else ():
-            nodes.append((float(np.logaddexp(arrival, waits[k])), len(found), since + int(k), (int(edges[since + k]),)))
-        found.append((edges, word_of, float(before + lattice.log_chance[edges[since:]].sum())))
-
-    settle(path, word_of, 0, 0.0, arrival)
-    while len(found) < samples and nodes:
-        best = min(nodes)
-        if best[0] == np.inf:
+    n, last = len(seed), text_at[1:]
+    key = mix(seed)
+    who, rank = np.arange(n), np.zeros(n, np.int64)  # text and rank of every path found
+    edges, word_of = np.zeros(0, np.int32), np.zeros(0, np.int64)  # of all paths, one after another
+    begin, size, total = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    texts, ranks, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+    arrival, since, head = _gumbel_wait(seed + np.uint64(1)), np.zeros(n, np.int64), np.zeros(0, np.int32)
+    origin, pick, from_word, go_on = np.zeros(n, np.int64), None, text_at[:-1], np.full(n, -1)
+    for turn in range(samples):
+        # Draw the rest of each path: from inside a word where its last piece ended there, and all later words.
+        words = last[who] - from_word
+        at = _spans(from_word, words)
+        start = word[at]
+        inside = go_on >= 0
+        start[(np.cumsum(words) - words)[inside]] = go_on[inside]
+        place = at - np.repeat(text_at[who], words)
+        fresh, count = lattice.draw(start, np.repeat(mix(key[who] + np.uint64(turn)), words) + place.astype(np.uint64) * np.uint64(1 << 20))
+        upto = np.r_[0, np.cumsum(count)][np.r_[0, np.cumsum(words)]]
+        more = np.diff(upto)
+        # Put it behind the steps shared with the path it leaves.
+        length, shared = since + more, np.maximum(since - 1, 0)
+        own = np.cumsum(length) - length
+        path, path_word = np.empty(length.sum(), np.int32), np.empty(length.sum(), np.int64)
+        if turn:
+            old, new = _spans(begin[origin], shared), _spans(own, shared)
+            path[new], path_word[new] = edges[old], word_of[old]
+            path[own + shared], path_word[own + shared] = pick, head
+        new = _spans(own + since, more)
+        path[new], path_word[new] = fresh, np.repeat(at, count)
+        chance = np.r_[0, np.cumsum(lattice.log_chance[path])]
+        # Open the best nodes that can still matter: one per segmentation to come, and one to bound what is left.
+        choice = new[~lattice.alone[fresh]]
+        group = np.repeat(np.arange(len(who)), more)[~lattice.alone[fresh]]
+        step = choice - own[group]
+        its = lattice.log_chance[path[choice]]
+        waits = _gumbel_wait(mix(key[who] + np.uint64(turn + (1 << 16)))[group] + step.astype(np.uint64))
+        waits -= chance[choice] - chance[own[group]] + np.log(-np.expm1(np.minimum(its, -1e-9)))
+        for _ in range(samples - turn):
+            least, index = _earliest(waits, group, len(who))
+            node = _Open(np.full(n, np.inf), np.zeros(n, np.int64), np.zeros(n, np.int64), np.full((n, samples), -1))
+            some = np.flatnonzero(least < np.inf)
+            index = index[some]
+            node.arrival[who[some]] = np.logaddexp(arrival[some], least[some])
+            node.path[who[some]] = len(begin) + some
+            node.step[who[some]] = step[index]
+            node.out[who[some], 0] = path[choice[index]]
+            waits[index] = np.inf
+            nodes.append(node)
+        begin, size = np.r_[begin, len(edges) + own], np.r_[size, length]
+        total = np.r_[total, chance[own + length] - chance[own]]
+        edges, word_of = np.r_[edges, path], np.r_[word_of, path_word]
+        texts, ranks = np.r_[texts, who], np.r_[ranks, np.full(len(who), turn)]
+        # The earliest open node of a text holds its next segmentation.
+        arrivals = np.stack([node.arrival for node in nodes])
+        best, bound = arrivals.argmin(axis=0), arrivals.min(axis=0)
+        who = np.flatnonzero(bound < np.inf)
+        if turn == samples - 1 or not len(who):
             break
-        nodes.remove(best)
-        arrival, origin, step, out = best
-        edges, word_of, _ = found[origin]
-        turn = np.uint64(len(found) + 1)
-        place = lattice.source[edges[step]]
-        options = np.array([e for e in range(lattice.first[place], lattice.first[place + 1]) if e not in out])
-        chances = np.exp(lattice.log_chance[options])
-        draw = _uniform(key + turn * np.array([0x2545F491, 0x3C6EF372], np.uint64))
-        pick = int(options[min(np.searchsorted(np.cumsum(chances), draw[0] * chances.sum()), len(options) - 1)])
-        before = float(lattice.log_chance[edges[:step]].sum())
-        rest = chances.sum() - np.exp(lattice.log_chance[pick])
-        if len(options) > 1 and rest > 0:
-            nodes.append((float(np.logaddexp(arrival, np.log(-np.log(draw[1])) - before - np.log(rest))), origin, step, (*out, pick)))
-        word = word_of[step]
-        go_on = lattice.target[pick]
-        starts = np.r_[go_on, first[word + 1 :]] if go_on >= 0 else first[word + 1 :]
-        words = np.arange(len(first) - len(starts), len(first))
-        more, count = lattice.draw(starts, mix(key + turn * np.uint64(0x6A09E667)) + words.astype(np.uint64) * np.uint64(1 << 20))
-        settle(np.r_[edges[:step], pick, more], np.r_[word_of[: step + 1], np.repeat(words, count)], step + 1,
-               before + float(lattice.log_chance[pick]), arrival)
-    bound = min(nodes)[0] if nodes else np.inf
-    return [(edges, chance, float(-np.expm1(-np.exp(min(chance + bound, 50.0))))) for edges, _, chance in found]
+        best, arrival = best[who], bound[who]
+        origin, shared, out = (np.stack([node[k] for node in nodes])[best, who] for k in (1, 2, 3))
+        for k, node in enumerate(nodes):
+            node.arrival[who[best == k]] = np.inf
+        instead = edges[begin[origin] + shared]
+        head = word_of[begin[origin] + shared]
+        source = lattice.source[instead]
+        options = lattice.first[source + 1] - lattice.first[source]
+        edge, group = _spans(lattice.first[source], options), np.repeat(np.arange(len(who)), options)
+        kept = ~(edge[:, None] == out[group]).any(axis=1)
+        edge, group = edge[kept], group[kept]
+        noise = mix(key[who] + np.uint64(turn + (2 << 16)))
+        index = _earliest(_gumbel_wait(noise[group] + edge.astype(np.uint64) - lattice.first[source][group].astype(np.uint64)) - lattice.log_chance[edge], group, len(who))[1]
+        pick = edge[index]
+        # What is left of the node stays open, without the piece just picked.
+        left = np.exp(lattice.log_chance[edge])
+        left[index] = 0
+        left = np.bincount(group, left, len(who))
+        some = np.flatnonzero(left > 0)
+        log_chance = np.r_[0, np.cumsum(lattice.log_chance[edges])]
+        before = log_chance[begin[origin] + shared] - log_chance[begin[origin]]
+        node = _Open(np.full(n, np.inf), np.zeros(n, np.int64), np.zeros(n, np.int64), np.full((n, samples), -1))
+        node.arrival[who[some]] = np.logaddexp(arrival[some], _gumbel_wait(noise[some] - np.uint64(1)) - before[some] - np.log(left[some]))
+        node.path[who], node.step[who] = origin, shared
+        node.out[who] = np.c_[pick, out[:, :-1]]
+        nodes.append(node)
+        since, go_on = shared + 1, lattice.target[pick]
+        from_word = head + (go_on < 0)
+    return texts, ranks, edges, size, total, -np.expm1(-np.exp(np.minimum(total + bound[texts], 50.0)))
 
 
 def sample_segmentations(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,20 +325,14 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES
                 lattice.build(data[spread], ends)
             word = (ends - length)[same]
             seeds = part.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
-            place = np.arange(len(word)) - np.repeat(text_at[:-1], np.diff(text_at))
-            own = np.repeat(mix(seeds), np.diff(text_at)) + place.astype(np.uint64) * np.uint64(1 << 20)
-            edges, count = lattice.draw(word, own) if len(word) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-            upto = np.r_[0, np.cumsum(count)]
-            row, rank, ids, chance, inclusion = [], [], [], [], []
-            for i, (a, b) in enumerate(zip(text_at, text_at[1:])):
-                drawn = [(np.zeros(0, np.int64), 0.0, 1.0)] if a == b else sample_text(
-                    lattice, word[a:b], int(seeds[i]), samples, edges[upto[a] : upto[b]], count[a:b])
-                for k, (path, p, q) in enumerate(drawn):
-                    row.append(i), rank.append(k), chance.append(p), inclusion.append(q)
-                    ids.append(lattice.edge_piece[path] if len(path) else np.zeros(0, np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in ids])], pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(row)), pa.array(rank, pa.int32()), lists, pa.array(chance), pa.array(inclusion)],
-                                             ["key", "rank", "pieces", "log_probability", "inclusion"])
+            filled, empty = np.flatnonzero(np.diff(text_at)), np.flatnonzero(np.diff(text_at) == 0)
+            text, rank, edges, size, chance, inclusion = sample_texts(lattice, word, np.r_[text_at[filled], len(word)], seeds[filled], samples) if len(filled) else [np.zeros(0, np.int64)] * 6
+            none = np.zeros(len(empty), np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.r_[size, none])], pa.int32()), pa.array(lattice.edge_piece[edges] if len(edges) else edges, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key").take(pa.array(np.r_[filled[text], empty])), pa.array(np.r_[rank, none], pa.int32()), lists,
+                 pa.array(np.r_[chance, none], pa.float64()), pa.array(np.r_[inclusion, none + 1], pa.float64())],
+                ["key", "rank", "pieces", "log_probability", "inclusion"])
 
     key = docs.schema[key_col].dataType.simpleString()
     return docs.select(F.col(key_col).alias("key"), F.xxhash64(key_col).alias("seed"), F.col(text_col).alias("text")).mapInArrow(

@@ -134,6 +134,24 @@ def test_first_samples_follow_the_lattice(spark):
         assert abs(n / 4000 - math.exp(chance)) < 0.04
 
 
+def test_second_samples_follow_what_is_left(spark):
+    """After a first draw a, b comes second with chance p(b) / (1 - p(a)), and inclusion chances make sums unbiased."""
+    pieces = subword_sampling.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subword_sampling.MODEL))
+    n = 20_000
+    rows = subword_sampling.sample_segmentations(spark.range(n).select(F.col("id").alias("doc_id"), F.lit("an ox").alias("text")), pieces, 3).collect()
+    chance = {tuple(r["pieces"]): math.exp(r["log_probability"]) for r in rows}
+    drawn = {(r["key"], r["rank"]): tuple(r["pieces"]) for r in rows}
+    seconds = Counter((drawn[k, 0], drawn[k, 1]) for k in range(n))
+    thirds = Counter((drawn[k, 0], drawn[k, 1], drawn[k, 2]) for k in range(n))
+    for a, b in seconds:
+        wanted = n * chance[a] * chance[b] / (1 - chance[a])
+        assert abs(seconds[a, b] - wanted) <= 5 * wanted**0.5 + 4
+    for (a, b, c), seen in thirds.items():
+        wanted = n * chance[a] * chance[b] / (1 - chance[a]) * chance[c] / (1 - chance[a] - chance[b])
+        assert abs(seen - wanted) <= 5 * wanted**0.5 + 4
+    assert abs(sum(math.exp(r["log_probability"]) / r["inclusion"] for r in rows) / n - 1) < 0.03
+
+
 def test_languages_are_told_apart_and_letterless_texts_are_not(spark, docs, nothing):
     a = [" ".join(_draw.choices(["the", "and", "with", "house"], k=30)) for _ in range(60)]
     b = [" ".join(_draw.choices(["und", "für", "haus", "nicht"], k=30)) for _ in range(60)]
