@@ -35,7 +35,7 @@ def quarantine(responses: DataFrame, table_name: str, shape: str, usable_statuse
         .when(typed.isNull(), F.lit("wrong_shape"))
     )
     return (
-        responses.dropDuplicates(["seq"])
-        .select(F.lit(table_name).alias("table_name"), "seq", "cycle_ts", "status", reason.alias("reason"))
+        responses.select(F.lit(table_name).alias("table_name"), "seq", "cycle_ts", "status", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
+        .dropDuplicates(["seq"])
     )

@@ -186,10 +186,10 @@ def ccu_cycle_totals(rows: DataFrame, links: DataFrame, readings: DataFrame, min
     """Per slot: creators with any response, links seen in chains, readings kept and page errors."""
     from ludex.functions.bodies import CREATOR_PAGE_TYPE, json_object
 
-    responses = rows.dropDuplicates(["seq"])
     ok = (F.col("status") == 200) & json_object(F.col("body"), CREATOR_PAGE_TYPE).isNotNull()
-    per_slot = responses.select(floor_to_minutes("cycle_ts", minutes).alias("slot"), "creator_id",
-                                F.coalesce(ok, F.lit(False)).alias("ok")).groupBy("slot").agg(
+    responses = rows.select("seq", floor_to_minutes("cycle_ts", minutes).alias("slot"), "creator_id",
+                            F.coalesce(ok, F.lit(False)).alias("ok")).dropDuplicates(["seq"])
+    per_slot = responses.groupBy("slot").agg(
         F.count_distinct("creator_id").alias("creators"), F.count_if(~F.col("ok")).alias("errors"))
     seen = links.groupBy(floor_to_minutes("cycle_ts", minutes).alias("slot")).agg(F.count(F.lit(1)).alias("maps_seen"))
     kept = readings.groupBy(F.col("timestamp").alias("slot")).agg(F.count(F.lit(1)).alias("readings"))

@@ -168,7 +168,7 @@ def catalog_discovery_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     rows = read_table(spark, folder, "creator_page_responses")
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
-    chains = src.creator_page_chains(rows)
+    chains = stage(spark, src.creator_page_chains(rows), base, "page_links")
     placeholders = write_and_read(spark, ops.new_maps_from_creators(chains, maps, creators, ts),
                                   f"{base}/map_placeholders")
     write_and_read(spark, ops.insert_map_placeholders(maps, placeholders), f"{base}/maps")

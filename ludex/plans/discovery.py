@@ -57,6 +57,25 @@ class _Inputs:
         return self.positions.join(listed, ["slot", "surface", "panel"], "left_semi")
 
 
+class _Replay:
+    """Replay of every landed slot.
+
+    Page chains, panel completions and the positions of filled panels are staged once under
+    ``base``; events, states and metrics all start from them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, **limits):
+        base = base or output_dir(spark, "ranking_replay")
+        self.inputs = i = _Inputs(spark, folder, stop_on_empty=True, staging=base, **limits)
+        self.completions = stage(spark, i.completions(), base, "completions")
+        self.positions = stage(spark, i.positions.join(ops.filled_completions(self.completions),
+                                                       ["slot", "surface", "panel"], "left_semi"), base, "positions")
+        self.events, self.state = ops.replay_panel_cycles(i.state, self.positions, self.completions)
+
+    def summaries(self) -> DataFrame:
+        return ops.discovery_summary(self.state, self.inputs.surface_ords)
+
+
 def panel_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per storefront panel per ranking slot, with display defaults."""
     return _Inputs(spark, folder).catalog
@@ -106,14 +125,11 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     """
     ts = as_of_column(as_of)
     base = out or output_dir(spark, "discovery_tracker")
-    i = _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels, staging=base)
-    completions = stage(spark, i.completions(), base, "completions")
-    positions = stage(spark, i.positions.join(ops.filled_completions(completions), ["slot", "surface", "panel"],
-                                              "left_semi"), base, "positions")
-    events, next_state = ops.replay_panel_cycles(i.state, positions, completions)
-    log = append_log(spark, events, f"{base}/discovery_events")
-    state = write_and_read(spark, next_state, f"{base}/discovery_current")
-    write_and_read(spark, ops.placement_history(i.state, positions, completions), f"{base}/placements_by_cycle",
+    replay = _Replay(spark, folder, base, max_pages=max_pages, max_panels=max_panels)
+    i, positions = replay.inputs, replay.positions
+    log = append_log(spark, replay.events, f"{base}/discovery_events")
+    state = write_and_read(spark, replay.state, f"{base}/discovery_current")
+    write_and_read(spark, ops.placement_history(i.state, positions, replay.completions), f"{base}/placements_by_cycle",
                    ["cycle"], written_partitions_only=True)
     maps = read_table(spark, folder, "maps")
     creators = read_table(spark, folder, "creators")
@@ -134,32 +150,23 @@ def tracker_events(spark: SparkSession, folder: str, max_pages: int = MAX_PAGES,
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """ADDED, REMOVED and MOVED counts per ranking slot of the whole tracker replay."""
-    return ops.event_type_counts(tracker_events(spark, folder))
-
-
-def _next_state(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder, stop_on_empty=True).replay()[1]
+    return ops.event_type_counts(_Replay(spark, folder).events)
 
 
 def placement_state(spark: SparkSession, folder: str) -> DataFrame:
     """The placement table after every landed complete slot; written as the next stored state."""
-    path = output_dir(spark, "discovery_current")
-    return write_and_read(spark, _next_state(spark, folder), path)
+    return write_and_read(spark, _Replay(spark, folder).state, output_dir(spark, "discovery_current"))
 
 
 def discovery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per featured map over the next placement state: surfaces, first surface and best position."""
-    i = _Inputs(spark, folder, stop_on_empty=True)
-    _, state = i.replay()
-    return ops.discovery_summary(state, i.surface_ords)
+    return _Replay(spark, folder).summaries()
 
 
 def map_summary_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stored maps with discovery summaries written in; maps that left become not featured."""
-    i = _Inputs(spark, folder, stop_on_empty=True)
-    _, state = i.replay()
     maps = read_table(spark, folder, "maps")
-    patched = ops.patch_map_summaries(maps, ops.discovery_summary(state, i.surface_ords), as_of_column(as_of))
+    patched = ops.patch_map_summaries(maps, _Replay(spark, folder).summaries(), as_of_column(as_of))
     out = write_and_read(spark, patched, output_dir(spark, "maps"))
     s = F.col("discovery_summary")
     return out.select("code", s.is_featured.alias("is_featured"), s.surface_count.alias("surface_count"),
@@ -200,11 +207,9 @@ def discovery_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def discovery_history_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per stored map: in discovery now, ADDED events in 7 days, best position ever, first and last seen."""
-    i = _Inputs(spark, folder, stop_on_empty=True)
-    events, state = i.replay()
-    placed = i.positions.join(ops.filled_completions(i.completions()), ["slot", "surface", "panel"], "left_semi")
-    return ops.discovery_history_metrics(read_table(spark, folder, "maps"), events, state, i.state, placed,
-                                         as_of_column(as_of))
+    replay = _Replay(spark, folder)
+    return ops.discovery_history_metrics(read_table(spark, folder, "maps"), replay.events, replay.state,
+                                         replay.inputs.state, replay.positions, as_of_column(as_of))
 
 
 # ---------------------------------------------------------------------------

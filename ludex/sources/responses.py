@@ -172,15 +172,12 @@ def creator_page_chains(responses: DataFrame) -> DataFrame:
 
 def creator_page_heads(responses: DataFrame) -> DataFrame:
     """Page 0 of each (cycle_ts, creator_id) chain (lowest seq) with an ``ok`` flag."""
-    head = (
+    ok = (F.col("status") == 200) & json_object(F.col("body"), CREATOR_PAGE_TYPE).isNotNull()
+    return (
         responses.where(F.col("page") == 0)
+        .select("cycle_ts", "creator_id", "seq", F.coalesce(ok, F.lit(False)).alias("ok"))
         .groupBy("cycle_ts", "creator_id")
-        .agg(F.min(F.struct("seq", "status", "body")).alias("r"))
-    )
-    p = json_object(F.col("r.body"), CREATOR_PAGE_TYPE)
-    return head.select(
-        "cycle_ts", "creator_id",
-        F.coalesce((F.col("r.status") == 200) & p.isNotNull(), F.lit(False)).alias("ok"),
+        .agg(F.min_by("ok", "seq").alias("ok"))
     )
 
 

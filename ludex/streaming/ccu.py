@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ludex.functions.timegrid import MICROS_PER_MINUTE
 from ludex.operators.timeseries import READING_COLUMNS, snapshot_readings
 from ludex.sources.responses import creator_page_chains
-from ludex.streaming.common import landed_stream, read_batch_rows, store_batch_by_slot, write_batch_rows
+from ludex.streaming.common import landed_stream, read_batch_rows, read_slots, store_batch_by_slot, write_batch_rows
 
 KEY = ["creator_id", "map_id", "timestamp"]
 
@@ -37,8 +37,7 @@ def ccu_batch(spark: SparkSession, out: str):
             return
         mine, slots = stored_rows
         touched = mine.select("cycle_ts", "creator_id").distinct()
-        seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
-                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
+        seen = read_slots(spark, f"{out}/responses", slots, batch_id)
         chains = creator_page_chains(seen.join(touched, ["cycle_ts", "creator_id"], "left_semi"))
         readings = snapshot_readings(chains).select(*READING_COLUMNS)
         stored = read_batch_rows(spark, f"{out}/readings", batch_id - 1)

@@ -89,20 +89,30 @@ def read_batch_rows(spark: SparkSession, root: str, up_to: int | None = None) ->
     return df if up_to is None else df.where(F.col("batch_id") <= up_to)
 
 
+def store_batch(spark: SparkSession, responses: DataFrame, root: str, batch_id: int) -> DataFrame | None:
+    """Store a micro-batch in a folder of its own and read it back; None for an empty one.
+
+    Later steps start from the stored rows, so they don't rerun the streaming plan.
+    """
+    mine = spark.read.schema(responses.schema).parquet(write_version(responses, root, batch_id))
+    return None if mine.isEmpty() else mine
+
+
+def read_slots(spark: SparkSession, root: str, slots: list[int], up_to: int) -> DataFrame:
+    """Responses of ``slots`` stored by batches ``<= up_to``; other slots' folders are not even listed."""
+    rows = spark.read.option("basePath", root).parquet(*[f"{root}/slot_min={slot}" for slot in slots])
+    return rows.where(F.col("batch_id") <= up_to).drop("batch_id", "slot_min")
+
+
 def store_batch_by_slot(spark: SparkSession, responses: DataFrame, root: str, batch_id: int, minutes: int = 10):
-    """Store a micro-batch of responses partitioned by slot and read this batch back.
+    """Store a micro-batch of responses, also partitioned by slot under ``root`` for :func:`read_slots`.
 
-    Returns ``(rows, slots)``: this batch's stored rows (so later steps do not rerun
-    the streaming plan) and its slots as epoch minutes, or None for an empty batch.
-    The slot list is small: responses land at most a few slots late.
+    Returns ``(rows, slots)``: this batch's stored rows and its slots as epoch minutes, or None for a
+    batch without a slot.  The slot list is small: responses land at most a few slots late.
     """
     slot_min = (F.unix_micros(floor_to_minutes("cycle_ts", minutes)) / F.lit(MICROS_PER_MINUTE)).cast("bigint")
-    write_batch_rows(spark, responses.withColumn("slot_min", slot_min), root, batch_id, partition_by=["slot_min"])
-    mine = read_batch_rows(spark, root)
+    mine = store_batch(spark, responses.withColumn("slot_min", slot_min).where("slot_min IS NOT NULL"), f"{root}_by_batch", batch_id)
     if mine is None:
         return None
-    mine = mine.where(F.col("batch_id") == F.lit(batch_id))
-    slots = [r[0] for r in mine.select("slot_min").distinct().collect()]
-    if not slots:
-        return None
-    return mine.drop("batch_id", "slot_min"), slots
+    write_batch_rows(spark, mine, root, batch_id, partition_by=["slot_min"])
+    return mine.drop("slot_min"), [r[0] for r in mine.select("slot_min").distinct().collect()]

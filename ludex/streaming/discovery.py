@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import discovery as ops
+from ludex.operators.creators import insert_creator_placeholders, insert_map_placeholders
+from ludex.plans.common import write_and_read
 from ludex.sources import responses as src
 from ludex.streaming.common import (
-    landed_stream, read_batch_rows, read_latest, store_batch_by_slot, write_batch_rows, write_version,
+    landed_stream, read_latest, read_slots, store_batch_by_slot, write_batch_rows, write_version,
 )
 
 
-def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored_maps: DataFrame):
-    """``foreachBatch`` function; ``stored_state`` and ``stored_maps`` seed the first batch."""
+def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored_maps: DataFrame,
+                  stored_creators: DataFrame | None = None, payloads: DataFrame | None = None):
+    """``foreachBatch`` function; the stored tables seed the first batch.
+
+    Unknown featured maps are inserted into ``maps``.  With ``stored_creators`` and ``payloads`` (latest
+    accepted payload per map) their unknown owners are inserted into ``creators`` too.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["kind", "seq"]), f"{out}/responses", batch_id)
         if stored_rows is None:
             return
         responses, slots = stored_rows
-        seen = (read_batch_rows(spark, f"{out}/responses", batch_id)
-                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min"))
+        seen = read_slots(spark, f"{out}/responses", slots, batch_id)
         list_rows = seen.where(F.col("kind") == "list").drop("kind")
         page_rows = seen.where(F.col("kind") == "page").drop("kind")
 
@@ -66,6 +72,13 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
 
         as_of = responses.agg(F.max(floor_to_minutes("cycle_ts"))).first()[0]
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
+        placed = positions.join(ops.filled_completions(completions), ["slot", "surface", "panel"], "left_semi")
+        new_maps = write_and_read(spark, ops.new_maps_from_placements(placed, maps), f"{out}/map_placeholders/v={batch_id}")
+        if stored_creators is not None and payloads is not None:
+            creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
+            owners = ops.new_owners_of_maps(new_maps, payloads, creators, F.lit(as_of).cast("timestamp"))
+            write_version(insert_creator_placeholders(creators, owners), f"{out}/creators", batch_id)
+        maps = insert_map_placeholders(maps, new_maps)
         summaries = ops.discovery_summary(spark.read.parquet(state_path), spark.read.parquet(ords_path))
         write_version(ops.patch_map_summaries(maps, summaries, F.lit(as_of).cast("timestamp")), f"{out}/maps",
                       batch_id)
@@ -75,12 +88,13 @@ def tracker_batch(spark: SparkSession, out: str, stored_state: DataFrame, stored
 
 def start_discovery_tracker_stream(spark: SparkSession, lists_landing: str, pages_landing: str, out: str,
                                    checkpoint: str, stored_state: DataFrame, stored_maps: DataFrame,
-                                   max_files_per_trigger: int | None = None):
+                                   max_files_per_trigger: int | None = None, stored_creators: DataFrame | None = None,
+                                   payloads: DataFrame | None = None):
     """Start the tracker over two landing folders (panel lists and panel pages), ``availableNow``."""
     lists = landed_stream(spark, lists_landing, max_files_per_trigger, "landed_lists").withColumn("kind", F.lit("list"))
     pages = landed_stream(spark, pages_landing, max_files_per_trigger, "landed_pages").withColumn("kind", F.lit("page"))
     return (lists.unionByName(pages).writeStream
-            .foreachBatch(tracker_batch(spark, out, stored_state, stored_maps))
+            .foreachBatch(tracker_batch(spark, out, stored_state, stored_maps, stored_creators, payloads))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

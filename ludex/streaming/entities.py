@@ -2,7 +2,7 @@
 
 The three jobs share the stored ``maps`` and ``creators`` tables; each writes its
 next version of them per micro-batch (``v=<batch_id>``) and appends its logs
-keyed by batch id.  Each micro-batch is stored once (partitioned by slot) and read
+keyed by batch id.  Each micro-batch is stored once and read
 back, so the later steps do not rerun the streaming plan.  Run them one after another with ``availableNow``.
 """
 
@@ -15,7 +15,7 @@ from ludex.operators import creators as cops
 from ludex.operators import maps as mops
 from ludex.sources import responses as src
 from ludex.streaming.common import (
-    landed_stream, read_batch_rows, read_latest, store_batch_by_slot, write_batch_rows, write_version,
+    landed_stream, read_batch_rows, read_latest, read_slots, store_batch, store_batch_by_slot, write_batch_rows, write_version,
 )
 
 
@@ -29,10 +29,9 @@ def map_refresh_batch(spark: SparkSession, out: str, stored_maps: DataFrame, sto
     """Per batch: changelog against the current maps, upsert of the latest payloads, owner placeholders."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
-        if stored_rows is None:
+        responses = store_batch(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if responses is None:
             return
-        responses, _ = stored_rows
         as_of = _batch_time(responses)
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
         creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
@@ -50,10 +49,9 @@ def profile_refresh_batch(spark: SparkSession, out: str, stored_creators: DataFr
     """Per batch: merge, changelog and follower history against the running state; 404 deletions."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stored_rows = store_batch_by_slot(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
-        if stored_rows is None:
+        responses = store_batch(spark, batch.dropDuplicates(["seq"]), f"{out}/responses", batch_id)
+        if responses is None:
             return
-        responses, _ = stored_rows
         as_of = _batch_time(responses)
         creators = read_latest(spark, f"{out}/creators", batch_id, stored_creators)
         outcomes = src.profile_outcomes(responses)
@@ -87,8 +85,7 @@ def catalog_discovery_batch(spark: SparkSession, out: str, stored_maps: DataFram
         responses, slots = stored_rows
         as_of = _batch_time(responses)
         touched = responses.select("cycle_ts", "creator_id").distinct()
-        rows = (read_batch_rows(spark, f"{out}/responses", batch_id)
-                .where(F.col("slot_min").isin(slots)).drop("batch_id", "slot_min")
+        rows = (read_slots(spark, f"{out}/responses", slots, batch_id)
                 .join(touched, ["cycle_ts", "creator_id"], "left_semi"))
         chains = src.creator_page_chains(rows)
         maps = read_latest(spark, f"{out}/maps", batch_id, stored_maps)
