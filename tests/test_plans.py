@@ -45,8 +45,9 @@ def test_month_filter_prunes_partitions(spark, sf001):
 
 def test_rolling_window_reaches_the_reader(spark, sf001):
     text = plan_text(timeseries.rolling_ccu_metrics(spark, sf001))
-    assert "PushedFilters: [IsNotNull(timestamp), In(month" in text
-    assert "GreaterThan(timestamp" in text and "LessThanOrEqual(timestamp" in text
+    # By time alone: stored month labels can disagree with their readings' times.
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp" in text and "LessThanOrEqual(timestamp" in text
+    assert "month" not in text.split("PushedFilters: [IsNotNull(timestamp)")[1].splitlines()[0]
 
 
 def test_series_reads_only_needed_columns(spark, sf001):
