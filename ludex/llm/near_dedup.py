@@ -4,6 +4,7 @@ Every distinct shingle set gets a MinHash signature.  A forest of sorted orders
 brings similar sets together: each tree sorts by another rotation of the signature, and sets whose
 longest common prefix reaches the base depth are compared.  Where many sets share a prefix, only a
 window of neighbours in the sorted order is, so the depth adapts to the density of each region.
+A link between two texts can be missed there, the more so the more different texts share the prefix.
 Signatures merely nominate groups; links are confirmed on the full shingle sets, and linked sets are
 joined into components.
 
