@@ -2,9 +2,10 @@
 
 Every distinct shingle set gets a MinHash signature.  A forest of sorted orders of the signatures
 brings similar sets together: each tree sorts by another rotation of the signature, and sets whose
-longest common prefix reaches the base depth are compared.  Where many sets share a prefix, only a
-window of neighbours in the sorted order is, so the depth adapts to the density of each region.
-A link between two texts can be missed there, the more so the more different texts share the prefix.
+longest common prefix reaches the base depth are compared.  Where more sets share a prefix than fit a
+window, windows of neighbours in the sorted order come first and join most copies.  The sets of such
+dense regions are then compared once more by their rarest shingles: two sets that are similar enough
+share at least one of those, so no link depends on the order.
 Signatures merely nominate groups; links are confirmed on the full shingle sets, and linked sets are
 joined into components.
 
@@ -38,8 +39,9 @@ DEPTH = 3  # values that neighbours must share at least
 VALUES = TREES * STEP
 #: Signatures that agree in so much less than the similarity sought are not confirmed: 5 standard deviations.
 MARGIN = 0.2
-WINDOW = 2048  # neighbours compared at once in a dense region
+WINDOW = 2048  # sets compared at once
 WINDOW_SHINGLES = 4_000_000
+COUNTERS = 1 << 20  # for the frequencies of shingles in dense regions
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,14 +97,19 @@ class _Sets:
         self.root[np.isin(self.root, roots)] = roots[0]
 
 
-def _nominate(least_agreement: float):
-    """From rows sorted by (tree, key, order): groups of neighbours whose signatures agree enough."""
+def _nominate(least_agreement: float, region_cols: list[str], known: str, window: float, window_shingles: float):
+    """From rows sorted by region: groups of sets whose signatures agree enough and that differ in ``known``.
+
+    A region with more sets or shingles than a window holds is compared in overlapping windows.
+    """
 
     def compare(rows: list) -> pa.RecordBatch | None:
         values = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), VALUES)
+        names: dict = {}
+        own = np.array([names.setdefault(r[5], len(names)) for r in rows])
         sets = _Sets(len(rows))
         for i in range(len(rows) - 1):
-            near = np.flatnonzero(np.count_nonzero(values[i + 1 :] == values[i], axis=1) >= least_agreement * VALUES)
+            near = np.flatnonzero((np.count_nonzero(values[i + 1 :] == values[i], axis=1) >= least_agreement * VALUES) & (own[i + 1 :] != own[i]))
             if len(near):
                 sets.join(i, near + i + 1)
         roots, size = np.unique(sets.root, return_counts=True)
@@ -118,23 +125,84 @@ def _nominate(least_agreement: float):
     def scan(batches):
         region, rows, shingles = None, [], 0
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("tree", "key", "digest", "ordered", "row", "n")]
-            for r in zip(*columns):
-                full = len(rows) >= WINDOW or shingles + r[5] > WINDOW_SHINGLES
-                if r[:2] != region or full:
+            regions = zip(*[batch.column(c).to_pylist() for c in region_cols])
+            columns = [batch.column(c).to_pylist() for c in ("n", "digest", "ordered", "row", known)]
+            for r in zip(regions, *columns):
+                full = len(rows) >= window or shingles + r[1] > window_shingles
+                if r[0] != region or full:
                     if len(rows) > 1 and (found := compare(rows)):
                         yield found
-                    rows = rows[len(rows) // 2 :] if r[:2] == region else []  # a dense region's windows overlap
-                    shingles = sum(x[5] for x in rows)
-                region = r[:2]
+                    rows = rows[len(rows) // 2 :] if r[0] == region else []  # a dense region's windows overlap
+                    shingles = sum(x[1] for x in rows)
+                region = r[0]
                 rows.append(r)
-                shingles += r[5]
+                shingles += r[1]
         if len(rows) > 1 and (found := compare(rows)):
             yield found
 
     return scan
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequencies(size: int):
+    """Partial counts of the shingles of all sets, one row per counter and task."""
+
+    def count(batches):
+        seen = np.zeros(COUNTERS, np.int64)
+        for part in slices(batches, "text"):
+            for own in shingle_sets(part.column("text"), size):
+                np.add.at(seen, _counters(own), 1)
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["counter", "n"])
+
+    return count
+
+
+def _rarest(size: int, similarity: float, frequency: np.ndarray):
+    """So many of each set's rarest shingles that two sets which are similar enough share one of them."""
+    percent = round(similarity * 100)
+
+    def pick(batches):
+        for part in slices(batches, "text"):
+            shingles, rows, roots, sizes = [np.zeros(0, np.uint64)], [], [], []
+            for own, wanted in zip(shingle_sets(part.column("text"), size), part.column("wanted").to_pylist()):
+                digest = _digest(own)
+                for w in wanted:
+                    if w["digest"] == digest:
+                        least = -(-percent * len(own) // 100)  # shingles in common with any set that is similar enough
+                        shingles.append(own[np.lexsort((own, frequency[_counters(own)]))[: len(own) - least + 1]])
+                        n = len(shingles[-1])
+                        rows += [w["row"]] * n
+                        roots += [w["root"]] * n
+                        sizes += [len(own)] * n
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(rows, pa.int64()), pa.array(roots, pa.binary()), pa.array(sizes, pa.int64())],
+                                             ["shingle", "row", "root", "n"])
+
+    return pick
+
+
+def _cells(held: DataFrame, window: int, window_shingles: int) -> DataFrame:
+    """Rows that share a shingle, dealt to cells (shingle, i, j) in which any two of different roots meet.
+
+    The sets of a shingle are cut into blocks of half a window, those of its commonest root apart from the
+    others; every two blocks make a cell, except two of the commonest root.  Shingles of one root alone go.
+    """
+    blocks = lambda n, shingles: F.greatest(F.ceil(n * 2 / window), F.ceil(shingles * 2 / window_shingles), F.lit(1)).cast("int")
+    roots = held.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
+    most = F.struct("sets", "size", "root")
+    regions = (roots.groupBy("shingle").agg(F.max(most).alias("main"), F.sum("sets").alias("sets"), F.sum("size").alias("size"), F.count("*").alias("roots"))
+               .where("roots > 1").select("shingle", F.col("main.root").alias("main"), blocks(F.col("main.sets"), F.col("main.size")).alias("inner"),
+                                          blocks(F.col("sets") - F.col("main.sets"), F.col("size") - F.col("main.size")).alias("outer")))
+    draw, is_main = F.xxhash64("row"), F.col("root") == F.col("main")
+    block = F.when(is_main, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer")).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_main, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    return (held.join(regions, "shingle").select("shingle", "row", "root", block.alias("block"), F.explode(others).alias("other")).where("block <> other")
+            .select("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "root"))
+
+
 def _confirm(similarity: float):
     """Links between the sets of one group that join all that are similar enough."""
     percent = round(similarity * 100)
@@ -169,8 +237,11 @@ def _confirm(similarity: float):
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_shingles and component, the smallest id linked with it."""
+                    id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, window_shingles: int = WINDOW_SHINGLES) -> DataFrame:
+    """One row per document: id, n_shingles and component, the smallest id linked with it.
+
+    ``window`` and ``window_shingles`` bound what a task compares at once, not what is found.
+    """
     base = output_dir(spark, "near_dedup")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -184,8 +255,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE, s
         F.col("tree").cast("int"), "key", cut.alias("ordered"), "digest", "row", "n")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = orders.repartitionByRange(partitions, "tree", "key", "ordered").sortWithinPartitions("tree", "key", "ordered")
-    groups = write_and_read(spark, ranged.mapInArrow(_nominate(similarity - MARGIN), "group long, row long, digest binary").distinct(), f"{base}/groups")
-    wanted = groups.join(distinct.select("row", "id"), "row").groupBy("id").agg(F.collect_set(F.struct("digest", "group")).alias("wanted"))
+    pairs, found_in = similarity - MARGIN, "group long, row long, digest binary"
+    near = ranged.mapInArrow(_nominate(pairs, ["tree", "key"], "row", window, window_shingles), found_in)
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """Texts with what is wanted of them; equal ids can bring other texts along."""
+        return docs.join(wanted.withColumnRenamed("id", "wanted_id"), F.col("id").eqNullSafe(F.col("wanted_id"))).select("text", "wanted")
 
     def cut_sets(batches):
         for part in slices(batches, "text"):
@@ -194,9 +269,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE, s
             group, digest, own = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(group, pa.int64()), pa.array(digest, pa.binary()), pa.array(own, pa.binary())], ["group", "digest", "shingles"])
 
-    texts = docs.join(wanted.withColumnRenamed("id", "wanted_id"), F.col("id").eqNullSafe(F.col("wanted_id"))).select("text", "wanted")
-    links = texts.mapInArrow(cut_sets, "group long, digest binary, shingles binary").groupBy("group").applyInArrow(_confirm(similarity), "a binary, b binary")
+    def links_in(nominated: DataFrame, name: str) -> DataFrame:
+        groups = write_and_read(spark, nominated.distinct(), f"{base}/{name}_groups")
+        wanted = groups.join(distinct.select("row", "id"), "row").groupBy("id").agg(F.collect_set(F.struct("digest", "group")).alias("wanted"))
+        sets = texts_of(wanted).mapInArrow(cut_sets, "group long, digest binary, shingles binary")
+        return write_and_read(spark, sets.groupBy("group").applyInArrow(_confirm(similarity), "a binary, b binary"), f"{base}/{name}_links")
+
+    links = links_in(near, "near")
     roots = connected_components(spark, links)
+    dense = write_and_read(spark, orders.groupBy("tree", "key").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
+                           .where((F.col("sets") > window) | (F.col("size") > window_shingles)).select("tree", "key"), f"{base}/dense")
+    if not dense.isEmpty():
+        rows = orders.join(dense, ["tree", "key"], "left_semi").select("row").distinct()
+        members = distinct.join(rows, "row", "left_semi").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+        texts = texts_of(write_and_read(spark, members.groupBy("id").agg(F.collect_list(F.struct("digest", "row", F.coalesce("root", "digest").alias("root"))).alias("wanted")), f"{base}/members"))
+        counted = texts.select("text").mapInArrow(_frequencies(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
+        frequency = np.zeros(COUNTERS, np.int64)
+        frequency[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+        held = write_and_read(spark, texts.mapInArrow(_rarest(size, similarity, frequency), "shingle long, row long, root binary, n long"), f"{base}/rarest")
+        cells = _cells(held, window, window_shingles).join(distinct.select("row", "digest", "n", F.col("signature").alias("ordered")), "row")
+        cell = ["shingle", "i", "j"]
+        rest = cells.repartition(partitions, *cell).sortWithinPartitions(*cell).mapInArrow(_nominate(pairs, cell, "root", float("inf"), float("inf")), found_in)
+        roots = connected_components(spark, links.union(links_in(rest, "rest")))
     linked = distinct.select("digest", "id").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     linked = linked.select("digest", "id", F.coalesce("root", "digest").alias("root"))
     least = linked.groupBy("root").agg(F.min("id").alias("component"))

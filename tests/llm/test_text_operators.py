@@ -100,6 +100,20 @@ def test_near_duplicates_equal_an_exact_join(spark, docs, nothing):
     assert near_dedup.near_duplicates(spark, nothing).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_the_window(spark):
+    """Pairs at similarity 0.8 among texts that are nearly as much alike, far more than a window holds."""
+    draw = random.Random(3)
+    fresh = lambda n: [f"w{draw.randrange(1 << 40)}" for _ in range(n)]
+    common, texts = fresh(173), []
+    for _ in range(150):
+        own = fresh(31)
+        texts += [common + own, common + own[:9] + fresh(22)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for limits in ({"window": 8}, {"window_shingles": 1600}, {}):
+        got = {r["id"]: r["component"] for r in near_dedup.near_duplicates(spark, docs, **limits).collect()}
+        assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_language_model_counts_and_normalisation(spark, docs, nothing):
     rows = docs.select(F.col("doc_id").alias("id"), "text", (F.coalesce("doc_id", F.lit(0)) % 5 == 2).alias("held_out"))
     cut = lambda t: re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + [None]
