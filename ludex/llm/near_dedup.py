@@ -10,7 +10,7 @@ Signatures merely nominate groups; links are confirmed on the full shingle sets,
 joined into components.
 
 Texts with equal shingle sets are reduced to one before any comparison.  Orders are range-partitioned,
-so even a region with a third of all rows spreads over many tasks.
+so even a region with a third of all rows spreads over many tasks, while one that fits a window stays whole.
 
 Defined cases: a text without words, or null, has an empty set and is linked with nothing; one with
 fewer words than a shingle has the whole sequence as its set; rows that repeat an id or a text each
@@ -254,7 +254,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE, s
     orders = distinct.select("digest", "row", "n", "signature", F.posexplode("keys").alias("tree", "key")).select(
         F.col("tree").cast("int"), "key", cut.alias("ordered"), "digest", "row", "n")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = orders.repartitionByRange(partitions, "tree", "key", "ordered").sortWithinPartitions("tree", "key", "ordered")
+    dense = write_and_read(spark, orders.groupBy("tree", "key").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
+                           .where((F.col("sets") > window) | (F.col("size") > window_shingles)).select("tree", "key"), f"{base}/dense")
+    # Only dense regions are spread over partitions; the sets of any other have one range key, so they stay together.
+    spread = F.when(F.col("dense"), F.col("ordered"))
+    ranged = (orders.join(dense.withColumn("dense", F.lit(True)), ["tree", "key"], "left")
+              .repartitionByRange(partitions, "tree", "key", spread).sortWithinPartitions("tree", "key", "ordered"))
     pairs, found_in = similarity - MARGIN, "group long, row long, digest binary"
     near = ranged.mapInArrow(_nominate(pairs, ["tree", "key"], "row", window, window_shingles), found_in)
 
@@ -277,8 +282,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE, s
 
     links = links_in(near, "near")
     roots = connected_components(spark, links)
-    dense = write_and_read(spark, orders.groupBy("tree", "key").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
-                           .where((F.col("sets") > window) | (F.col("size") > window_shingles)).select("tree", "key"), f"{base}/dense")
     if not dense.isEmpty():
         rows = orders.join(dense, ["tree", "key"], "left_semi").select("row").distinct()
         members = distinct.join(rows, "row", "left_semi").join(roots.withColumnRenamed("node", "digest"), "digest", "left")

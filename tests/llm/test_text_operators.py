@@ -114,6 +114,16 @@ def test_near_duplicates_do_not_depend_on_the_window(spark):
         assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_two_near_copies_are_linked_over_many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        docs = spark.createDataFrame([(1, BASE), (2, BASE + " more")], "doc_id long, text string")
+        assert {r["component"] for r in near_dedup.near_duplicates(spark, docs).collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_language_model_counts_and_normalisation(spark, docs, nothing):
     rows = docs.select(F.col("doc_id").alias("id"), "text", (F.coalesce("doc_id", F.lit(0)) % 5 == 2).alias("held_out"))
     cut = lambda t: re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + [None]
