@@ -227,3 +227,14 @@ def test_every_participant_gets_a_perspective(spark):
     ann = got[1, "ann"]
     assert [ann["text"][s["start"] : s["end"]] for s in ann["learn"]] == ["hi<|im_end|>", "<|im_end|>"]
     assert "user name=bo\nyes" in ann["text"] and ann["n_turns"] == 4
+
+
+def test_long_dialogues_keep_system_turns_and_participants_in_every_part(spark):
+    # An invented dialogue.
+    turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bo", "yes"), (1, 3, "bo", "so"), (1, 4, "system", "alone"), (1, None, "cy", "late")]
+    found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=2).collect()
+    got = {(r["part"], r["speaker"]): r for r in found}
+    assert len(found) == 12 and set(got) == {(part, who) for part in (0, 1, 2, None) for who in ("ann", "bo", "cy")}
+    said = {part: re.findall(r"\n(\w+)<", got[part, "ann"]["text"]) for part in (0, 1, 2, None)}
+    assert said == {0: ["rules", "hi"], 1: ["rules", "yes", "so"], 2: ["rules", "alone"], None: ["rules", "alone", "late"]}
+    assert not got[1, "ann"]["learn"] and len(got[1, "bo"]["learn"]) == 2
