@@ -24,9 +24,13 @@ from ludex.plans.common import output_dir, write_and_read
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language can be told."""
+    """Documents that can have a language: all but texts without a letter and those told to be like ones labelled ``und``.
+
+    A low score rejects nothing, as clean short texts have one too; without any label every text with a letter stays.
+    """
     found = predict_languages(docs, fit_languages(docs), carry=docs.columns)
-    return found.where(found[found.columns[-1]]["name"] != UNKNOWN).select(*docs.columns)
+    language = found[found.columns[-1]]
+    return found.where((language["name"] != UNKNOWN) | (language["score"] == 0)).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ludex.llm import chat, decontaminate, exact_dedup, language_id, line_dedup, lm_score, near_dedup, sharding, subword_sampling, text_quality
 
 SCHEMA = "doc_id long, text string, lang string, row string, found string"  # the last two clash with internal names
@@ -187,6 +188,12 @@ def test_languages_are_told_apart_and_letterless_texts_are_not(spark, docs, noth
     assert language_id.predict_languages(nothing, language_id.fit_languages(nothing)).count() == 0
 
 
+def test_texts_with_a_letter_stay_without_labels(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, "123 !?", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
 def test_quality_orders_grades(spark, nothing):
     good, poor = [prose(30) for _ in range(150)], [prose(15) + " !!! " * 9 for _ in range(150)]
     bad = [prose(20) + " grobword " + prose(9) for _ in range(150)]  # stands for an insult
