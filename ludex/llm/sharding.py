@@ -56,15 +56,19 @@ def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int
     return result
 
 
-def write_shards(sharded: DataFrame, path: str, shard_col: str = "shard") -> None:
-    """Write every shard as a folder of its own with one file."""
+def write_shards(spark: SparkSession, sharded: DataFrame, path: str, shard_col: str = "shard") -> DataFrame:
+    """Write every shard as a folder of its own with one file; return the rows read back, with ``shard_col`` as the shard's name."""
     part = free_name(sharded, "part")
     named = sharded.withColumn(part, F.concat(F.lit("s"), F.col(shard_col)["name"])).drop(shard_col)
-    named.repartition(part).write.partitionBy(part).parquet(path)
+    stored = write_and_read(spark, named.repartition(part), path, partition_by=[part], mode="errorifexists")
+    return stored.withColumn(shard_col, F.substring(part, 2, 60)).drop(part)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document, with the shard's size."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return assign_shards(spark, docs, F.col("n_bytes")).select(
-        "doc_id", "n_bytes", F.col("shard.name").alias("shard"), F.col("shard.bytes").alias("shard_bytes"), F.col("shard.rows").alias("shard_rows"))
+    """Write all documents in shards; return the shard of every stored document, with the shard's size."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sharded = assign_shards(spark, docs, F.octet_length("text"))
+    stored = write_shards(spark, sharded, output_dir(spark, "document_shards"), sharded.columns[-1])
+    rows = stored.select("doc_id", F.octet_length("text").alias("n_bytes"), F.col(sharded.columns[-1]).alias("shard"))
+    sizes = rows.groupBy("shard").agg(F.coalesce(F.sum(F.col("n_bytes").cast("long")), F.lit(0)).alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return rows.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")

@@ -226,6 +226,18 @@ def test_shards_fit_their_limit_and_hold_every_row(spark, docs, nothing):
     assert sharding.assign_shards(spark, nothing, F.octet_length("text")).count() == 0
 
 
+def test_written_shards_give_every_row_back(spark, docs, nothing, tmp_path):
+    for rows, name in ((docs, "some"), (nothing, "none")):
+        sharded = sharding.assign_shards(spark, rows, F.octet_length("text"), limit=5000)
+        stored = sharding.write_shards(spark, sharded, str(tmp_path / name))
+        want = sharded.withColumn("shard", F.col("shard.name")).collect()
+        assert sorted(map(str, stored.collect())) == sorted(map(str, want)) and len(want) == rows.count()
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.document_shards(spark, str(tmp_path)).collect()
+    size = sum(len((t or "").encode()) for _, t, *_ in ROWS)
+    assert len(found) == len(ROWS) and {(r["shard"], r["shard_bytes"], r["shard_rows"]) for r in found} == {("", size, len(ROWS))}
+
+
 def test_every_participant_gets_a_perspective(spark):
     # An invented dialogue.
     turns = [(1, 2, "cy", "bye <|im_end|>"), (1, 0, "ann", "hi"), (1, 1, "bo", "yes"), (1, 1, "bo", "yes"), (1, 3, "ann", None), (2, 0, "system", "alone"), (3, None, None, "x")]
