@@ -185,7 +185,7 @@ class Alignment(NamedTuple):
 
 
 def _word_starts(data: np.ndarray, text_start: np.ndarray) -> np.ndarray:
-    """Where texts begin and where a space follows a character that is no white space.
+    """Where texts begin and where a space follows a character that is no white space, but for a text's last.
 
     After a non-ASCII character only those of two bytes from U+00C0 on count, none of which is white space.
     """
@@ -193,6 +193,7 @@ def _word_starts(data: np.ndarray, text_start: np.ndarray) -> np.ndarray:
     word = np.where(before < 128, (before > 32) & (before < 127), (lead > 194) & (lead < 224))
     starts = np.zeros(len(data), bool)
     starts[2:] = (data[2:] == 32) & word
+    starts[np.append(text_start[1:], len(data)) - 1] = False
     starts[text_start] = True
     return np.flatnonzero(starts)
 
