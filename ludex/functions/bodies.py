@@ -51,6 +51,8 @@ MAP_PAYLOAD_FIELDS = [
     "moderationStatus", "discoveryIntent", "linkState", "metadata", "error",
 ]
 
+END_OF_BODY = "end of body"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -59,11 +61,12 @@ def _col(c) -> Column:
 def parse_json(body) -> Column:
     """VARIANT of a JSON text, NULL when the text is NULL, empty or malformed.
 
-    The text is parsed as the only element of an array, because the parser alone
-    ignores whatever follows the first value.
+    The parser alone ignores whatever follows the first value.  So the text is parsed as
+    the first element of an array with a second one after it: only a text that is one
+    whole value leaves that mark in its place.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{END_OF_BODY}"]')))
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == END_OF_BODY, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def variant_as(v, type_ddl: str, path: str = "$") -> Column:

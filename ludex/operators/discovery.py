@@ -187,6 +187,54 @@ def placement_history(state: DataFrame, positions: DataFrame, completions: DataF
     return by_cycle.join(completions.select(F.col("slot").alias("cycle")), "cycle", "left_semi")
 
 
+def placement_intervals(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per unbroken stretch in which a placement stands at one position.
+
+    ``valid_from`` is NULL where ``stored`` already had it there, ``valid_to`` and ``ended_by``
+    (``MOVED`` or ``REMOVED``) while it still stands.  Every event of a placement ends the stretch
+    before it, so a stretch needs no copy of the table per slot and no second diff.
+    """
+    w = Window.partitionBy(*PLACEMENT_KEY).orderBy("valid_from")  # NULL comes first
+    changes = (
+        stored.select(*PLACEMENT_KEY, "position", F.lit(None).cast("timestamp").alias("valid_from"), F.lit("STORED").alias("event_type"))
+        .unionByName(events.select(*PLACEMENT_KEY, "position", F.col("timestamp").alias("valid_from"), "event_type"))
+        .select("*", F.lead("valid_from").over(w).alias("valid_to"), F.lead("event_type").over(w).alias("ended_by"))
+    )
+    return changes.where(F.col("event_type") != "REMOVED").select(
+        *PLACEMENT_KEY, F.col("position").cast("int").alias("position"), "valid_from", "valid_to", "ended_by")
+
+
+def placements_at(history: DataFrame, moment) -> DataFrame:
+    """The placements of :func:`placement_intervals` that stood after the slot ``moment``."""
+    began = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return history.where(began & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).select(*PLACEMENT_KEY, "position")
+
+
+def discovery_entries(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """(map_id, entered_at): slots before which a map had no placement anywhere and after which it has one.
+
+    Counts a map's placements over time from its events, so moves between panels, surfaces or
+    regions in one slot are no entry.
+    """
+    step = F.when(F.col("event_type") == "ADDED", 1).when(F.col("event_type") == "REMOVED", -1).otherwise(0)
+    changes = events.groupBy("map_id", F.col("timestamp").alias("entered_at")).agg(F.sum(step).alias("change")).unionByName(
+        stored.groupBy("map_id").agg(F.count("*").alias("change")).withColumn("entered_at", F.lit(None).cast("timestamp")))
+    after = F.sum("change").over(Window.partitionBy("map_id").orderBy("entered_at").rowsBetween(Window.unboundedPreceding, 0))
+    return changes.select("map_id", "entered_at", "change", after.alias("after")).where(
+        F.col("entered_at").isNotNull() & (F.col("after") > 0) & (F.col("after") == F.col("change"))).select("map_id", "entered_at")
+
+
+def last_placements(stored: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every placement ever held, as it was last written; nothing is ever removed.
+
+    ``positions`` (with ``slot``) overwrite ``stored`` placements, later slots earlier ones.
+    """
+    written = F.struct("slot", F.col("position").cast("int").alias("position"), "last_updated")
+    rows = (stored.select(*PLACEMENT_KEY, "position", "last_updated", F.lit(None).cast("timestamp").alias("slot"))
+            .unionByName(positions.select(*PLACEMENT_KEY, "position", F.col("slot").alias("last_updated"), "slot")))
+    return with_placement_id(rows.groupBy(*PLACEMENT_KEY).agg(F.max(written).alias("r")).select(*PLACEMENT_KEY, "r.position", "r.last_updated"))
+
+
 def first_complete_events(state: DataFrame, positions: DataFrame, coverage: DataFrame) -> DataFrame:
     """Events between the stored placements and each listed panel's first complete slot."""
     first = coverage.where(F.col("complete")).groupBy("surface", "panel").agg(F.min("slot").alias("slot"))

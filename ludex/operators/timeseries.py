@@ -106,6 +106,59 @@ def creator_daily_ccu(deduped: DataFrame) -> DataFrame:
         "creator_id", "day", "peak_total_ccu", "mean_total_ccu", "slots", "maps")
 
 
+def ccu_around(entries: DataFrame, deduped: DataFrame, length_micros: int = DAY) -> DataFrame:
+    """Readings and mean CCU of a map in the day before and the day from each of its ``entered_at`` on.
+
+    Each entry asks for the days (UTC) that its two windows touch, and readings meet it only there: a
+    reading is never paired with entries that are days away.  A reading counts in every window that
+    covers it; without readings the number is 0 and the mean NULL.
+    """
+    at, t = F.unix_micros("entered_at"), F.unix_micros("timestamp")
+    days = F.sequence(F.floor((at - length_micros) / length_micros), F.floor((at + length_micros - 1) / length_micros))
+    asked = entries.select("map_id", "entered_at", F.explode(days).alias("span"))
+    near = deduped.select("map_id", "timestamp", "ccu", F.floor(t / length_micros).alias("span")).join(asked, ["map_id", "span"])
+    before, after = (t < at) & (t >= at - length_micros), (t >= at) & (t < at + length_micros)
+    found = near.groupBy("map_id", "entered_at").agg(*[f.alias(f"{name}_{side}") for side, hit in (("before", before), ("after", after))
+                                                       for name, f in (("readings", F.count_if(hit)), ("avg", F.avg(F.when(hit, F.col("ccu")))))])
+    return entries.join(found, ["map_id", "entered_at"], "left").select(
+        "map_id", "entered_at", F.coalesce("readings_before", F.lit(0)).alias("readings_before"), "avg_before",
+        F.coalesce("readings_after", F.lit(0)).alias("readings_after"), "avg_after", F.try_divide("avg_after", "avg_before").alias("lift"))
+
+
+def zero_aware_averages(links: DataFrame, minutes: int = 10) -> DataFrame:
+    """Mean CCU per map over the slots in which it is known, empty ones included.
+
+    A slot is known when a counted link gives the map a count of 0 or more; the largest counts.  A map that
+    isn't listed, for instance behind a failed page, is unknown then and not taken for empty.
+    """
+    map_id = F.coalesce(blank_to_null(F.col("linkCode")), blank_to_null(F.col("mnemonic")))
+    slots = (links.where((F.col("globalCCU") >= 0) & map_id.isNotNull())
+             .groupBy(map_id.alias("map_id"), floor_to_minutes("cycle_ts", minutes).alias("slot")).agg(F.max("globalCCU").alias("ccu")))
+    return slots.groupBy("map_id").agg(
+        F.count("*").alias("known_slots"), F.count_if(F.col("ccu") == 0).alias("empty_slots"), F.avg("ccu").alias("avg_ccu"),
+        F.avg(F.when(F.col("ccu") > 0, F.col("ccu"))).alias("avg_active"))
+
+
+def genre_player_hours(deduped: DataFrame, genres: DataFrame, slots_per_hour: int = 6) -> DataFrame:
+    """Player-hours, share, maps and leading map per UTC day and genre; ``genres`` has map_id and genreLabels.
+
+    Readings are summed per map and day before labels are joined.  A map counts fully in each of its
+    genres, or under NULL without any; the day's total counts it once, so shares never add up to less than 1.
+    """
+    per_map = deduped.groupBy("map_id", utc_date(F.col("timestamp")).alias("day")).agg(F.sum("ccu").alias("ccu"))
+    labels = genres.select("map_id", F.array_distinct(F.array_compact("genreLabels")).alias("labels"))
+    own = F.when(F.size("labels") > 0, F.col("labels")).otherwise(F.array(F.lit(None).cast("string")))
+    # One more row per map and day, marked as the day's, carries the total.
+    spread = F.concat(F.transform(own, lambda g: F.struct(g.alias("genre"), F.lit(False).alias("whole"))),
+                      F.array(F.struct(F.lit(None).cast("string").alias("genre"), F.lit(True).alias("whole"))))
+    counted = per_map.join(labels, "map_id", "left").select("day", "map_id", "ccu", F.inline(spread)).groupBy("day", "whole", "genre").agg(
+        F.sum("ccu").alias("ccu"), F.count("*").alias("maps"), F.min(F.struct((-F.col("ccu")).alias("neg"), "map_id")).alias("top"))
+    total = F.max(F.when(F.col("whole"), F.col("ccu"))).over(Window.partitionBy("day"))
+    return counted.select("*", total.alias("total")).where(~F.col("whole")).select(
+        "day", "genre", (F.col("ccu") / slots_per_hour).alias("player_hours"), (F.col("ccu") / F.col("total")).alias("share"), "maps",
+        F.col("top.map_id").alias("top_map"))
+
+
 def rolling_metrics(maps: DataFrame, deduped: DataFrame, as_of: Column) -> DataFrame:
     """Current CCU, 24-hour peak and 24-hour, 7-day and 30-day means per stored map as of ``as_of``.
 

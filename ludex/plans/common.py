@@ -70,21 +70,30 @@ def append_log(spark: SparkSession, rows: DataFrame, path: str, time_col: str =
     """Append log rows that are not stored yet, partitioned by the slot of ``time_col``; return the whole log.
 
     A row counts as stored when its slot holds an equal one, so a replay adds nothing
-    and several runs can add to the same slot.
+    and several runs can add to the same slot.  Only the stored slots between the batch's
+    first and last are read; the batch is staged for that, so it is computed once.
     """
     from ludex.functions.timegrid import floor_to_minutes
 
     batch = rows.withColumn("cycle", floor_to_minutes(time_col, minutes))
     schema = batch.schema
     if path_exists(spark, path):
+        batch = stage(spark, batch, output_dir(spark, "log_batch"), "rows")
         key = F.xxhash64(*rows.columns).alias("row_hash")
-        stored = spark.read.schema(schema).parquet(path).select("cycle", key)
+        stored = touched_slots(spark.read.schema(schema).parquet(path), batch).select("cycle", key)
         batch = batch.select("*", key).join(stored, ["cycle", "row_hash"], "left_anti").select(*schema.names)
     # Rebalancing gathers small cycles and splits large ones.
     batch.hint("rebalance", "cycle").write.mode("append").partitionBy("cycle").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*rows.columns)
 
 
+def touched_slots(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of a log partitioned by ``cycle`` that lies between the first and last cycle of ``batch``."""
+    first, last = batch.agg(F.unix_micros(F.min("cycle")), F.unix_micros(F.max("cycle"))).first()
+    begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    return log.where(F.col("cycle").between(begin, end))
+
+
 def stage(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
     """Write an intermediate table under ``base/staging`` and return it read back.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import discovery as ops
 from ludex.operators.creators import insert_creator_placeholders, insert_map_placeholders
 from ludex.plans.common import (
@@ -17,15 +18,21 @@ from ludex.sources.tables import read_table, scan_current_snapshot, table_path
 MAX_PAGES = 2
 
 
-class _Inputs:
-    """Lazily built inputs of the ranking jobs for one folder of tables."""
+class RankingInputs:
+    """Lazily built inputs of the ranking jobs for one folder of tables.
+
+    A replay that goes on from an earlier one gives that one's ``state`` and reads only slots ``after`` its last.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stop_on_empty: bool = False, max_pages: int = MAX_PAGES,
-                 max_panels: int | None = None, staging: str | None = None):
+                 max_panels: int | None = None, staging: str | None = None, state: DataFrame | None = None, after=None):
         self.spark = spark
         self.folder = folder
         list_rows = read_table(spark, folder, "panel_list_responses")
         page_rows = read_table(spark, folder, "panel_page_responses")
+        self.surface_ords = ops.surface_order(list_rows, page_rows)
+        if after is not None:
+            list_rows, page_rows = (r.where(floor_to_minutes("cycle_ts") > after) for r in (list_rows, page_rows))
         self.lists = src.surface_lists(list_rows)
         self.listed = src.panel_catalog(list_rows)
         self.catalog = ops.cap_panels(self.listed, max_panels)
@@ -42,8 +49,7 @@ class _Inputs:
         self.coverage = ops.panel_region_coverage(self.catalog, self.completeness)
         self.deduped = ops.dedup_panel_items(self.items)
         self.positions = ops.assign_positions(self.deduped)
-        self.state = scan_current_snapshot(spark, table_path(folder, "discovery_current"))
-        self.surface_ords = ops.surface_order(list_rows, page_rows)
+        self.state = scan_current_snapshot(spark, table_path(folder, "discovery_current")) if state is None else state
 
     def completions(self) -> DataFrame:
         # Panels cut by the cap are still listed: only panels absent from the list complete empty.
@@ -57,7 +63,7 @@ class _Inputs:
         return self.positions.join(listed, ["slot", "surface", "panel"], "left_semi")
 
 
-class _Replay:
+class RankingReplay:
     """Replay of every landed slot.
 
     Page chains, panel completions and the positions of filled panels are staged once under
@@ -66,7 +72,7 @@ class _Replay:
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None, **limits):
         base = base or output_dir(spark, "ranking_replay")
-        self.inputs = i = _Inputs(spark, folder, stop_on_empty=True, staging=base, **limits)
+        self.inputs = i = RankingInputs(spark, folder, stop_on_empty=True, staging=base, **limits)
         self.completions = stage(spark, i.completions(), base, "completions")
         self.positions = stage(spark, i.positions.join(ops.filled_completions(self.completions),
                                                        ["slot", "surface", "panel"], "left_semi"), base, "positions")
@@ -78,7 +84,7 @@ class _Replay:
 
 def panel_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per storefront panel per ranking slot, with display defaults."""
-    return _Inputs(spark, folder).catalog
+    return RankingInputs(spark, folder).catalog
 
 
 def panel_items(spark: SparkSession, folder: str, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -90,23 +96,23 @@ def panel_items(spark: SparkSession, folder: str, max_pages: int = MAX_PAGES) ->
 
 def panel_item_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First item per map key in each panel and slot, across regions in region order."""
-    return _Inputs(spark, folder).deduped.select(
+    return RankingInputs(spark, folder).deduped.select(
         "slot", "surface", "panel", "item_key", "region", "page", "item_ord", "linkCode", "mnemonic")
 
 
 def panel_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-based ranking positions of deduplicated items, with gaps where playlists drop out."""
-    return _Inputs(spark, folder).positions.select("slot", "surface", "panel", "map_id", "region", "position")
+    return RankingInputs(spark, folder).positions.select("slot", "surface", "panel", "map_id", "region", "position")
 
 
 def panel_region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which listed panels were fetched completely in each slot, across all eight regions."""
-    return _Inputs(spark, folder).coverage.select("slot", "surface", "panel", "regions_complete", "complete")
+    return RankingInputs(spark, folder).coverage.select("slot", "surface", "panel", "regions_complete", "complete")
 
 
 def discovery_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events between the stored placements and the first complete slot of each listed panel."""
-    i = _Inputs(spark, folder)
+    i = RankingInputs(spark, folder)
     return ops.first_complete_events(i.state, i.positions, i.coverage)
 
 
@@ -125,7 +131,7 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
     """
     ts = as_of_column(as_of)
     base = out or output_dir(spark, "discovery_tracker")
-    replay = _Replay(spark, folder, base, max_pages=max_pages, max_panels=max_panels)
+    replay = RankingReplay(spark, folder, base, max_pages=max_pages, max_panels=max_panels)
     i, positions = replay.inputs, replay.positions
     log = append_log(spark, replay.events, f"{base}/discovery_events")
     state = write_and_read(spark, replay.state, f"{base}/discovery_current")
@@ -145,28 +151,56 @@ def discovery_tracker_run(spark: SparkSession, folder: str, as_of: str = DEFAULT
 def tracker_events(spark: SparkSession, folder: str, max_pages: int = MAX_PAGES,
                    max_panels: int | None = None) -> DataFrame:
     """Events of the whole tracker replay, computed without writing anything."""
-    return _Inputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels).replay()[0]
+    return RankingInputs(spark, folder, stop_on_empty=True, max_pages=max_pages, max_panels=max_panels).replay()[0]
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """ADDED, REMOVED and MOVED counts per ranking slot of the whole tracker replay."""
-    return ops.event_type_counts(_Replay(spark, folder).events)
+    return ops.event_type_counts(RankingReplay(spark, folder).events)
 
 
 def placement_state(spark: SparkSession, folder: str) -> DataFrame:
     """The placement table after every landed complete slot; written as the next stored state."""
-    return write_and_read(spark, _Replay(spark, folder).state, output_dir(spark, "discovery_current"))
+    return write_and_read(spark, RankingReplay(spark, folder).state, output_dir(spark, "discovery_current"))
+
+
+def placement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The placement table as it stood after every landed slot, as validity intervals.
+
+    ``operators.discovery.placements_at`` looks up the ranking of any past slot in it.
+    """
+    replay = RankingReplay(spark, folder)
+    return ops.placement_intervals(replay.inputs.state, replay.events)
+
+
+def stale_placement_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The placement table of a tracker that never deletes, replayed over all landed slots.
+
+    Every listed panel is written in every slot, completely fetched or not.  ``departed`` marks
+    placements that the placement state no longer has, which shows what such a table overstates.
+    """
+    i = RankingInputs(spark, folder)
+    listed = i.positions.join(i.catalog.select("slot", "surface", "panel"), ["slot", "surface", "panel"], "left_semi")
+    current = RankingReplay(spark, folder).state.select(*ops.PLACEMENT_KEY, F.lit(True).alias("current"))
+    return ops.last_placements(i.state, listed).join(current, ops.PLACEMENT_KEY, "left").select(
+        "id", *ops.PLACEMENT_KEY, "position", "last_updated", F.col("current").isNull().alias("departed"))
+
+
+def map_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """When maps entered discovery: (map_id, entered_at), staged."""
+    replay = RankingReplay(spark, folder)
+    return stage(spark, ops.discovery_entries(replay.inputs.state, replay.events), output_dir(spark, "map_entries"), "entries")
 
 
 def discovery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per featured map over the next placement state: surfaces, first surface and best position."""
-    return _Replay(spark, folder).summaries()
+    return RankingReplay(spark, folder).summaries()
 
 
 def map_summary_patch(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stored maps with discovery summaries written in; maps that left become not featured."""
     maps = read_table(spark, folder, "maps")
-    patched = ops.patch_map_summaries(maps, _Replay(spark, folder).summaries(), as_of_column(as_of))
+    patched = ops.patch_map_summaries(maps, RankingReplay(spark, folder).summaries(), as_of_column(as_of))
     out = write_and_read(spark, patched, output_dir(spark, "maps"))
     s = F.col("discovery_summary")
     return out.select("code", s.is_featured.alias("is_featured"), s.surface_count.alias("surface_count"),
@@ -180,14 +214,14 @@ def map_placeholders_from_discovery(spark: SparkSession, folder: str, out: str |
     The next maps table is written under ``out`` (a new folder when not given).
     """
     maps = read_table(spark, folder, "maps")
-    new = ops.new_maps_from_placements(_Inputs(spark, folder).complete_positions(), maps)
+    new = ops.new_maps_from_placements(RankingInputs(spark, folder).complete_positions(), maps)
     return store_placeholders(spark, "maps", maps, new, insert_map_placeholders,
                               out or output_dir(spark, "map_placeholders"))
 
 
 def creator_placeholders_from_discovery(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Nameless placeholders for unknown owners of newly featured maps."""
-    i = _Inputs(spark, folder)
+    i = RankingInputs(spark, folder)
     new_maps = ops.new_maps_from_placements(i.complete_positions(), read_table(spark, folder, "maps"))
     return ops.new_owners_of_maps(new_maps, latest_payloads_of(spark, folder), read_table(spark, folder, "creators"),
                                   as_of_column(as_of))
@@ -195,19 +229,19 @@ def creator_placeholders_from_discovery(spark: SparkSession, folder: str, as_of:
 
 def discovery_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated item totals per panel, per surface and overall for each slot."""
-    i = _Inputs(spark, folder)
+    i = RankingInputs(spark, folder)
     return ops.discovery_rollup(i.catalog, i.lists, i.deduped)
 
 
 def discovery_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One nested JSON document per surface and slot: ordered panels with ordered items and counts."""
-    i = _Inputs(spark, folder)
+    i = RankingInputs(spark, folder)
     return ops.nest_discovery_documents(i.lists, i.catalog, i.deduped)
 
 
 def discovery_history_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per stored map: in discovery now, ADDED events in 7 days, best position ever, first and last seen."""
-    replay = _Replay(spark, folder)
+    replay = RankingReplay(spark, folder)
     return ops.discovery_history_metrics(read_table(spark, folder, "maps"), replay.events, replay.state,
                                          replay.inputs.state, replay.positions, as_of_column(as_of))
 
@@ -445,3 +479,44 @@ SELECT m.code, now.map_id IS NOT NULL AS "inDiscovery", coalesce(ev.added_recent
 FROM maps m LEFT JOIN now ON now.map_id = m.code LEFT JOIN ev ON ev.map_id = m.code
 LEFT JOIN seen ON seen.map_id = m.code
 """
+
+PLACEMENT_HISTORY_SQL = _TRACKER_CTE + """,
+changes AS (
+  SELECT surface, panel, map_id, region, position, CAST(NULL AS TIMESTAMPTZ) AS valid_from, 'STORED' AS kind FROM discovery_current
+  UNION ALL SELECT surface, panel, map_id, region, position, "timestamp", event_type FROM events),
+spans AS (
+  SELECT *, lead(valid_from) OVER w AS valid_to, lead(kind) OVER w AS ended_by FROM changes
+  WINDOW w AS (PARTITION BY surface, panel, map_id, region ORDER BY valid_from NULLS FIRST))
+SELECT surface, panel, map_id, region, CAST(position AS INTEGER) AS position, valid_from, valid_to, ended_by
+FROM spans WHERE kind <> 'REMOVED'
+"""
+
+STALE_PLACEMENT_REPLAY_SQL = "WITH plain AS (" + PANEL_POSITIONS_SQL + "), tracked AS (" + PLACEMENT_STATE_SQL + "), cat AS (" + PANEL_CATALOG_SQL + """),
+written AS (
+  SELECT surface, panel, map_id, region, position, last_updated, CAST(NULL AS TIMESTAMPTZ) AS slot FROM discovery_current
+  UNION ALL
+  SELECT p.surface, p.panel, p.map_id, p.region, p.position, p.slot, p.slot FROM plain p
+  WHERE EXISTS (SELECT 1 FROM cat c WHERE c.slot = p.slot AND c.surface = p.surface AND c.panel = p.panel)),
+kept AS (
+  SELECT * FROM written
+  QUALIFY row_number() OVER (PARTITION BY surface, panel, map_id, region ORDER BY slot DESC NULLS LAST) = 1)
+SELECT concat_ws('-', k.surface, k.panel, k.map_id, k.region) AS id, k.surface, k.panel, k.map_id, k.region,
+       CAST(k.position AS INTEGER) AS position, k.last_updated,
+       NOT EXISTS (SELECT 1 FROM tracked t WHERE t.surface = k.surface AND t.panel = k.panel AND t.map_id = k.map_id
+                   AND t.region = k.region) AS departed
+FROM kept k
+"""
+
+# When maps enter discovery: the slots before which a map is placed nowhere and after which it is.
+MAP_ENTRIES_SQL = _TRACKER_CTE + """,
+slots AS (SELECT DISTINCT map_id, "timestamp" AS t FROM events),
+standing AS (
+  SELECT s.map_id, s.t,
+    (SELECT count(*) FROM discovery_current d WHERE d.map_id = s.map_id)
+    + coalesce((SELECT sum(CASE event_type WHEN 'ADDED' THEN 1 WHEN 'REMOVED' THEN -1 ELSE 0 END) FROM events e
+                WHERE e.map_id = s.map_id AND e."timestamp" < s.t), 0) AS before,
+    (SELECT sum(CASE event_type WHEN 'ADDED' THEN 1 WHEN 'REMOVED' THEN -1 ELSE 0 END) FROM events e
+     WHERE e.map_id = s.map_id AND e."timestamp" = s.t) AS change
+  FROM slots s)
+SELECT map_id, t AS entered_at FROM standing WHERE before = 0 AND change > 0
+"""

@@ -185,6 +185,11 @@ SELECT seq, CAST(item_ord AS INTEGER) AS item_ord,
 FROM k WHERE null_item OR coalesce(err, false)
 """
 
+ACCEPTED_PAYLOADS_SQL = _ITEMS_CTE + """
+SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts FROM k
+WHERE NOT null_item AND NOT coalesce(err, false) AND nullif(item ->> '$.mnemonic', '') IS NOT NULL
+"""
+
 LATEST_MAP_PAYLOADS_SQL = _ITEMS_CTE + """
 , a AS (SELECT * FROM k WHERE NOT null_item AND NOT coalesce(err, false) AND nullif(item ->> '$.mnemonic', '') IS NOT NULL)
 SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts, item ->> '$.accountId' AS accountId,

@@ -33,6 +33,15 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(spark, out, output_dir(spark, "response_quarantine"))
 
 
+def catalog_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the stored tables, which several jobs write without constraints, against each other.
+
+    Findings: readings and placements of maps that aren't stored, readings of another creator than the map's
+    owner, maps flagged as featured without a placement, maps without owner and owners that aren't stored.
+    """
+    return ops.catalog_findings(*[read_table(spark, folder, name) for name in ("maps", "creators", "ccu_readings", "discovery_current")])
+
+
 def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and cycle: processed, updated, changed, deleted, new, known, not found and failed counts.
 
@@ -152,3 +161,18 @@ FROM (SELECT DISTINCT seq, cycle_ts, status, body FROM {table})"""
 RESPONSE_QUARANTINE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     _quarantine_sql(t, "ARRAY" if shape == "array" else "OBJECT", "200, 404" if t == "profile_responses" else "200")
     for t, shape in ops.RESPONSE_SHAPES.items()) + ") WHERE reason IS NOT NULL"
+
+CATALOG_CONSISTENCY_AUDIT_SQL = """
+WITH m AS (
+  SELECT code, coalesce(nullif(accountId, ''), nullif(creatorAccountId, '')) AS owner, discovery_summary.is_featured AS featured FROM maps)
+SELECT 'reading_without_map' AS finding, map_id AS id, count(*) AS n FROM ccu_readings
+WHERE map_id NOT IN (SELECT code FROM maps) GROUP BY map_id
+UNION ALL SELECT 'reading_of_other_creator', m.code, count(*) FROM ccu_readings r JOIN m ON m.code = r.map_id
+WHERE r.creator_id <> m.owner GROUP BY m.code
+UNION ALL SELECT 'placement_without_map', map_id, count(*) FROM discovery_current
+WHERE map_id NOT IN (SELECT code FROM maps) GROUP BY map_id
+UNION ALL SELECT 'featured_flag_stale', code, 1 FROM m WHERE featured AND code NOT IN (SELECT map_id FROM discovery_current)
+UNION ALL SELECT 'map_without_owner', code, 1 FROM m WHERE owner IS NULL
+UNION ALL SELECT 'owner_without_creator', owner, count(*) FROM m
+WHERE owner IS NOT NULL AND owner NOT IN (SELECT id FROM creators) GROUP BY owner
+"""

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ludex.functions.timegrid import months_between_texts, within_trailing
 from ludex.operators import timeseries as ops
+from ludex.operators.maps import normalize_map_fields
 from ludex.plans.creators import CREATOR_PAGE_LINKS_SQL
 from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, output_dir, path_exists, stage, write_and_read
+from ludex.plans.discovery import MAP_ENTRIES_SQL, map_entries
+from ludex.plans.maps import NORMALIZED_MAP_FIELDS_SQL
 from ludex.sources import responses as src
 from ludex.sources.tables import read_table, scan_monthly_readings, table_path
 
@@ -122,6 +125,30 @@ def rolling_ccu_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_M
     return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(window), ts)
 
 
+def featuring_ccu_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """What being featured does to a map: its players in the day before and after each entry into discovery.
+
+    The readings are cut to the days around the entries, and to maps that entered, before they are deduplicated.
+    """
+    entries = map_entries(spark, folder)
+    first, last = entries.agg(F.unix_micros(F.min("entered_at")), F.unix_micros(F.max("entered_at"))).first()
+    begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first and first - ops.DAY, last and last + ops.DAY))
+    near = (_readings(spark, folder).where((F.col("timestamp") >= begin) & (F.col("timestamp") < end))
+            .select("map_id", "timestamp", "ccu", "creator_id").join(entries.select("map_id"), "map_id", "left_semi"))
+    return ops.ccu_around(entries, ops.dedup_readings(near))
+
+
+def zero_aware_ccu_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean CCU per map with empty slots counted as zero; the stored series drops them and so overstates."""
+    return ops.zero_aware_averages(src.creator_page_chains(read_table(spark, folder, "creator_page_responses")))
+
+
+def genre_player_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """What people play: player-hours, share and leading map of every genre per day."""
+    genres = normalize_map_fields(read_table(spark, folder, "maps")).select("map_id", "genreLabels")
+    return ops.genre_player_hours(_deduped(spark, folder), genres)
+
+
 def monthly_readings(spark: SparkSession, folder: str, months=("2026-01",)) -> DataFrame:
     """Stored readings of the chosen months only (all months when ``months`` is None)."""
     return scan_monthly_readings(spark, table_path(folder, "ccu_readings"), months).select(*ops.READING_COLUMNS)
@@ -305,3 +332,35 @@ SELECT m.code, m.shape, r.first_reading, r.last_reading, coalesce(r.slots_read,
          AS refresh_due
 FROM m LEFT JOIN r ON r.map_id = m.code LEFT JOIN f ON f.map_id = m.code
 """
+
+FEATURING_CCU_LIFT_SQL = "WITH d AS (" + READINGS_DEDUP_SQL + "), entries AS (" + MAP_ENTRIES_SQL + """),
+s AS (
+  SELECT e.map_id, e.entered_at, d."timestamp" < e.entered_at AS early, d.ccu
+  FROM entries e LEFT JOIN d ON d.map_id = e.map_id AND d."timestamp" >= e.entered_at - INTERVAL 24 HOUR
+                             AND d."timestamp" < e.entered_at + INTERVAL 24 HOUR),
+a AS (
+  SELECT map_id, entered_at, count(*) FILTER (WHERE early) AS readings_before, avg(ccu) FILTER (WHERE early) AS avg_before,
+         count(*) FILTER (WHERE NOT early) AS readings_after, avg(ccu) FILTER (WHERE NOT early) AS avg_after
+  FROM s GROUP BY ALL)
+SELECT *, avg_after / avg_before AS lift FROM a
+"""
+
+ZERO_AWARE_CCU_AVERAGES_SQL = "WITH links AS (" + CREATOR_PAGE_LINKS_SQL + """),
+s AS (
+  SELECT coalesce(nullif(linkCode, ''), nullif(mnemonic, '')) AS map_id, time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot,
+         max(globalCCU) AS ccu
+  FROM links WHERE globalCCU >= 0 GROUP BY ALL)
+SELECT map_id, count(*) AS known_slots, count(*) FILTER (WHERE ccu = 0) AS empty_slots, avg(ccu) AS avg_ccu,
+       avg(ccu) FILTER (WHERE ccu > 0) AS avg_active
+FROM s WHERE map_id IS NOT NULL GROUP BY map_id
+"""
+
+GENRE_PLAYER_HOURS_SQL = "WITH d AS (" + READINGS_DEDUP_SQL + "), f AS (" + NORMALIZED_MAP_FIELDS_SQL + """),
+g AS (SELECT DISTINCT map_id, unnest(genreLabels) AS genre FROM f),
+days AS (SELECT map_id, CAST("timestamp" AS DATE) AS day, sum(ccu) AS ccu FROM d GROUP BY ALL),
+total AS (SELECT day, sum(ccu) AS ccu FROM days GROUP BY day),
+shared AS (SELECT days.day, g.genre, days.map_id, days.ccu FROM days LEFT JOIN g ON g.map_id = days.map_id AND g.genre IS NOT NULL)
+SELECT s.day, s.genre, sum(s.ccu) / 6.0 AS player_hours, sum(s.ccu) / any_value(t.ccu) AS share, count(*) AS maps,
+       first(s.map_id ORDER BY s.ccu DESC, s.map_id) AS top_map
+FROM shared s JOIN total t ON t.day = s.day GROUP BY s.day, s.genre
+"""

@@ -127,7 +127,7 @@ def test_positions_keep_gaps_for_playlists(spark):
 
 def test_panel_cap_leaves_later_panels_alone(spark):
     folder = scenario(spark)
-    capped = discovery._Inputs(spark, folder, stop_on_empty=True, max_panels=1)
+    capped = discovery.RankingInputs(spark, folder, stop_on_empty=True, max_panels=1)
     assert {r.panel for r in capped.coverage.collect()} == {"P1"}
     assert {r.panel for r in capped.items.collect()} == {"P1"}
     # A panel beyond the cap is still listed, so it does not complete empty; P2 only

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ludex.plans import creators, discovery, maps, quality, timeseries
+from ludex.plans import catalog, creators, discovery, maps, quality, timeseries
 from tests import compare
 
 JOBS = {
@@ -70,6 +70,13 @@ JOBS = {
     "event_type_counts": (discovery.event_type_counts, discovery.EVENT_TYPE_COUNTS_SQL),
     "placement_state": (discovery.placement_state, discovery.PLACEMENT_STATE_SQL),
     "discovery_summary": (discovery.discovery_summary, discovery.DISCOVERY_SUMMARY_SQL),
+    "full_catalog_run": (catalog.full_catalog_run, catalog.FULL_CATALOG_SQL),
+    "placement_history": (discovery.placement_history, discovery.PLACEMENT_HISTORY_SQL),
+    "stale_placement_replay": (discovery.stale_placement_replay, discovery.STALE_PLACEMENT_REPLAY_SQL),
+    "featuring_ccu_lift": (timeseries.featuring_ccu_lift, timeseries.FEATURING_CCU_LIFT_SQL),
+    "zero_aware_ccu_averages": (timeseries.zero_aware_ccu_averages, timeseries.ZERO_AWARE_CCU_AVERAGES_SQL),
+    "genre_player_hours": (timeseries.genre_player_hours, timeseries.GENRE_PLAYER_HOURS_SQL),
+    "catalog_consistency_audit": (quality.catalog_consistency_audit, quality.CATALOG_CONSISTENCY_AUDIT_SQL),
     "map_summary_patch": (discovery.map_summary_patch, discovery.MAP_SUMMARY_PATCH_SQL),
 }
 

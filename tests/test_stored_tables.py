@@ -70,6 +70,7 @@ def test_a_surface_without_panels_has_a_total_and_a_document(spark):
 @pytest.mark.parametrize("text, good", [
     ('{"a":1}', True), ("[]", True), ("null", True), (' {"a":[1,2]} ', True),
     ('{"a":1} x', False), ('{"a":1}{"b":2}', False), ("1,2", False), ("1,null", False), ("", False), (None, False), ('{"a":', False),
+    ('{"a":1}]', False), ('{"a":1}] trailing', False), ('{"a":1}}', False), ("1],[2", False), ('{"a":1},"b"', False), ("[1]]", False),
 ])
 def test_only_one_whole_value_parses(spark, text, good):
     row = spark.createDataFrame([(text,)], "body string").select(parse_json("body").isNotNull().alias("good")).first()
