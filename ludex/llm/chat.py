@@ -9,8 +9,9 @@ Every part is rendered for all participants of the conversation, also those sile
 the system turns of the parts before, which still hold.
 
 Defined cases: a null role is the speaker "unknown", a null text is empty; turns are ordered by number,
-then speaker and text, those without a number last; exact repeats of a turn count once; a conversation with
-system turns only has no participant and gives no row; chat marks inside texts are broken up with a space.
+then speaker and text, those without a number last; repeated turns each count; a conversation with
+system turns only has no participant and gives no row; chat marks inside texts and names are broken up with
+a space, and line breaks in names become spaces, so neither can open a turn of its own.
 """
 
 from __future__ import annotations
@@ -43,19 +44,20 @@ def _render(turns: Column, speaker: Column) -> Column:
 
 def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One row per conversation, part and participant: conv_id, part, speaker, n_turns, text and learn."""
-    safe = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    role = F.coalesce("role", F.lit("unknown"))
+    unmarked = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
+    safe = unmarked(F.coalesce("text", F.lit("")))
+    role = unmarked(F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\R+", " "))
     turn = F.struct(F.col("turn").isNull().alias("last"), F.col("turn").alias("turn"), role.alias("role"), safe.alias("text"))
     part_of = lambda number: F.floor(number / part_turns)
     turns = conversations.select("conv_id", part_of(F.col("turn")).alias("part"), role.alias("role"), turn.alias("said"))
     whole = turns.groupBy(F.col("conv_id").alias("whole_id")).agg(
-        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"), F.array_sort(F.collect_set(F.when(F.col("role") == SYSTEM, F.col("said")))).alias("system"))
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"), F.array_sort(F.collect_list(F.when(F.col("role") == SYSTEM, F.col("said")))).alias("system"))
     before = F.filter("system", lambda t: t["turn"].isNotNull() & (F.col("part").isNull() | (part_of(t["turn"]) < F.col("part"))))
     # What a part takes from the whole conversation comes as one more row of it, so the turns are shuffled once.
     heads = (turns.select("conv_id", "part").distinct().join(whole, F.col("conv_id").eqNullSafe(F.col("whole_id")))
              .select("conv_id", "part", F.struct("speakers", before.alias("before")).alias("head")))
     parts = turns.select("conv_id", "part", "said").unionByName(heads, allowMissingColumns=True).groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_set("said")).alias("own"), F.first("head", ignorenulls=True).alias("head"))
+        F.array_sort(F.collect_list("said")).alias("own"), F.first("head", ignorenulls=True).alias("head"))
     seen = (parts.select("conv_id", "part", F.concat("head.before", "own").alias("turns"), F.explode("head.speakers").alias("speaker"))
             .withColumn("seen", _render(F.col("turns"), F.col("speaker"))))
     return seen.select("conv_id", "part", "speaker", F.size("turns").alias("n_turns"), "seen.text", "seen.learn")

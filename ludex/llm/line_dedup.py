@@ -20,6 +20,8 @@ SHARE = 0.1
 LEAST_PAGES = 3
 #: Largest set of boilerplate lines, in bytes, that is sent to every executor at once.
 BROADCAST_BYTES = 32 << 20
+#: All white space that can stand inside a line.
+_BLANKS = " \t\x0b\f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = r"(?i)</?(?:p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|article|section|nav|header|footer|title|body|blockquote|pre)\b[^>]*>|[\r\n]+"
 
@@ -27,7 +29,7 @@ _BREAK = r"(?i)</?(?:p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|article|section|
 def page_lines(html: Column) -> Column:
     """Visible lines of a page: block elements and line breaks end a line, other tags vanish."""
     text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), _HIDDEN, " "), _BREAK, "\n")
-    return F.filter(F.transform(F.split(F.regexp_replace(text, "<[^>]*>", ""), "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(F.split(F.regexp_replace(text, "<[^>]*>", ""), "\n"), lambda x: F.trim(x, F.lit(_BLANKS))), lambda x: x != "")
 
 
 def host_of(url: Column) -> Column:

@@ -5,7 +5,7 @@ a shard that is over the byte limit splits on one more bit, others stay as they
 The splits are worked out on sums per prefix, not on the rows: one pass gives the sizes of all prefixes
 down to some depth, and only prefixes that are still too large are read again and refined.
 
-Every row has a hash of its own, stored with it, so repeated rows and repeated keys split like any others.
+Every row has a hash of its own, taken from its place and not its content, so repeated rows and repeated keys split like any others.
 
 Defined cases: a row over the limit gets a shard for itself; null sizes count as 0; an empty table gives
 no shards; a single shard has the name "" (no bits).
@@ -25,12 +25,18 @@ SHARD_BYTES = 64 << 20
 SPARE_BITS = 4  # depth of one pass beyond what evenly filled shards would need
 
 
-def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
-    """``rows`` with a struct ``shard``: name (its hash prefix in binary digits), bytes and rows."""
+def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int = SHARD_BYTES, place: Column | None = None) -> DataFrame:
+    """``rows`` with a struct ``shard``: name (its hash prefix in binary digits), bytes and rows.
+
+    ``place`` tells rows apart and is the same whenever ``rows`` is read, like the file and number of a stored
+    row.  Without it, rows are stored once with a number of their own.
+    """
     name = free_name(rows, "shard")
-    hashed = write_and_read(spark, rows.select(
-        F.struct(*rows.columns).alias("own"), F.coalesce(size.cast("long"), F.lit(0)).alias("weight"),
-        F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), 4).alias("bits")), output_dir(spark, "sharding"))
+    number = F.monotonically_increasing_id() if place is None else place
+    hashed = rows.select(F.struct(*rows.columns).alias("own"), F.coalesce(size.cast("long"), F.lit(0)).alias("weight"),
+                         F.shiftrightunsigned(F.xxhash64(number), 4).alias("bits"))
+    if place is None:
+        hashed = write_and_read(spark, hashed, output_dir(spark, "sharding"))
     total = hashed.agg(F.sum("weight")).first()[0] or 0
     top, depth, rest, placed = 0, min(60, SPARE_BITS + max(0, math.ceil(math.log2(max(total, 1) / limit)))), hashed, []
     while True:
@@ -57,17 +63,22 @@ def assign_shards(spark: SparkSession, rows: DataFrame, size: Column, limit: int
 
 
 def write_shards(spark: SparkSession, sharded: DataFrame, path: str, shard_col: str = "shard") -> DataFrame:
-    """Write every shard as a folder of its own with one file; return the rows read back, with ``shard_col`` as the shard's name."""
+    """Write every shard as a folder of its own with one file; return the rows read back, with ``shard_col`` as the shard's name.
+
+    There are as many writing tasks as shards, so each task writes about one, whatever the size of the table.
+    """
     part = free_name(sharded, "part")
     named = sharded.withColumn(part, F.concat(F.lit("s"), F.col(shard_col)["name"])).drop(shard_col)
-    stored = write_and_read(spark, named.repartition(part), path, partition_by=[part], mode="errorifexists")
+    shards = max(1, named.select(part).distinct().count())
+    stored = write_and_read(spark, named.repartition(shards, part), path, partition_by=[part], mode="errorifexists")
     return stored.withColumn(shard_col, F.substring(part, 2, 60)).drop(part)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents in shards; return the shard of every stored document, with the shard's size."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sharded = assign_shards(spark, docs, F.octet_length("text"))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    sharded = assign_shards(spark, docs, F.octet_length("text"), place=place)
     stored = write_shards(spark, sharded, output_dir(spark, "document_shards"), sharded.columns[-1])
     rows = stored.select("doc_id", F.octet_length("text").alias("n_bytes"), F.col(sharded.columns[-1]).alias("shard"))
     sizes = rows.groupBy("shard").agg(F.coalesce(F.sum(F.col("n_bytes").cast("long")), F.lit(0)).alias("shard_bytes"), F.count("*").alias("shard_rows"))
