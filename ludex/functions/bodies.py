@@ -40,6 +40,12 @@ MAP_PAYLOAD_TYPE = (
     "published:string,moderationStatus:string,discoveryIntent:string,linkState:string,"
     f"metadata:{MAP_METADATA_TYPE}>"
 )
+# Fields that older map payloads carry at top level instead of in ``metadata``.
+FLAT_MAP_TYPE = (
+    "struct<title:string,description:string,tagline:string,image:string,creatorAccountId:string,"
+    "genreLabels:array<string>,categoryLabels:array<string>,contentRating:string,supportCode:string,"
+    "mode:string,minPlayers:int,maxPlayers:int>"
+)
 LINK_LOOKUP_TYPE = (
     "struct<mnemonic:string,linkType:string,version:bigint,accountId:string,"
     "errorCode:string,errorMessage:string>"

@@ -215,7 +215,8 @@ def follower_replay(creators: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Follower history over every fetch in order, against the running follower state.
 
     The state starts at the stored count; a supplied count that differs emits a point
-    and, unless 0, becomes the state.  Nothing is emitted after a 404.
+    and, unless 0, becomes the state.  Nothing is emitted after a 404.  ``seq`` tells equal points of
+    one cycle apart.
     """
     ok = live_fetches(creators, outcomes).where((F.col("outcome") == "ok") & F.col("follower_count").isNotNull())
     j = ok.select("creator_id", "seq", "cycle_ts", "follower_count").join(
@@ -224,7 +225,7 @@ def follower_replay(creators: DataFrame, outcomes: DataFrame) -> DataFrame:
     running = F.last(falsy_to_null(F.col("follower_count"), "number"), ignorenulls=True).over(w)
     state = F.coalesce(running, F.col("stored"))
     return j.select("*", state.alias("state")).where(~F.col("follower_count").eqNullSafe(F.col("state"))).select(
-        "creator_id", "follower_count", F.col("cycle_ts").alias("timestamp"))
+        "creator_id", "follower_count", F.col("cycle_ts").alias("timestamp"), "seq")
 
 
 # ------------------------------------------------------------ catalog counts

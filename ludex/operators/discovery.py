@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.timegrid import within_trailing
+from ludex.functions.timegrid import utc_date, within_trailing
 from ludex.functions.values import blank_to_null
 from ludex.sources.tables import REGIONS
 
@@ -224,6 +224,25 @@ def discovery_entries(stored: DataFrame, events: DataFrame) -> DataFrame:
         F.col("entered_at").isNotNull() & (F.col("after") > 0) & (F.col("after") == F.col("change"))).select("map_id", "entered_at")
 
 
+def storefront_exposure(history: DataFrame, slots: DataFrame, owners: DataFrame, minutes: int = 10) -> DataFrame:
+    """Each creator's placement time, share, maps and best position per UTC day and surface.
+
+    Every placement of :func:`placement_intervals` counts for each of ``slots`` after which it stands.
+    It meets each day's slots as one short list, so no table is built per slot.  ``owners`` has map_id and
+    creator_id; placements of maps without one go to NULL.
+    """
+    days = slots.groupBy(utc_date(F.col("slot")).alias("day")).agg(F.collect_set("slot").alias("slots"))
+    first, last = slots.agg(F.unix_micros(F.min("slot")), F.unix_micros(F.max("slot"))).first()
+    begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    spans = history.select("*", F.coalesce("valid_from", begin).alias("since"), F.coalesce("valid_to", end + F.expr(f"INTERVAL {minutes} MINUTES")).alias("until"))
+    daily = spans.where(F.col("since") < F.col("until")).select("*", F.explode(F.sequence(utc_date(F.col("since")), utc_date(F.col("until")))).alias("day")).join(days, "day")
+    stood = F.size(F.filter("slots", lambda s: (s >= F.col("since")) & (s < F.col("until"))))
+    counted = daily.select("day", "surface", "map_id", "position", stood.alias("n")).where("n > 0").join(owners, "map_id", "left").groupBy(
+        "day", "surface", "creator_id").agg(F.sum("n").alias("n"), F.count_distinct("map_id").alias("maps"), F.min("position").cast("int").alias("best_position"))
+    return counted.select("day", "surface", "creator_id", (F.col("n") * minutes / 60).alias("placement_hours"),
+                          (F.col("n") / F.sum("n").over(Window.partitionBy("day", "surface"))).alias("share"), "maps", "best_position")
+
+
 def last_placements(stored: DataFrame, positions: DataFrame) -> DataFrame:
     """Every placement ever held, as it was last written; nothing is ever removed.
 

@@ -153,6 +153,24 @@ def sequential_map_changelog(stored: DataFrame, accepted: DataFrame, source: str
                                          "seq", *structs)
 
 
+def map_intervals(observed: DataFrame) -> DataFrame:
+    """One row per map and longest run of successive observations in which no compared field changes.
+
+    ``observed`` has map_id, cycle_ts and the compared fields, one row per map and time.  ``changed``
+    names the fields that differ from the run before, in string order.  A run's end and length follow from
+    where the next one starts, so a map's observations are sorted once.
+    """
+    w = Window.partitionBy("map_id").orderBy("cycle_ts")
+    sides = {n: F.array_sort(n) if n in LABEL_FIELDS else F.col(n) for n, _ in CHANGELOG_FIELDS}
+    differs = F.array_compact(F.array(*[F.when(~c.eqNullSafe(F.lag(c).over(w)), n) for n, c in sorted(sides.items())]))
+    number = F.row_number().over(w)
+    marked = observed.select("map_id", "cycle_ts", "title", "version", number.alias("number"), F.count("*").over(Window.partitionBy("map_id")).alias("total"),
+                             F.when(number > 1, differs).otherwise(F.array().cast("array<string>")).alias("changed"))
+    starts = marked.where((F.col("number") == 1) | (F.size("changed") > 0))
+    return starts.select("map_id", F.col("cycle_ts").alias("valid_from"), F.lead("cycle_ts").over(w).alias("valid_to"),
+                         (F.coalesce(F.lead("number").over(w), F.col("total") + 1) - F.col("number")).cast("long").alias("observations"), "title", "version", "changed")
+
+
 def _payload_field(payloads: DataFrame, name: str) -> Column:
     norm = {
         "title": "metadata.title", "introduction": "metadata.introduction", "tagline": "metadata.tagline",

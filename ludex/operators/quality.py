@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.bodies import is_blank_text, parse_json, variant_as
@@ -42,13 +42,18 @@ def quarantine(responses: DataFrame, table_name: str, shape: str, usable_statuse
     )
 
 
+def map_owner() -> Column:
+    """A stored map's owner: ``accountId`` unless blank, else ``creatorAccountId`` unless blank, else NULL."""
+    return F.coalesce(blank_to_null(F.col("accountId")), blank_to_null(F.col("creatorAccountId")))
+
+
 def catalog_findings(maps: DataFrame, creators: DataFrame, readings: DataFrame, placements: DataFrame) -> DataFrame:
     """What doesn't fit between the stored tables: (finding, id, n affected rows).
 
     Readings and placements are counted per key before they meet the maps.  A map's owner is
     ``accountId``, else ``creatorAccountId``; blank ones don't count.
     """
-    owned = maps.select("code", F.coalesce(blank_to_null(F.col("accountId")), blank_to_null(F.col("creatorAccountId"))).alias("owner"),
+    owned = maps.select("code", map_owner().alias("owner"),
                         F.col("discovery_summary.is_featured").alias("featured"))
     read = readings.groupBy(F.col("map_id").alias("id"), "creator_id").agg(F.count("*").alias("n")).join(
         owned.select(F.col("code").alias("id"), "owner", F.lit(True).alias("stored")), "id", "left")

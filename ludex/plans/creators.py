@@ -72,7 +72,7 @@ def follower_history(spark: SparkSession, folder: str, path: str | None = None)
 
 def follower_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Follower history over every landed fetch in order, against the running state."""
-    return ops.follower_replay(read_table(spark, folder, "creators"), _outcomes(spark, folder))
+    return ops.follower_replay(read_table(spark, folder, "creators"), _outcomes(spark, folder)).drop("seq")
 
 
 def deleted_creators(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def profile_refresh_run(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     base = out or output_dir(spark, "profile_refresh")
     creators = read_table(spark, folder, "creators")
     outcomes = stage(spark, _outcomes(spark, folder), base, "outcomes")
-    pairs = ops.sequential_pairs(creators, outcomes)
+    pairs = stage(spark, ops.sequential_pairs(creators, outcomes), base, "pairs")
     log = append_log(spark, ops.changelog_rows(pairs), f"{base}/creator_changelog")
     append_log(spark, ops.follower_replay(creators, outcomes), f"{base}/follower_history")
     gone = append_log(spark, ops.deletions(creators, outcomes), f"{base}/deleted_creators", "deleted_at")

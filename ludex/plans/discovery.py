@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import discovery as ops
 from ludex.operators.creators import insert_creator_placeholders, insert_map_placeholders
+from ludex.operators.quality import map_owner
 from ludex.plans.common import (
     DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, store_placeholders, write_and_read,
 )
@@ -173,6 +174,13 @@ def placement_history(spark: SparkSession, folder: str) -> DataFrame:
     return ops.placement_intervals(replay.inputs.state, replay.events)
 
 
+def storefront_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Who gets featured: each creator's share of the storefront per day and surface."""
+    slots = read_table(spark, folder, "panel_list_responses").select(floor_to_minutes("cycle_ts").alias("slot")).distinct()
+    owners = read_table(spark, folder, "maps").select(F.col("code").alias("map_id"), map_owner().alias("creator_id"))
+    return ops.storefront_exposure(placement_history(spark, folder), slots, owners)
+
+
 def stale_placement_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The placement table of a tracker that never deletes, replayed over all landed slots.
 
@@ -520,3 +528,15 @@ standing AS (
   FROM slots s)
 SELECT map_id, t AS entered_at FROM standing WHERE before = 0 AND change > 0
 """
+
+STOREFRONT_EXPOSURE_SQL = "WITH h AS (" + PLACEMENT_HISTORY_SQL + """),
+slots AS (SELECT DISTINCT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AS slot FROM panel_list_responses),
+owners AS (SELECT code, coalesce(nullif(accountId, ''), nullif(creatorAccountId, '')) AS creator_id FROM maps),
+s AS (
+  SELECT CAST(slot AS DATE) AS day, h.surface, o.creator_id, h.map_id, h.position
+  FROM slots JOIN h ON (h.valid_from IS NULL OR h.valid_from <= slot) AND (h.valid_to IS NULL OR h.valid_to > slot)
+  LEFT JOIN owners o ON o.code = h.map_id),
+g AS (SELECT day, surface, creator_id, count(*) AS n, count(DISTINCT map_id) AS maps, min(position) AS best FROM s GROUP BY ALL)
+SELECT day, surface, creator_id, n / 6.0 AS placement_hours, n / sum(n) OVER (PARTITION BY day, surface) AS share, maps, best AS best_position
+FROM g
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.bodies import FLAT_MAP_TYPE, variant_as
 from ludex.operators import maps as ops
 from ludex.operators.creators import insert_creator_placeholders
 from ludex.plans.common import DEFAULT_AS_OF, append_log, as_of_column, output_dir, stage, store_placeholders, write_and_read
@@ -107,6 +108,23 @@ def stored_maps_for_payloads(spark: SparkSession, folder: str) -> DataFrame:
         "code", "ingestionSource", "lastUpdated", F.col("metadata").isNotNull().alias("has_metadata"))
 
 
+def map_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every map's document over time, as validity intervals, from archived and recent lookups.
+
+    Of several lookups at one time the recent table's counts, then the last.  Nested and flat payloads are
+    read into one shape first, so a change of form is no change.
+    """
+    def seen(table: str, recent: int) -> DataFrame:
+        rows = src.accepted_map_payloads(read_table(spark, folder, table))
+        flat = variant_as("item", FLAT_MAP_TYPE)
+        return rows.withColumn("flat", flat).select("*", "flat.*", F.struct(F.lit(recent).alias("recent"), "seq", "item_ord").alias("rank")).drop("flat")
+
+    every = ops.normalize_map_fields(seen("map_responses", 1).unionByName(seen("archived_map_responses", 0)), "mnemonic", ["cycle_ts", "rank"])
+    fields = [c for c in every.columns if c not in ("map_id", "cycle_ts", "rank")]
+    last = every.groupBy("map_id", "cycle_ts").agg(F.max_by(F.struct(*fields), "rank").alias("r"))
+    return ops.map_intervals(last.select("map_id", "cycle_ts", "r.*"))
+
+
 def map_api_view(spark: SparkSession, folder: str) -> DataFrame:
     """Nested serving view of the stored maps."""
     return ops.map_api_view(read_table(spark, folder, "maps"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.bodies import json_array
+from ludex.functions.bodies import CREATOR_PAGE_TYPE, json_array, json_object
 from ludex.functions.timegrid import floor_to_minutes
 from ludex.operators import creators as cops
 from ludex.operators import links as lops
@@ -110,12 +110,14 @@ def cycle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     page_rows = read_table(spark, folder, "creator_page_responses")
     chains = src.creator_page_chains(page_rows)
     known_codes = maps.select(F.col("code").alias("linkCode"), F.lit(True).alias("stored"))
-    c = chains.join(known_codes, "linkCode", "left").groupBy(floor_to_minutes("cycle_ts").alias("cycle")).agg(
-        F.count_distinct("creator_id").alias("processed"),
+    slot = floor_to_minutes("cycle_ts").alias("cycle")
+    c = chains.join(known_codes, "linkCode", "left").groupBy(slot).agg(
         F.count_if(F.coalesce("stored", F.lit(False))).alias("known"),
         F.count_if(F.col("stored").isNull() & F.col("linkCode").isNotNull() & (F.col("linkCode") != "")).alias("new"))
-    cf = page_rows.dropDuplicates(["seq"]).where(F.col("status") != 200).groupBy(
-        floor_to_minutes("cycle_ts").alias("cycle")).agg(F.count(F.lit(1)).alias("failed"))
+    usable = F.coalesce((F.col("status") == 200) & json_object("body", CREATOR_PAGE_TYPE).isNotNull(), F.lit(False))
+    cf = page_rows.select("seq", slot, usable.alias("ok")).dropDuplicates(["seq"]).groupBy("cycle").agg(F.count_if(~F.col("ok")).alias("failed"))
+    heads = src.creator_page_heads(page_rows).where("ok").groupBy(slot).agg(F.count_distinct("creator_id").alias("processed"))
+    c = c.join(heads, "cycle", "full_outer")
     cat_out = c.join(cf, "cycle", "full_outer").select(
         F.lit("catalog_discovery").alias("pipeline"), "cycle", F.coalesce("processed", zero).alias("processed"),
         F.coalesce("processed", zero).alias("updated"), zero.alias("changed"), zero.alias("deleted"),

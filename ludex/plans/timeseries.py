@@ -138,6 +138,33 @@ def featuring_ccu_lift(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ccu_around(entries, ops.dedup_readings(near))
 
 
+def ccu_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """When a map suddenly draws far more players than usual: each surge with its length and peak."""
+    return ops.ccu_surges(_deduped(spark, folder))
+
+
+def ccu_backfill_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Fill gaps in the stored series from archived creator pages, leaving every stored reading as it is.
+
+    The added readings are written by month to the part of the series at ``path`` (a new one when not
+    given) and returned.  What is at ``path`` already counts as stored, so a second run adds nothing.  Only
+    the archived time range of the stored series is read.
+    """
+    base = output_dir(spark, "ccu_backfill")
+    archived = src.creator_page_chains(read_table(spark, folder, "archived_creator_pages"))
+    found = stage(spark, ops.snapshot_readings(archived), base, "readings")
+    first, last = found.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    stored = _readings(spark, folder).select("map_id", "timestamp")
+    if path and path_exists(spark, path):
+        stored = stored.unionByName(spark.read.schema(found.schema).parquet(path).select("map_id", "timestamp"))
+    added = ops.backfilled_readings(found, stored.where(F.col("timestamp").between(begin, end)))
+    rows = ops.route_to_months(added.withColumn("source", F.lit("creator_page_api_backfill")))
+    new = stage(spark, rows, base, "added")
+    write_monthly_readings(spark, new, path or f"{base}/ccu_readings")
+    return new.select(*ops.READING_COLUMNS)
+
+
 def zero_aware_ccu_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean CCU per map with empty slots counted as zero; the stored series drops them and so overstates."""
     return ops.zero_aware_averages(src.creator_page_chains(read_table(spark, folder, "creator_page_responses")))
@@ -364,3 +391,21 @@ SELECT s.day, s.genre, sum(s.ccu) / 6.0 AS player_hours, sum(s.ccu) / any_value(
        first(s.map_id ORDER BY s.ccu DESC, s.map_id) AS top_map
 FROM shared s JOIN total t ON t.day = s.day GROUP BY s.day, s.genre
 """
+
+CCU_SURGES_SQL = "WITH d AS (" + READINGS_DEDUP_SQL + """),
+u AS (
+  SELECT map_id, "timestamp" AS t, ccu, median(ccu) OVER w AS usual, count(*) OVER w AS n FROM d
+  WINDOW w AS (PARTITION BY map_id ORDER BY epoch_us("timestamp") RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING)),
+h AS (SELECT *, n >= 20 AND usual > 0 AND ccu >= 5 * usual AS high FROM u),
+b AS (SELECT *, NOT (high AND coalesce(lag(high) OVER s, false) AND t - lag(t) OVER s <= INTERVAL 1 HOUR) AS fresh
+      FROM h WINDOW s AS (PARTITION BY map_id ORDER BY t)),
+r AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY map_id ORDER BY t) AS run FROM b)
+SELECT map_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS readings, max(ccu) AS peak_ccu, arg_min(usual, t) AS usual_ccu
+FROM r WHERE high GROUP BY map_id, run
+"""
+
+CCU_BACKFILL_SQL = "WITH snap AS (" + CCU_SNAPSHOT_SQL.replace("creator_page_responses", "archived_creator_pages") + """)
+SELECT map_id, ccu, creator_id, "timestamp", 'creator_page_api_backfill' AS source, month FROM snap
+WHERE NOT EXISTS (SELECT 1 FROM ccu_readings r WHERE r.map_id = snap.map_id AND r."timestamp" = snap."timestamp")
+QUALIFY row_number() OVER (PARTITION BY map_id, "timestamp" ORDER BY ccu DESC, creator_id) = 1
+"""

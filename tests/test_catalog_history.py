@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import discovery as ops
 from ludex.operators import timeseries as series
-from ludex.plans import catalog, common, discovery, quality, timeseries
+from ludex.plans import catalog, common, discovery, maps as map_jobs, quality, timeseries
 from ludex.sources.tables import read_table
 from tests.tables import PLACEMENTS, REGIONS, Responses, folder_of, like, ts
 
@@ -175,3 +175,49 @@ def test_an_append_reads_only_the_slots_it_touches(spark):
     read = common.touched_slots(spark.read.parquet(path), batch)
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cycle" in plan and len({f for (f,) in read.select(F.input_file_name()).distinct().collect()}) == 2
+
+
+def test_map_history_keeps_runs_of_equal_documents(spark):
+    """The same content in flat and nested form is no change; of two lookups at one time, the recent table's counts."""
+    nested = lambda title, version, **more: {"mnemonic": "m", "accountId": "a", "version": version, "metadata": {"title": title, "genre_labels": ["x", "y"]}, **more}
+    flat = {"mnemonic": "m", "creatorAccountId": "a", "version": 1, "title": "one", "genreLabels": ["y", "x"]}
+    old = Responses().add("2025-12-01 00:00", body=[flat]).add("2025-12-03 00:00", body=[nested("late", 9)]).add("2025-12-02 00:00", body=[nested("one", 1), None, {"mnemonic": "n"}])
+    new = Responses().add("2025-12-03 00:00", body=[nested("skipped", 5), nested("two", 2)]).add("2025-12-04 00:00", body=[nested("one", 1)]).add("2025-12-05 00:00", status=500, body=[flat])
+    folder = folder_of(spark, map_responses=new.frame(spark), archived_map_responses=old.frame(spark))
+    day = lambda n: dt.datetime(2025, 12, n)
+    assert sorted(tuple(r) for r in map_jobs.map_history(spark, folder).collect()) == [
+        ("m", day(1), day(3), 2, "one", 1, []), ("m", day(3), day(4), 1, "two", 2, ["title", "version"]),
+        ("m", day(4), None, 1, "one", 1, ["title", "version"]), ("n", day(2), None, 1, None, None, [])]
+
+
+def test_map_history_counts_every_observation_once(spark, sf001):
+    history = map_jobs.map_history(spark, sf001)
+    times = [read_table(spark, sf001, t) for t in ("map_responses", "archived_map_responses")]
+    seen = [map_jobs.src.accepted_map_payloads(t).select("mnemonic", "cycle_ts") for t in times]
+    assert history.agg(F.sum("observations")).first()[0] == seen[0].union(seen[1]).distinct().count()
+    assert history.where("valid_to <= valid_from").count() == 0 and history.where("valid_to IS NULL").count() == history.select("map_id").distinct().count()
+
+
+def test_surges_scale_with_the_series_and_need_their_history(spark):
+    start = ts("2026-01-01 00:00")
+    calm = [(start + k * dt.timedelta(minutes=10), 10) for k in range(30)]
+    later = calm[-1][0]
+    burst = [(later + k * dt.timedelta(minutes=m), c) for m, k, c in ((10, 1, 50), (10, 2, 80), (10, 3, 49), (10, 4, 60), (10, 11, 70))]
+    rows = [("m", *r) for r in calm + burst] + [("young", *r) for r in calm[:19] + burst]
+    find = lambda times: [tuple(r) for r in series.ccu_surges(spark.createDataFrame([(m, t, times * c) for m, t, c in rows], "map_id string, timestamp timestamp, ccu long")).orderBy("map_id", "started_at").collect()]
+    naive = lambda k: burst[k][0].replace(tzinfo=None)
+    assert find(1) == [("m", naive(0), naive(1), 2, 80, 10.0), ("m", naive(3), naive(3), 1, 60, 10.0), ("m", naive(4), naive(4), 1, 70, 10.0),
+                       ("young", naive(1), naive(1), 1, 80, 10.0), ("young", naive(3), naive(3), 1, 60, 10.0), ("young", naive(4), naive(4), 1, 70, 10.0)]
+    assert find(2) == [(*r[:4], 2 * r[4], 2 * r[5]) for r in find(1)]
+
+
+def test_a_second_backfill_adds_nothing(spark, sf001):
+    path = tempfile.mkdtemp(prefix="backfill-") + "/ccu_readings"
+    added = timeseries.ccu_backfill_run(spark, sf001, path).count()
+    assert added > 0 and spark.read.parquet(path).count() == added
+    assert timeseries.ccu_backfill_run(spark, sf001, path).count() == 0 and spark.read.parquet(path).count() == added
+
+
+def test_exposure_shares_add_up_to_one(spark, sf001):
+    per_day = discovery.storefront_exposure(spark, sf001).groupBy("day", "surface").agg(F.sum("share").alias("s"))
+    assert per_day.count() > 0 and per_day.where("abs(s - 1) > 1e-9").count() == 0

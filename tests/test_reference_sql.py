@@ -71,6 +71,9 @@ JOBS = {
     "placement_state": (discovery.placement_state, discovery.PLACEMENT_STATE_SQL),
     "discovery_summary": (discovery.discovery_summary, discovery.DISCOVERY_SUMMARY_SQL),
     "full_catalog_run": (catalog.full_catalog_run, catalog.FULL_CATALOG_SQL),
+    "storefront_exposure": (discovery.storefront_exposure, discovery.STOREFRONT_EXPOSURE_SQL),
+    "ccu_surges": (timeseries.ccu_surges, timeseries.CCU_SURGES_SQL),
+    "ccu_backfill_run": (timeseries.ccu_backfill_run, timeseries.CCU_BACKFILL_SQL),
     "placement_history": (discovery.placement_history, discovery.PLACEMENT_HISTORY_SQL),
     "stale_placement_replay": (discovery.stale_placement_replay, discovery.STALE_PLACEMENT_REPLAY_SQL),
     "featuring_ccu_lift": (timeseries.featuring_ccu_lift, timeseries.FEATURING_CCU_LIFT_SQL),

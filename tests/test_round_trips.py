@@ -65,3 +65,12 @@ def test_outcome_counters_match_direct_counts(spark, sf001):
     for cycle, failed, items in bulk:
         r = out[("map_refresh", cycle)]
         assert (r.failed, r.processed) == (failed, items)
+    pages = con.execute("""
+        SELECT time_bucket(INTERVAL 10 MINUTE, cycle_ts) AT TIME ZONE 'UTC', count(*) FILTER (WHERE NOT ok),
+               count(DISTINCT creator_id) FILTER (WHERE ok AND page = 0)
+        FROM (SELECT DISTINCT seq, cycle_ts, page, creator_id,
+                     status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok
+              FROM creator_page_responses) GROUP BY 1""").fetchall()
+    for cycle, failed, creators_done in pages:
+        r = out[("catalog_discovery", cycle)]
+        assert (r.failed, r.processed) == (failed, creators_done)
