@@ -33,8 +33,8 @@ from ludex.llm.language_id import held_out
 from ludex.llm.words import mix, mix_in, split_words
 
 ORDER = 3  # at most 3: the lowest two bits of an n-gram's key hold its length
-BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 16 << 20  # of text, for which a shard holds a few million n-grams
+BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 12 << 20  # of text, for which a shard holds a few million n-grams
 RUN = 256  # tokens that one lane of the traversal walks
 _START, _END = np.uint64(0x5BD1E995_00000000), np.uint64(0x1B873593_00000001)
 _CLASSES = 64
