@@ -15,9 +15,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ludex.plans import catalog, creators, discovery, maps, quality, timeseries
+from ludex.plans import archive, catalog, creators, discovery, maps, quality, timeseries
 
-MODULES = [catalog, discovery, timeseries, maps, creators, quality]
+MODULES = [archive, catalog, discovery, timeseries, maps, creators, quality]
 
 
 def jobs() -> dict:

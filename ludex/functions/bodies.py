@@ -46,6 +46,10 @@ FLAT_MAP_TYPE = (
     "genreLabels:array<string>,categoryLabels:array<string>,contentRating:string,supportCode:string,"
     "mode:string,minPlayers:int,maxPlayers:int>"
 )
+FLAT_MAP_FIELDS = [
+    "title", "description", "tagline", "image", "creatorAccountId", "genreLabels", "categoryLabels",
+    "contentRating", "supportCode", "mode", "minPlayers", "maxPlayers",
+]
 LINK_LOOKUP_TYPE = (
     "struct<mnemonic:string,linkType:string,version:bigint,accountId:string,"
     "errorCode:string,errorMessage:string>"

@@ -214,8 +214,24 @@ CARRIED_METRICS = [
 ]
 
 
-def build_map_documents(latest: DataFrame, stored: DataFrame, as_of: Column,
-                        source: str = "map_ingestion_bulk") -> DataFrame:
+def nested_payloads(latest: DataFrame) -> DataFrame:
+    """Payloads with every compared field in its nested place, whichever form they came in.
+
+    ``latest`` has ``map_id`` and may carry the legacy flat fields beside ``metadata``.
+    """
+    carry = [c for c in ("mnemonic", "seq", "item_ord", "cycle_ts", "item", "change") if c in latest.columns]
+    n = normalize_map_fields(latest, "map_id", carry)
+    ratings = F.struct(F.struct(F.struct(F.col("esrbRating").alias("rating")).alias("ESRB")).alias("boards"))
+    return n.select(
+        "map_id", *carry, F.col("creatorAccountId").alias("accountId"), "creatorName", "active", "version", "published",
+        "moderationStatus", "discoveryIntent", "linkState",
+        F.struct("title", "tagline", "introduction", F.col("imageUrl").alias("image_url"), F.col("genreLabels").alias("genre_labels"),
+                 F.col("categoryLabels").alias("category_labels"), "supportCode", "mode",
+                 F.struct("minPlayers", "maxPlayers").alias("matchmakingV2"), ratings.alias("ratings")).alias("metadata"))
+
+
+def build_map_documents(latest: DataFrame, stored: DataFrame, as_of: Column, source: str = "map_ingestion_bulk",
+                        known_fields: list[str] = MAP_PAYLOAD_FIELDS) -> DataFrame:
     """Refreshed map documents in the stored table's shape, metrics carried forward.
 
     The payload supplies the upstream fields; the stored row with the same code
@@ -232,7 +248,7 @@ def build_map_documents(latest: DataFrame, stored: DataFrame, as_of: Column,
     extra = F.map_filter(
         F.coalesce(F.try_variant_get(F.col("item"), "$", "map<string,variant>"),
                    F.create_map().cast("map<string,variant>")),
-        lambda k, v: ~k.isin(MAP_PAYLOAD_FIELDS),
+        lambda k, v: ~k.isin(known_fields),
     )
     cols = {
         "code": F.col("map_id"),

@@ -149,6 +149,31 @@ def ccu_surges(deduped: DataFrame, factor: float = 5, least_readings: int = 20,
         find, "map_id string, started_at timestamp, ended_at timestamp, readings long, peak_ccu long, usual_ccu double")
 
 
+def hourly_forecast(deduped: DataFrame, as_of: Column, days: int = 14, level_days: int = 7) -> DataFrame:
+    """Expected CCU of every map for each hour of the 24 hours from ``as_of``, from the ``days`` before.
+
+    A map read in the last ``level_days`` is expected at its median of those days.  Where the medians of its
+    hours of the day describe its readings better than that, they are expected instead.  A reading would pull
+    its own hour's median towards itself, so errors against an hour of n readings count n / (n - 1) times.
+    """
+    past = deduped.where((F.col("timestamp") >= as_of - F.expr(f"INTERVAL {days} DAYS")) & (F.col("timestamp") < as_of))
+    recent = F.col("timestamp") >= as_of - F.expr(f"INTERVAL {level_days} DAYS")
+    hour_of_day = lambda c: F.pmod(F.floor(F.unix_seconds(c) / 3600), F.lit(24)).cast("int")
+    whole, hourly = Window.partitionBy("map_id"), Window.partitionBy("map_id", "hour")
+    read = past.select("map_id", hour_of_day(F.col("timestamp")).alias("hour"), "ccu", recent.alias("recent"))
+    read = read.select("*", F.median(F.when(F.col("recent"), F.col("ccu"))).over(whole).alias("level")).where(F.col("level").isNotNull())
+    read = read.select("*", F.median("ccu").over(hourly).alias("usual"), F.count("*").over(hourly).alias("n"))
+    flat_error = F.abs(F.col("ccu") - F.col("level"))
+    hour_error = F.when(F.col("n") > 1, F.abs(F.col("ccu") - F.col("usual")) * F.col("n") / (F.col("n") - 1)).otherwise(flat_error)
+    fitted = read.groupBy("map_id").agg(
+        F.max("level").alias("level"), (F.sum(hour_error) <= F.sum(flat_error)).alias("by_hour"),
+        F.map_from_entries(F.collect_set(F.struct("hour", "usual"))).alias("usual"))
+    ahead = fitted.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("ahead"))
+    ahead = ahead.withColumn("hour", F.timestamp_seconds(F.unix_seconds(as_of) + F.col("ahead") * 3600))
+    usual = F.try_element_at("usual", hour_of_day(F.col("hour")))
+    return ahead.select("map_id", "hour", F.coalesce(F.when(F.col("by_hour"), usual), F.col("level")).cast("double").alias("expected_ccu"))
+
+
 def backfilled_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Readings for the (map_id, timestamp) that ``stored`` lacks; the largest ccu, then the smallest creator, counts."""
     best = dedup_readings(readings).join(stored.select("map_id", "timestamp"), ["map_id", "timestamp"], "left_anti")

@@ -217,7 +217,7 @@ FROM a QUALIFY row_number() OVER (PARTITION BY item ->> '$.mnemonic' ORDER BY se
 """
 
 # The accepted elements and, per map code, the last one (highest seq, then array index).
-_LATEST_ITEMS_CTE = _ITEMS_CTE + """
+ACCEPTED_ITEMS_CTE = _ITEMS_CTE + """
 , a AS (SELECT * FROM k WHERE NOT null_item AND NOT coalesce(err, false) AND nullif(item ->> '$.mnemonic', '') IS NOT NULL)
 , latest AS (
   SELECT item ->> '$.mnemonic' AS map_id, seq, cycle_ts, item FROM a
@@ -225,12 +225,12 @@ _LATEST_ITEMS_CTE = _ITEMS_CTE + """
 """
 
 # Reference SQL (DuckDB) for the refresh steps; as_of is 2026-01-04T00:00:00Z.
-STORED_MAPS_FOR_PAYLOADS_SQL = _LATEST_ITEMS_CTE + """
+STORED_MAPS_FOR_PAYLOADS_SQL = ACCEPTED_ITEMS_CTE + """
 SELECT code, ingestionSource, lastUpdated, metadata IS NOT NULL AS has_metadata
 FROM maps WHERE code IN (SELECT map_id FROM latest)
 """
 
-CREATOR_CANDIDATES_SQL = _LATEST_ITEMS_CTE + """
+CREATOR_CANDIDATES_SQL = ACCEPTED_ITEMS_CTE + """
 SELECT nullif(item ->> '$.accountId', '') AS creator_id,
        arg_max_null(item ->> '$.creatorName', seq * 100000 + item_ord) AS creator_name
 FROM a WHERE nullif(item ->> '$.accountId', '') IS NOT NULL GROUP BY 1
@@ -242,7 +242,7 @@ SELECT creator_id AS id, creator_id AS account_id, creator_name AS display_name,
 FROM c WHERE creator_id NOT IN (SELECT id FROM creators)
 """
 
-LABEL_CHANGES_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + """),
+LABEL_CHANGES_SQL = ACCEPTED_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + """),
 j AS (
   SELECT l.map_id, list_sort(n.genreLabels) AS og, list_sort(n.categoryLabels) AS oc,
     list_sort(coalesce(from_json(l.item -> '$.metadata.genre_labels', '["VARCHAR"]'), []::VARCHAR[])) AS ng,
@@ -253,7 +253,7 @@ SELECT map_id, og IS DISTINCT FROM ng AS genre_changed, oc IS DISTINCT FROM nc A
 FROM j WHERE og IS DISTINCT FROM ng OR oc IS DISTINCT FROM nc
 """
 
-MAP_DOCUMENTS_SQL = _LATEST_ITEMS_CTE + """
+MAP_DOCUMENTS_SQL = ACCEPTED_ITEMS_CTE + """
 SELECT l.map_id AS code, TRY_CAST(l.item ->> '$.version' AS BIGINT) AS version, l.item ->> '$.linkState' AS linkState,
   coalesce(m.currentCCU, 0) AS currentCCU, coalesce(m.peakCCU24h, 0) AS peakCCU24h,
   coalesce(m.avgCCU24h, 0.0) AS avgCCU24h, coalesce(m.avgCCU7d, 0.0) AS avgCCU7d, coalesce(m.avgCCU30d, 0.0) AS avgCCU30d,
@@ -296,7 +296,7 @@ def _payload_value_sql(name: str) -> str:
 _FIELDS = [name for name, _ in ops.CHANGELOG_FIELDS]
 
 # Reference SQL (DuckDB) for the 19-field changelog against the latest payloads.
-MAP_CHANGELOG_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (SELECT map_id, cycle_ts, " + \
+MAP_CHANGELOG_SQL = ACCEPTED_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (SELECT map_id, cycle_ts, " + \
     ", ".join(f'{_payload_value_sql(f)} AS "n_{f}"' for f in _FIELDS) + " FROM latest),\nj AS (SELECT n.*, " + \
     ", ".join((f'list_sort(o."{f}")' if f in ops.LABEL_FIELDS else f'o."{f}"') + f' AS "o_{f}"' for f in _FIELDS) + \
     " FROM n JOIN norm o ON o.map_id = n.map_id)\nSELECT map_id, cycle_ts AS \"timestamp\", 'map_ingestion_bulk' AS source, " + \
@@ -311,7 +311,7 @@ def _stored_value_sql(name: str) -> str:
 
 # Reference SQL (DuckDB) for the whole map refresh: every accepted payload against the map's state
 # just before it (the previous payload, or the stored row before the first).
-MAP_REFRESH_RUN_SQL = _LATEST_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (" + \
+MAP_REFRESH_RUN_SQL = ACCEPTED_ITEMS_CTE + ", norm AS (" + NORMALIZED_MAP_FIELDS_SQL + "),\nn AS (" + \
     "SELECT item ->> '$.mnemonic' AS map_id, seq, item_ord, cycle_ts, " + \
     ", ".join(f'{_payload_value_sql(f)} AS "{f}"' for f in _FIELDS) + " FROM a),\n" + \
     "seed AS (SELECT o.map_id, -1 AS seq, -1 AS item_ord, CAST(NULL AS TIMESTAMPTZ) AS cycle_ts, " + \

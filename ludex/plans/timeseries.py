@@ -143,6 +143,11 @@ def ccu_surges(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ccu_surges(_deduped(spark, folder))
 
 
+def ccu_forecast(spark: SparkSession, folder: str, as_of: str = "2026-01-03T00:00:00Z") -> DataFrame:
+    """Expected players of every active map for each hour of the day from ``as_of``, learned from the series before it."""
+    return ops.hourly_forecast(_deduped(spark, folder), as_of_column(as_of))
+
+
 def ccu_backfill_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fill gaps in the stored series from archived creator pages, leaving every stored reading as it is.
 

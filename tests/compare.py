@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "creators", "maps", "ccu_readings", "discovery_current", "map_responses", "profile_responses",
     "creator_page_responses", "panel_list_responses", "panel_page_responses", "link_lookups",
-    "archived_creator_pages",
+    "archived_map_responses", "archived_creator_pages",
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ludex.plans import catalog, creators, discovery, maps, quality, timeseries
+from ludex.plans import archive, catalog, creators, discovery, maps, quality, timeseries
 from tests import compare
 
 JOBS = {
@@ -70,6 +70,7 @@ JOBS = {
     "event_type_counts": (discovery.event_type_counts, discovery.EVENT_TYPE_COUNTS_SQL),
     "placement_state": (discovery.placement_state, discovery.PLACEMENT_STATE_SQL),
     "discovery_summary": (discovery.discovery_summary, discovery.DISCOVERY_SUMMARY_SQL),
+    "archive_import_run": (archive.archive_import_run, archive.ARCHIVE_IMPORT_SQL),
     "full_catalog_run": (catalog.full_catalog_run, catalog.FULL_CATALOG_SQL),
     "storefront_exposure": (discovery.storefront_exposure, discovery.STOREFRONT_EXPOSURE_SQL),
     "ccu_surges": (timeseries.ccu_surges, timeseries.CCU_SURGES_SQL),
