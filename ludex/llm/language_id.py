@@ -100,6 +100,17 @@ def _trainer(languages: list[str], idf: np.ndarray):
     return fit
 
 
+def training_sample(rows: DataFrame, sizes: dict[str, int], fit_rows: int) -> DataFrame:
+    """About ``fit_rows`` rows of each language at most, dealt to shards.
+
+    Texts are drawn by hash, so neither ids nor order matter, and a text counts once however often it is repeated.
+    """
+    share = F.element_at(F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(fit_rows / v))]), F.col("lang"))
+    draw = F.xxhash64("text")
+    drawn = rows.where(F.pmod(draw, F.lit(1_000_003)) < share * 1_000_003).select("text", "lang").distinct()
+    return drawn.withColumn("shard", F.pmod(F.shiftright(draw, 32), F.lit(SHARDS + 1)))
+
+
 def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Learn from the columns text and lang of ``docs``."""
     rows = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -112,10 +123,7 @@ def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     for r in counted.toLocalIterator():  # at most one row per bucket
         n[r["bucket"]] = r["n"]
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1
-    share = F.element_at(F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(fit_rows / v))]), F.col("lang"))
-    draw = F.xxhash64("text")  # equal texts are drawn together; neither ids nor order matter
-    sample = (rows.where(F.pmod(draw, F.lit(1_000_003)) < share * 1_000_003)
-              .select("text", "lang", F.pmod(F.shiftright(draw, 32), F.lit(SHARDS + 1)).alias("shard")))
+    sample = training_sample(rows, sizes, fit_rows)
     fitted = [np.frombuffer(r["weights"], np.float32).reshape(-1, len(languages)) for r in sample.where(F.col("shard") < SHARDS)
               .groupBy("shard").applyInArrow(_trainer(languages, idf), "weights binary").collect()]  # SHARDS rows
     weights = np.mean(fitted, axis=0, dtype=np.float64) if fitted else np.zeros((BUCKETS + 1, len(languages)))

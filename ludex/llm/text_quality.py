@@ -99,15 +99,20 @@ def _fit_shard(grades: int):
     return fit
 
 
+def training_sample(rows: DataFrame, n: int, fit_rows: int) -> DataFrame:
+    """About ``fit_rows`` of ``n`` rated texts at most, drawn by hash and dealt to shards; repeats of a text and grade count once."""
+    draw = F.xxhash64("text")
+    drawn = rows.where(F.pmod(draw, F.lit(1_000_003)) < 1_000_003 * fit_rows / n).distinct()
+    return drawn.withColumn("shard", F.pmod(F.shiftright(draw, 32), F.lit(SHARDS)))
+
+
 def fit_quality(rated: DataFrame, grades: int, fit_rows: int = FIT_ROWS) -> QualityModel | None:
     """Learn from the columns text and grade (0 is worst) of ``rated``; None without any rated text."""
     rows = rated.where("text IS NOT NULL AND grade IS NOT NULL").select("text", F.col("grade").cast("int").alias("grade"))
     n = rows.count()
     if not n:
         return None
-    draw = F.xxhash64("text")
-    sample = rows.where(F.pmod(draw, F.lit(1_000_003)) < 1_000_003 * fit_rows / n).withColumn("shard", F.pmod(F.shiftright(draw, 32), F.lit(SHARDS)))
-    fitted = sample.groupBy("shard").applyInArrow(_fit_shard(grades), "weights binary, cuts array<double>").collect()  # SHARDS rows
+    fitted = training_sample(rows, n, fit_rows).groupBy("shard").applyInArrow(_fit_shard(grades), "weights binary, cuts array<double>").collect()  # SHARDS rows
     return QualityModel(np.mean([np.frombuffer(r["weights"], np.float32) for r in fitted], axis=0), np.mean([r["cuts"] for r in fitted], axis=0)) if fitted else None
 
 
