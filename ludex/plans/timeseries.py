@@ -9,7 +9,7 @@ from ludex.functions.timegrid import months_between_texts, within_trailing
 from ludex.operators import timeseries as ops
 from ludex.operators.maps import normalize_map_fields
 from ludex.plans.creators import CREATOR_PAGE_LINKS_SQL
-from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, output_dir, path_exists, stage, write_and_read
+from ludex.plans.common import DEFAULT_METRICS_AS_OF, as_of_column, open_partitions, output_dir, path_exists, stage, write_and_read
 from ludex.plans.discovery import MAP_ENTRIES_SQL, map_entries
 from ludex.plans.maps import NORMALIZED_MAP_FIELDS_SQL
 from ludex.sources import responses as src
@@ -56,7 +56,8 @@ def write_monthly_readings(spark: SparkSession, readings: DataFrame, path: str)
                       .where(F.col("timestamp").between(F.lit(first), F.lit(last)))
                       .select("month", "creator_id", "map_id", "timestamp"))
             batch = batch.join(stored, ["month", "creator_id", "map_id", "timestamp"], "left_anti")
-    batch.write.mode("append").partitionBy("month").parquet(path)
+    with open_partitions(batch):
+        batch.write.mode("append").partitionBy("month").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*ops.READING_COLUMNS)
 
 
@@ -192,8 +193,9 @@ def monthly_readings_write(spark: SparkSession, folder: str) -> DataFrame:
     Dynamic partition overwrite replaces only the months being written.
     """
     path = output_dir(spark, "ccu_readings_by_month")
-    table = write_and_read(spark, ops.route_to_months(_readings(spark, folder)), path, partition_by=["month"],
-                           written_partitions_only=True)
+    readings = ops.route_to_months(_readings(spark, folder))
+    with open_partitions(readings):
+        table = write_and_read(spark, readings, path, partition_by=["month"], written_partitions_only=True)
     return table.select(*ops.READING_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from ludex.plans import creators, discovery, maps, quality, timeseries
+from ludex.plans import common, creators, discovery, maps, quality, timeseries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 READ_ONLY_JOBS = [
@@ -58,6 +58,22 @@ def test_series_reads_only_needed_columns(spark, sf001):
     assert "TakeOrderedAndProject" in top
 
 
+def test_months_are_written_without_a_sort(spark, sf001, monkeypatch):
+    path = tempfile.mkdtemp(prefix="months-")
+    spark.sql(f"CREATE TABLE months_written (ccu BIGINT, month STRING) USING parquet PARTITIONED BY (month) LOCATION '{path}'")
+    plans = []
+
+    def write(*args, **kwargs):
+        plans.append(spark.sql("EXPLAIN INSERT INTO months_written SELECT id, CAST(id % 2 AS STRING) FROM range(4)").first()[0])
+        return common.write_and_read(*args, **kwargs)
+
+    monkeypatch.setattr(timeseries, "write_and_read", write)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert timeseries.monthly_readings_write(spark, sf001).count() > 0
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_results_do_not_depend_on_partition_count(spark, sf001):
     jobs = [timeseries.creator_slot_totals, creators.creator_changelog, discovery.discovery_events]
     before = [sorted(map(str, j(spark, sf001).collect())) for j in jobs]
