@@ -2,9 +2,9 @@
 
 Readings sit on a 10-minute UTC grid.  Aggregations run per (map, slot) or per
 (creator, slot), so no key holds more than one slot's worth of rows even for the
-studio creator that owns a large share of all readings.  Deduplication combines
-repeated copies before its shuffle (partial aggregation) and spreads a popular
-map's slots over tasks; per-map windows then sort at most one reading per slot.
+studio creator that owns a large share of all readings.  Readings are shuffled once,
+by map or by slot, and deduplicated there, so that later aggregates over the same map
+or slot find their rows in place; a map has at most one reading per slot by then.
 """
 
 from __future__ import annotations
@@ -48,17 +48,18 @@ def snapshot_readings(links: DataFrame, minutes: int = 10, source: str = "creato
     )
 
 
-def dedup_readings(readings: DataFrame) -> DataFrame:
+def dedup_readings(readings: DataFrame, together: str = "map_id") -> DataFrame:
     """One reading per (map_id, timestamp): largest ccu, smallest creator among its rows, row count.
 
-    Copies collapse in the partial aggregate before the shuffle on (map_id, timestamp).
+    ``together`` is the key column, map_id or timestamp, whose rows meet in one task: aggregates over it
+    need no further shuffle.  Few rows are copies, so combining them before the shuffle would only fill
+    memory.  Jobs that don't use the creator don't move or compare it either.
     """
     return (
-        readings.groupBy("map_id", "timestamp")
-        .agg(F.min(F.struct((-F.col("ccu")).alias("neg"), F.col("creator_id"))).alias("r"),
+        readings.repartition(together).groupBy("map_id", "timestamp")
+        .agg(F.max("ccu").alias("ccu"), F.min(F.struct((-F.col("ccu")).alias("neg"), F.col("creator_id"))).alias("r"),
              F.count(F.lit(1)).alias("n_rows"))
-        .select("map_id", "timestamp", (-F.col("r.neg")).alias("ccu"), F.col("r.creator_id").alias("creator_id"),
-                "n_rows")
+        .select("map_id", "timestamp", "ccu", F.col("r.creator_id").alias("creator_id"), "n_rows")
     )
 
 
@@ -93,17 +94,18 @@ def creator_slot_totals(deduped: DataFrame) -> DataFrame:
 def creator_daily_ccu(deduped: DataFrame) -> DataFrame:
     """Per creator and UTC day: peak and mean of the creator's total CCU over its slots, slots and maps.
 
-    Totals per (creator, slot) come first, so the studio creator's rows are reduced
-    to one per slot before the per-day aggregate; distinct maps are counted from
-    (creator, day, map) keys.
+    A map's readings of a day travel to its creator's day as one row, which counts the map once and is
+    then spread over the slots again.
     """
-    day = utc_date(F.col("timestamp"))
-    totals = creator_slot_totals(deduped).groupBy("creator_id", utc_date(F.col("timestamp")).alias("day")).agg(
-        F.max("total_ccu").alias("peak_total_ccu"), F.avg("total_ccu").alias("mean_total_ccu"),
-        F.count(F.lit(1)).alias("slots"))
-    maps = deduped.groupBy("creator_id", day.alias("day")).agg(F.count_distinct("map_id").alias("maps"))
-    return totals.join(maps, ["creator_id", "day"]).select(
-        "creator_id", "day", "peak_total_ccu", "mean_total_ccu", "slots", "maps")
+    day = utc_date(F.col("timestamp")).alias("day")
+    per_map = (deduped.where(F.col("creator_id").isNotNull() & F.col("timestamp").isNotNull())
+               .groupBy("map_id", "creator_id", day).agg(F.collect_list(F.struct("timestamp", "ccu")).alias("readings")))
+    read = per_map.repartition("creator_id", "day").select("creator_id", "day", F.posexplode("readings").alias("nth", "reading"))
+    totals = read.groupBy("creator_id", "day", "reading.timestamp").agg(
+        F.sum("reading.ccu").alias("total_ccu"), F.count_if(F.col("nth") == 0).alias("maps"))
+    return totals.groupBy("creator_id", "day").agg(
+        F.max("total_ccu").alias("peak_total_ccu"), F.avg("total_ccu").alias("mean_total_ccu"), F.count(F.lit(1)).alias("slots"),
+        F.sum("maps").alias("maps"))
 
 
 def ccu_around(entries: DataFrame, deduped: DataFrame, length_micros: int = DAY) -> DataFrame:
