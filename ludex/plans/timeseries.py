@@ -22,8 +22,8 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ccu_readings")
 
 
-def _deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.dedup_readings(_readings(spark, folder).select("map_id", "timestamp", "ccu", "creator_id"))
+def _deduped(spark: SparkSession, folder: str, together: str = "map_id") -> DataFrame:
+    return ops.dedup_readings(_readings(spark, folder).select("map_id", "timestamp", "ccu", "creator_id"), together)
 
 
 def snapshot_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def creator_slot_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total CCU per creator and slot across the creator's maps, with the top map."""
-    return ops.creator_slot_totals(_deduped(spark, folder))
+    return ops.creator_slot_totals(_deduped(spark, folder, together="timestamp"))
 
 
 def creator_daily_ccu(spark: SparkSession, folder: str) -> DataFrame:

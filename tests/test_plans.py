@@ -74,7 +74,7 @@ def test_months_are_written_without_a_sort(spark, sf001, monkeypatch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
 
 
-@pytest.mark.parametrize("job, shuffles", [(timeseries.creator_daily_ccu, 2)], ids=lambda j: getattr(j, "__name__", None))
+@pytest.mark.parametrize("job, shuffles", [(timeseries.creator_daily_ccu, 2), (timeseries.creator_slot_totals, 1)], ids=lambda j: getattr(j, "__name__", None))
 def test_readings_are_not_shuffled_again(spark, sf001, job, shuffles):
     text = plan_text(job(spark, sf001))
     assert text.count(") Exchange\n") == shuffles, text
