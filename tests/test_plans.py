@@ -74,12 +74,17 @@ def test_months_are_written_without_a_sort(spark, sf001, monkeypatch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
 
 
-@pytest.mark.parametrize("job, shuffles", [(timeseries.creator_daily_ccu, 2), (timeseries.creator_slot_totals, 1)], ids=lambda j: getattr(j, "__name__", None))
+@pytest.mark.parametrize("job, shuffles", [(timeseries.hourly_ccu_series, 1), (timeseries.creator_slot_totals, 1),
+                                           (timeseries.creator_daily_ccu, 2)], ids=lambda j: getattr(j, "__name__", None))
 def test_readings_are_not_shuffled_again(spark, sf001, job, shuffles):
     text = plan_text(job(spark, sf001))
     assert text.count(") Exchange\n") == shuffles, text
 
 
+def test_hourly_series_leaves_creators_unread(spark, sf001):
+    assert "ReadSchema: struct<map_id:string,ccu:bigint,timestamp:timestamp>" in plan_text(timeseries.hourly_ccu_series(spark, sf001))
+
+
 def test_results_do_not_depend_on_partition_count(spark, sf001):
     jobs = [timeseries.creator_slot_totals, creators.creator_changelog, discovery.discovery_events]
     before = [sorted(map(str, j(spark, sf001).collect())) for j in jobs]
