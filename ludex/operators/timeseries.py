@@ -127,27 +127,35 @@ def ccu_around(entries: DataFrame, deduped: DataFrame, length_micros: int = DAY)
         F.coalesce("readings_after", F.lit(0)).alias("readings_after"), "avg_after", F.try_divide("avg_after", "avg_before").alias("lift"))
 
 
-def ccu_surges(deduped: DataFrame, factor: float = 5, least_readings: int = 20, days: int = 7, gap_minutes: int = 60) -> DataFrame:
+def ccu_surges(deduped: DataFrame, factor: float = 5, least_readings: int = 20, days: int = 7, gap_minutes: int = 60,
+               groups: int = 2048) -> DataFrame:
     """Runs of readings at ``factor`` times or more of the map's median over the ``days`` before each.
 
     A reading needs ``least_readings`` earlier ones in that time, and readings of a run lie at most
-    ``gap_minutes`` apart.  Spark has no moving median that reuses the window before, so each map's
-    series, which the 10-minute grid keeps short, is handed to pandas; maps are spread over the tasks.
+    ``gap_minutes`` apart.  Spark has no moving median that reuses the window before, so the series are
+    handed to pandas, in ``groups`` of whole maps: one pass serves all maps of a group.
     """
+    import numpy as np
     import pandas as pd
 
     def find(series: pd.DataFrame) -> pd.DataFrame:
-        rows = series.sort_values("timestamp").reset_index(drop=True)
-        before = rows.set_index("timestamp")["ccu"].rolling(f"{days}D", closed="left", min_periods=least_readings)
-        usual = before.median().reset_index(drop=True)
+        rows = series.iloc[np.lexsort((series["timestamp"], pd.factorize(series["map_id"])[0]))].reset_index(drop=True)
+        first = rows["map_id"] != rows["map_id"].shift()
+        since = rows["timestamp"].diff()
+        # On this clock each map begins after the windows of the map before have closed.
+        window, tick = pd.Timedelta(days=days), pd.Timedelta(microseconds=1)
+        clock = (since.mask(first, window + tick) // tick).astype("int64").cumsum()
+        before = pd.Series(rows["ccu"].to_numpy(), index=pd.DatetimeIndex(clock.to_numpy().astype("datetime64[us]")))
+        usual = before.rolling(window, closed="left", min_periods=least_readings).median().reset_index(drop=True)
         high = (usual > 0) & (rows["ccu"] >= factor * usual)
-        apart = rows["timestamp"].diff() > pd.Timedelta(minutes=gap_minutes)
+        apart = first | (since > pd.Timedelta(minutes=gap_minutes))
         rows = rows.assign(run=(~high | ~high.shift(fill_value=False) | apart).cumsum(), usual=usual)[high]
         found = rows.groupby("run").agg(map_id=("map_id", "first"), started_at=("timestamp", "first"), ended_at=("timestamp", "last"),
                                         readings=("ccu", "size"), peak_ccu=("ccu", "max"), usual_ccu=("usual", "first"))
         return found.reset_index(drop=True)
 
-    return deduped.select("map_id", "timestamp", "ccu").groupBy("map_id").applyInPandas(
+    group = F.pmod(F.xxhash64("map_id"), F.lit(groups))
+    return deduped.select("map_id", "timestamp", "ccu").groupBy(group).applyInPandas(
         find, "map_id string, started_at timestamp, ended_at timestamp, readings long, peak_ccu long, usual_ccu double")
 
 

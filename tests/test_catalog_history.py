@@ -211,6 +211,12 @@ def test_surges_scale_with_the_series_and_need_their_history(spark):
     assert find(2) == [(*r[:4], 2 * r[4], 2 * r[5]) for r in find(1)]
 
 
+def test_maps_that_share_a_pass_keep_their_own_history(spark, sf001):
+    readings = series.dedup_readings(read_table(spark, sf001, "ccu_readings"))
+    apart, at_once = (series.ccu_surges(readings, groups=groups).collect() for groups in (100_000, 1))
+    assert apart and sorted(apart) == sorted(at_once)
+
+
 def test_a_second_backfill_adds_nothing(spark, sf001):
     path = tempfile.mkdtemp(prefix="backfill-") + "/ccu_readings"
     added = timeseries.ccu_backfill_run(spark, sf001, path).count()
