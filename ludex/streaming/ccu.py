@@ -26,7 +26,7 @@ KEY = ["creator_id", "map_id", "timestamp"]
 def ccu_batch(spark: SparkSession, out: str):
     """``foreachBatch`` function writing under ``out``: ``responses/`` and ``readings/``.
 
-    Stored responses are partitioned by slot (epoch minutes) and stored readings by
+    Stored responses are partitioned by day and stored readings by
     month, so a batch reads back only the slots it touched, however long the stream
     has run.  The slot list is small: responses land at most a few slots late.
     """

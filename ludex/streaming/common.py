@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ludex.functions.timegrid import MICROS_PER_MINUTE, floor_to_minutes
 
+MINUTES_PER_DAY = 1440
+
 # Envelope shared by every landed response table.
 ENVELOPE_SCHEMA = (
     "seq BIGINT, cycle_ts TIMESTAMP, status INT, creator_id STRING, map_id STRING, link_type STRING, "
@@ -99,14 +101,16 @@ def store_batch(spark: SparkSession, responses: DataFrame, root: str, batch_id:
 
 
 def read_slots(spark: SparkSession, root: str, slots: list[int], up_to: int) -> DataFrame:
-    """Responses of ``slots`` stored by batches ``<= up_to``; other slots' folders are not even listed."""
-    rows = spark.read.option("basePath", root).parquet(*[f"{root}/slot_min={slot}" for slot in slots])
-    return rows.where(F.col("batch_id") <= up_to).drop("batch_id", "slot_min")
+    """Responses of ``slots`` stored by batches ``<= up_to``; the folders of other days are not even listed."""
+    days = sorted({slot // MINUTES_PER_DAY for slot in slots})
+    rows = spark.read.option("basePath", root).parquet(*[f"{root}/day={day}" for day in days])
+    return rows.where(F.col("slot_min").isin(slots) & (F.col("batch_id") <= up_to)).drop("batch_id", "slot_min", "day")
 
 
 def store_batch_by_slot(spark: SparkSession, responses: DataFrame, root: str, batch_id: int, minutes: int = 10):
-    """Store a micro-batch of responses, also partitioned by slot under ``root`` for :func:`read_slots`.
+    """Store a micro-batch of responses, also partitioned by UTC day under ``root`` for :func:`read_slots`.
 
+    A folder per slot would leave a long backlog in thousands of tiny files, each opened by every later step.
     Returns ``(rows, slots)``: this batch's stored rows and its slots as epoch minutes, or None for a
     batch without a slot.  The slot list is small: responses land at most a few slots late.
     """
@@ -114,5 +118,6 @@ def store_batch_by_slot(spark: SparkSession, responses: DataFrame, root: str, ba
     mine = store_batch(spark, responses.withColumn("slot_min", slot_min).where("slot_min IS NOT NULL"), f"{root}_by_batch", batch_id)
     if mine is None:
         return None
-    write_batch_rows(spark, mine, root, batch_id, partition_by=["slot_min"])
+    day = F.floor(F.col("slot_min") / MINUTES_PER_DAY)
+    write_batch_rows(spark, mine.withColumn("day", day), root, batch_id, partition_by=["day"])
     return mine.drop("slot_min"), [r[0] for r in mine.select("slot_min").distinct().collect()]

@@ -1,6 +1,6 @@
 """Ranking tracker stream over landed panel lists and panel pages.
 
-Each micro-batch stores its responses partitioned by slot, re-evaluates
+Each micro-batch stores its responses partitioned by day, re-evaluates
 completeness for the slots it touched (reading back only those slots), and
 replays, in slot order, each panel's completions that are newer than the panel's
 progress.  Events

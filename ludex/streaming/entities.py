@@ -71,7 +71,7 @@ def profile_refresh_batch(spark: SparkSession, out: str, stored_creators: DataFr
 def catalog_discovery_batch(spark: SparkSession, out: str, stored_maps: DataFrame, stored_creators: DataFrame):
     """Per batch: rebuild touched chains, insert placeholders for unseen codes, refresh map counts.
 
-    Responses are stored partitioned by slot, and a batch reads back only the slots
+    Responses are stored partitioned by day, and a batch reads back only the slots
     it touched.  Each creator's latest count is kept in a small versioned table
     (``counts``, whose ``_fresh`` flag marks the counts this batch advanced); a count
     replaces it only for a cycle at least as new, so late pages of an old cycle never

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ludex.streaming import discovery
-from ludex.streaming.common import read_latest
+from ludex.streaming.common import read_latest, read_slots, store_batch_by_slot
 from tests.tables import ts
 from tests.test_ranking_tracker import S, scenario
 
@@ -38,3 +38,14 @@ def test_page_landing_after_the_next_slot_changes_nothing(spark, data_dir):
     assert {r.code for r in known.where("discovery_summary.is_featured").collect()} == {"0000-0000-0002", "0000-0000-0004"}
     pages.where(late).write.mode("append").parquet(f"{root}/pages")
     assert run() == events
+
+
+def test_many_slots_of_a_day_share_their_files(spark):
+    root = tempfile.mkdtemp(prefix="slots-") + "/responses"
+    start = F.unix_seconds(F.lit(ts("2026-01-03 00:00")))
+    rows = spark.range(100).coalesce(1).select(F.col("id").alias("seq"), F.timestamp_seconds(start + F.col("id") * 600).alias("cycle_ts"))
+    stored, slots = store_batch_by_slot(spark, rows, root, 0)
+    assert stored.count() == len(slots) == 100
+    assert len(spark.read.parquet(root).inputFiles()) == 1
+    some = sorted(slots)[10:20]
+    assert sorted(r.seq for r in read_slots(spark, root, some, 0).collect()) == list(range(10, 20))
