@@ -33,6 +33,7 @@ from ludex.llm.words import hash_spans, mix, text_bytes
 
 SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
+TEXT_BYTES = 512 << 10  # of texts in work at once
 _SPACE = 32
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -307,36 +308,40 @@ def sample_texts(lattice: Lattice, word: np.ndarray, text_at: np.ndarray, seed:
     return texts, ranks, edges, size, total, -np.expm1(-np.exp(np.minimum(total + bound[texts], 50.0)))
 
 
+def encode_batches(batches, pieces: Pieces, samples: int = SAMPLES):
+    """Segmentations of record batches with key, seed and text, for :func:`sample_segmentations`.
+
+    Lattices and paths take a hundred times the memory of their texts, so few texts are in work at once.
+    """
+    lattice = Lattice(pieces)
+    for part in slices(batches, "text", TEXT_BYTES):
+        data, start, end, text_at = _split(part.column("text"))
+        names, one, same = np.unique(hash_spans(data, start, end - start), return_index=True, return_inverse=True)
+        length = (end - start)[one]
+        ends = np.cumsum(length)
+        spread = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - length, length) + np.repeat(start[one], length)
+        if len(names):
+            lattice.build(data[spread], ends)
+        word = (ends - length)[same]
+        seeds = part.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
+        filled, empty = np.flatnonzero(np.diff(text_at)), np.flatnonzero(np.diff(text_at) == 0)
+        text, rank, edges, size, chance, inclusion = sample_texts(lattice, word, np.r_[text_at[filled], len(word)], seeds[filled], samples) if len(filled) else [np.zeros(0, np.int64)] * 6
+        none = np.zeros(len(empty), np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.r_[size, none])], pa.int32()), pa.array(lattice.edge_piece[edges] if len(edges) else edges, pa.int32()))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("key").take(pa.array(np.r_[filled[text], empty])), pa.array(np.r_[rank, none], pa.int32()), lists,
+             pa.array(np.r_[chance, none], pa.float64()), pa.array(np.r_[inclusion, none + 1], pa.float64())],
+            ["key", "rank", "pieces", "log_probability", "inclusion"])
+
+
 def sample_segmentations(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Up to ``samples`` rows per text: key, rank (from 0), pieces, log_probability and inclusion.
 
     ``inclusion`` is the chance that the segmentation is in such a sample, for weighting.
     """
-
-    def encode(batches):
-        lattice = Lattice(pieces)
-        for part in slices(batches, "text", 2 << 20):
-            data, start, end, text_at = _split(part.column("text"))
-            names, one, same = np.unique(hash_spans(data, start, end - start), return_index=True, return_inverse=True)
-            length = (end - start)[one]
-            ends = np.cumsum(length)
-            spread = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - length, length) + np.repeat(start[one], length)
-            if len(names):
-                lattice.build(data[spread], ends)
-            word = (ends - length)[same]
-            seeds = part.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
-            filled, empty = np.flatnonzero(np.diff(text_at)), np.flatnonzero(np.diff(text_at) == 0)
-            text, rank, edges, size, chance, inclusion = sample_texts(lattice, word, np.r_[text_at[filled], len(word)], seeds[filled], samples) if len(filled) else [np.zeros(0, np.int64)] * 6
-            none = np.zeros(len(empty), np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.r_[size, none])], pa.int32()), pa.array(lattice.edge_piece[edges] if len(edges) else edges, pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(np.r_[filled[text], empty])), pa.array(np.r_[rank, none], pa.int32()), lists,
-                 pa.array(np.r_[chance, none], pa.float64()), pa.array(np.r_[inclusion, none + 1], pa.float64())],
-                ["key", "rank", "pieces", "log_probability", "inclusion"])
-
     key = docs.schema[key_col].dataType.simpleString()
     return docs.select(F.col(key_col).alias("key"), F.xxhash64(key_col).alias("seed"), F.col(text_col).alias("text")).mapInArrow(
-        encode, f"key {key}, rank int, pieces array<int>, log_probability double, inclusion double")
+        lambda batches: encode_batches(batches, pieces, samples), f"key {key}, rank int, pieces array<int>, log_probability double, inclusion double")
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:

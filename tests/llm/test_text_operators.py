@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,22 @@ def test_segmentations_are_distinct_and_decode_to_the_text(spark, docs, nothing)
     assert subword_sampling.sample_segmentations(nothing, pieces).count() == 0
 
 
+def test_segmentation_memory_does_not_grow_with_the_batch():
+    pieces = subword_sampling.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subword_sampling.MODEL))
+    draw = random.Random(3)  # made-up words, nearly all different
+    texts = [" ".join("".join(draw.choices("aeinorst", k=8)) for _ in range(200)) for _ in range(1200)]
+    keys = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([keys, keys, pa.array(texts)], ["key", "seed", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in subword_sampling.encode_batches([batch], pieces))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2 * len(texts)
+    assert peak < 250e6, f"{peak / 1e6:.0f} MB"
+
+
 def test_first_samples_follow_the_lattice(spark):
     pieces = subword_sampling.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subword_sampling.MODEL))
     rows = subword_sampling.sample_segmentations(spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the cat").alias("text")), pieces, 2).where("rank = 0").collect()
