@@ -19,6 +19,7 @@ from ludex.functions.values import blank_to_null
 READING_COLUMNS = ["map_id", "ccu", "creator_id", "timestamp", "source", "month"]
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
+READINGS_PER_TASK = 500_000
 
 
 def align_snapshot_slots(cycles: DataFrame, minutes: int = 10) -> DataFrame:
@@ -48,15 +49,27 @@ def snapshot_readings(links: DataFrame, minutes: int = 10, source: str = "creato
     )
 
 
-def dedup_readings(readings: DataFrame, together: str = "map_id") -> DataFrame:
+def tasks_for(stored: DataFrame) -> int | None:
+    """Tasks to deduplicate a stored table's readings in; None leaves the number to Spark, for tables that all cores hold easily.
+
+    Tasks then stay of one size however large the table is, so that their aggregates fit in memory.  Of
+    Parquet tables without a filter only the footers are read.
+    """
+    tasks = -(-stored.count() // READINGS_PER_TASK)
+    return tasks if tasks > stored.sparkSession.sparkContext.defaultParallelism else None
+
+
+def dedup_readings(readings: DataFrame, together: str = "map_id", tasks: int | None = None) -> DataFrame:
     """One reading per (map_id, timestamp): largest ccu, smallest creator among its rows, row count.
 
     ``together`` is the key column, map_id or timestamp, whose rows meet in one task: aggregates over it
     need no further shuffle.  Few rows are copies, so combining them before the shuffle would only fill
-    memory.  Jobs that don't use the creator don't move or compare it either.
+    memory.  Jobs that don't use the creator don't move or compare it either.  ``tasks`` is their number, see
+    :func:`tasks_for`.
     """
+    dealt = readings.repartition(tasks, together) if tasks else readings.repartition(together)
     return (
-        readings.repartition(together).groupBy("map_id", "timestamp")
+        dealt.groupBy("map_id", "timestamp")
         .agg(F.max("ccu").alias("ccu"), F.min(F.struct((-F.col("ccu")).alias("neg"), F.col("creator_id"))).alias("r"),
              F.count(F.lit(1)).alias("n_rows"))
         .select("map_id", "timestamp", "ccu", F.col("r.creator_id").alias("creator_id"), "n_rows")
@@ -184,9 +197,9 @@ def hourly_forecast(deduped: DataFrame, as_of: Column, days: int = 14, level_day
     return ahead.select("map_id", "hour", F.coalesce(F.when(F.col("by_hour"), usual), F.col("level")).cast("double").alias("expected_ccu"))
 
 
-def backfilled_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
+def backfilled_readings(readings: DataFrame, stored: DataFrame, tasks: int | None = None) -> DataFrame:
     """Readings for the (map_id, timestamp) that ``stored`` lacks; the largest ccu, then the smallest creator, counts."""
-    best = dedup_readings(readings).join(stored.select("map_id", "timestamp"), ["map_id", "timestamp"], "left_anti")
+    best = dedup_readings(readings, tasks=tasks).join(stored.select("map_id", "timestamp"), ["map_id", "timestamp"], "left_anti")
     return best.select("map_id", "ccu", "creator_id", "timestamp")
 
 

@@ -23,7 +23,8 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, folder: str, together: str = "map_id") -> DataFrame:
-    return ops.dedup_readings(_readings(spark, folder).select("map_id", "timestamp", "ccu", "creator_id"), together)
+    readings = _readings(spark, folder)
+    return ops.dedup_readings(readings.select("map_id", "timestamp", "ccu", "creator_id"), together, ops.tasks_for(readings))
 
 
 def snapshot_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +124,7 @@ def rolling_ccu_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_M
         _readings(spark, folder).where(within_trailing("timestamp", ts, 30 * ops.DAY))
         .select("map_id", "timestamp", "ccu", "creator_id")
     )
-    return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(window), ts)
+    return ops.rolling_metrics(read_table(spark, folder, "maps"), ops.dedup_readings(window, tasks=ops.tasks_for(_readings(spark, folder))), ts)
 
 
 def featuring_ccu_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +137,7 @@ def featuring_ccu_lift(spark: SparkSession, folder: str) -> DataFrame:
     begin, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first and first - ops.DAY, last and last + ops.DAY))
     near = (_readings(spark, folder).where((F.col("timestamp") >= begin) & (F.col("timestamp") < end))
             .select("map_id", "timestamp", "ccu", "creator_id").join(entries.select("map_id"), "map_id", "left_semi"))
-    return ops.ccu_around(entries, ops.dedup_readings(near))
+    return ops.ccu_around(entries, ops.dedup_readings(near, tasks=ops.tasks_for(_readings(spark, folder))))
 
 
 def ccu_surges(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +165,7 @@ def ccu_backfill_run(spark: SparkSession, folder: str, path: str | None = None)
     stored = _readings(spark, folder).select("map_id", "timestamp")
     if path and path_exists(spark, path):
         stored = stored.unionByName(spark.read.schema(found.schema).parquet(path).select("map_id", "timestamp"))
-    added = ops.backfilled_readings(found, stored.where(F.col("timestamp").between(begin, end)))
+    added = ops.backfilled_readings(found, stored.where(F.col("timestamp").between(begin, end)), ops.tasks_for(found))
     rows = ops.route_to_months(added.withColumn("source", F.lit("creator_page_api_backfill")))
     new = stage(spark, rows, base, "added")
     write_monthly_readings(spark, new, path or f"{base}/ccu_readings")

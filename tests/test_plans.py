@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -81,6 +82,16 @@ def test_readings_are_not_shuffled_again(spark, sf001, job, shuffles):
     assert text.count(") Exchange\n") == shuffles, text
 
 
+def test_larger_series_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(4000).selectExpr("concat('m', id % 50) map_id", "id ccu", "'c' creator_id", "timestamp_seconds(600 * (id div 50)) timestamp")
+    rows.write.parquet(f"{tmp_path}/ccu_readings.parquet")
+    few = timeseries.hourly_ccu_series(spark, str(tmp_path))
+    monkeypatch.setattr(timeseries.ops, "READINGS_PER_TASK", 10)
+    many = timeseries.hourly_ccu_series(spark, str(tmp_path))
+    assert re.search(r"hashpartitioning\(map_id#\d+, 400\)", plan_text(many)), plan_text(many)
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_hourly_series_leaves_creators_unread(spark, sf001):
     assert "ReadSchema: struct<map_id:string,ccu:bigint,timestamp:timestamp>" in plan_text(timeseries.hourly_ccu_series(spark, sf001))
 
